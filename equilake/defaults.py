@@ -1,0 +1,11 @@
+"""The days that reports and replays use when the caller names none.
+
+Nothing in the library reads the clock, so the same feeds always give the same result.
+"""
+
+from datetime import date
+
+AS_OF = date(2025, 3, 17)
+
+# The day of the earlier run in a two-run replay.
+EARLIER_RUN = date(2024, 3, 18)
