@@ -4,7 +4,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from equilake.analytics.series import current_members, daily_returns, industry_weights
 from equilake.operators.tiles import TILE, assign_tiles, spread
@@ -52,8 +51,8 @@ def _correlate_tile(key: tuple, members: pa.Table) -> pa.Table:
     spread_x, spread_y = squares_x - sum_x**2 / count, squares_y - sum_y**2 / count
     with np.errstate(invalid="ignore", divide="ignore"):
         correlation = ((x @ y.T)[pairs] - sum_x * sum_y / count) / np.sqrt(spread_x * spread_y)
+        sound = np.minimum(spread_x / squares_x, spread_y / squares_y) > CANCELLATION_LIMIT
 
-    sound = (spread_x > squares_x * CANCELLATION_LIMIT) & (spread_y > squares_y * CANCELLATION_LIMIT)
     for pair in np.flatnonzero(~sound):
         both = has_x[low[pair]] * has_y[high[pair]] > 0
         correlation[pair] = _pearson(x[low[pair], both], y[high[pair], both])

@@ -1,20 +1,24 @@
 """What each index holds, and how that changes from one snapshot to the next."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from equilake.analytics.series import index_weights, snapshot_days
+from equilake.analytics.series import corrected_weights, snapshot_days
 from equilake.functions.numbers import is_positive, nan_to_null
-from equilake.operators.skew import join_summary
+from equilake.operators.skew import by_group_size, join_summary
+from equilake.session import materialize
 from equilake.sources.feeds import Feeds
 from equilake.sources.schemas import MEMBER, SNAPSHOT
 
 LARGEST_MEMBERS = 10
+
+# The most that one member may weigh, and how many members at that cap make a whole index.
 CAP_PERCENT = 10
+FULL_CAPS = 100 // CAP_PERCENT
 
 
-def _sound_weights(feeds: Feeds) -> DataFrame:
-    return index_weights(feeds).where(is_positive("weight"))
+def _sound_weights(rows: DataFrame) -> DataFrame:
+    return corrected_weights(rows).where(is_positive("weight"))
 
 
 def _heaviest(weights: DataFrame, count: int) -> DataFrame:
@@ -26,9 +30,9 @@ def _heaviest(weights: DataFrame, count: int) -> DataFrame:
 
 def index_member_spells(spark: SparkSession, feed_dir: str) -> DataFrame:
     """When each security entered and left each index. Missing one snapshot ends a spell."""
-    feeds = Feeds(spark, feed_dir)
+    rows = Feeds(spark, feed_dir).usable("index_weight")
     by_date = Window.partitionBy("index_id").orderBy("trade_date")
-    snapshots = snapshot_days(feeds).withColumns(
+    snapshots = snapshot_days(rows).withColumns(
         {
             "snapshot_no": F.row_number().over(by_date),
             "next_date": F.lead("trade_date").over(by_date),
@@ -36,7 +40,7 @@ def index_member_spells(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
     times_held = F.row_number().over(Window.partitionBy(*MEMBER).orderBy("trade_date"))
     return (
-        join_summary(index_weights(feeds), snapshots, SNAPSHOT)
+        join_summary(corrected_weights(rows), snapshots, SNAPSHOT)
         .withColumn("times_missed", F.col("snapshot_no") - times_held)
         .groupBy(*MEMBER, "times_missed")
         .agg(
@@ -56,7 +60,7 @@ def index_turnover(spark: SparkSession, feed_dir: str) -> DataFrame:
     Half the sum of all changes in share equals one minus the share that both snapshots have in
     common, so only the members that stayed need comparing.
     """
-    weights = _sound_weights(Feeds(spark, feed_dir))
+    weights = _sound_weights(Feeds(spark, feed_dir).usable("index_weight"))
     by_date = Window.partitionBy("index_id").orderBy("trade_date")
     snapshots = (
         weights.groupBy(*SNAPSHOT)
@@ -85,7 +89,7 @@ def index_concentration(spark: SparkSession, feed_dir: str) -> DataFrame:
 
     ``effective_members`` is the number of equal weights that would be as concentrated.
     """
-    weights = _sound_weights(Feeds(spark, feed_dir))
+    weights = _sound_weights(Feeds(spark, feed_dir).usable("index_weight"))
     weight, total = F.col("weight"), F.col("weight_total")
     totals = weights.groupBy(*SNAPSHOT).agg(
         F.count("*").alias("member_count"),
@@ -112,50 +116,60 @@ def index_concentration(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def cap_weights(weights: DataFrame, cap: int = CAP_PERCENT) -> DataFrame:
-    """Each member's ``weight_pct``, and its ``capped_pct`` once none is above ``cap`` percent.
+def _scaled_to_cap(members: DataFrame) -> DataFrame:
+    """The result, from members that know their snapshot's ``size``, ``total`` and ``scale``."""
+    weight, size = F.col("weight"), F.col("size")
+    capped = F.least(weight * F.col("scale"), F.lit(CAP_PERCENT))
+    return members.select(
+        *SNAPSHOT,
+        "security_id",
+        (100 * weight / F.col("total")).alias("weight_pct"),
+        F.when(size > FULL_CAPS, capped).otherwise(100 / size).alias("capped_pct"),
+    )
 
-    Handing the excess on until it settles comes to one scale factor per snapshot. With its
-    heaviest ``j`` members at the cap, the rest would be scaled by ``(100 - j * cap) / their
-    weight``, and the true factor is the greatest of these. Fewer than ``100 / cap`` members can
-    be capped, so only that many are ever looked at one by one.
-    """
-    at_most, weight = 100 // cap, F.col("weight")
-    heavy = _heaviest(weights, at_most + 1).groupBy(*SNAPSHOT)
-    heavy = heavy.agg(F.sort_array(F.collect_list(weight), asc=False).alias("heavy"))
 
-    # The light members are summed on their own: taking the heavy ones off the total instead
-    # would lose them in rounding beside one outsized weight.
-    cutoffs = heavy.select(*SNAPSHOT, F.array_min("heavy").alias("cutoff"))
+def _with_scale(members: DataFrame, lighter_weight: Column) -> DataFrame:
+    """Add the ``scale`` of each snapshot, given its heaviest members and the weight of the others.
+
+    If all members heavier than some member stood at the cap, it and the lighter ones would share
+    what is left. The true scale is the greatest that any member asks for in this way.
+    """
+    snapshot = Window.partitionBy(*SNAPSHOT)
+    so_far = snapshot.orderBy("weight").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    heavier = F.count("*").over(snapshot) - F.count("*").over(so_far)
+    trial = (100 - heavier * CAP_PERCENT) / (F.sum("weight").over(so_far) + lighter_weight)
+    return members.withColumn("trial", trial).withColumn("scale", F.max("trial").over(snapshot))
+
+
+def _cap_whole(rows: DataFrame) -> DataFrame:
+    snapshot = Window.partitionBy(*SNAPSHOT)
+    totals = {"size": F.count("*").over(snapshot), "total": F.sum("weight").over(snapshot)}
+    weights = _sound_weights(rows.repartition(*SNAPSHOT))
+    return _scaled_to_cap(_with_scale(weights, F.lit(0)).withColumns(totals))
+
+
+def _cap_oversized(rows: DataFrame) -> DataFrame:
+    """Only the heaviest few members can reach the cap, so the others are needed just as a sum."""
+    weights, weight = _sound_weights(rows), F.col("weight")
+    heaviest = materialize(_heaviest(weights, FULL_CAPS), "heaviest-members")
+    cutoffs = heaviest.groupBy(*SNAPSHOT).agg(F.min(weight).alias("cutoff"))
+    # Clipping first keeps the light members from being lost in rounding beside an outsized one.
+    clipped = F.least(F.count("*"), F.lit(FULL_CAPS)) * F.min("cutoff")
+    light = F.sum(F.least(weight, "cutoff")) - clipped
     totals = (
         join_summary(weights, cutoffs, SNAPSHOT)
-        .groupBy(*SNAPSHOT, "cutoff")
-        .agg(
-            F.count("*").alias("size"),
-            F.sum(weight).alias("total"),
-            F.sum(F.least(weight, "cutoff")).alias("clipped"),
-        )
-    )
-    light = F.col("clipped") - F.size("heavy") * F.col("cutoff")
-
-    def factor(_, capped):
-        uncapped = F.aggregate(F.slice("heavy", capped + 1, at_most + 1), light, lambda a, b: a + b)
-        return (100 - capped * cap) / uncapped
-
-    scales = totals.join(heavy, SNAPSHOT).select(
-        *SNAPSHOT, "size", "total", F.array_max(F.transform("heavy", factor)).alias("scale")
-    )
-    capped_pct = F.when(F.col("size") <= at_most, 100 / F.col("size")).otherwise(
-        F.least(weight * F.col("scale"), F.lit(cap))
-    )
-    return join_summary(weights, scales, SNAPSHOT).select(
-        *SNAPSHOT,
-        "security_id",
-        (100 * weight / F.col("total")).alias("weight_pct"),
-        capped_pct.alias("capped_pct"),
+        .groupBy(*SNAPSHOT)
+        .agg(F.count("*").alias("size"), F.sum(weight).alias("total"), light.alias("light"))
     )
+    scales = _with_scale(heaviest.join(totals, SNAPSHOT), F.col("light")).where("place = 1")
+    return _scaled_to_cap(join_summary(weights, scales.drop("security_id", "weight"), SNAPSHOT))
 
 
 def capped_index_weights(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Every snapshot with its members capped at 10 percent; ten or fewer get equal weights."""
-    return cap_weights(_sound_weights(Feeds(spark, feed_dir)))
+    """Every snapshot with its members capped at 10 percent; ten or fewer get equal weights.
+
+    Handing the excess on until nobody is above the cap comes to one scale factor per snapshot,
+    which is solved for directly.
+    """
+    rows = Feeds(spark, feed_dir).usable("index_weight")
+    return by_group_size(rows, SNAPSHOT, _cap_whole, _cap_oversized)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equilake.analytics.series import (
+    corrected_weights,
     daily_returns,
     daily_valuations,
     daily_values,
-    index_weights,
     snapshot_days,
 )
 from equilake.functions.numbers import finite, is_positive, positive, ratio_to_median
@@ -22,10 +22,11 @@ BASE_LEVEL = 1000
 def index_returns(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every index's daily return and level, on the weights last published before each day."""
     feeds = Feeds(spark, feed_dir)
+    weights = feeds.usable("index_weight")
     contributions = join_members_in_force(
         daily=daily_returns(feeds),
-        members=index_weights(feeds).where(is_positive("weight")),
-        snapshots=snapshot_days(feeds),
+        members=corrected_weights(weights).where(is_positive("weight")),
+        snapshots=snapshot_days(weights),
         calendar=feeds.usable("daily"),
         delay_days=1,
     )
@@ -46,10 +47,11 @@ def index_money_flow(spark: SparkSession, feed_dir: str) -> DataFrame:
     flows = daily_values(feeds, "moneyflow", "daily").select(
         *SECURITY_DAY, (net_lots * SHARES_PER_LOT * positive("close")).alias("net_amount")
     )
+    weights = feeds.usable("index_weight")
     contributions = join_members_in_force(
         daily=flows.where(F.col("net_amount").isNotNull()),
-        members=index_weights(feeds),
-        snapshots=snapshot_days(feeds),
+        members=corrected_weights(weights),
+        snapshots=snapshot_days(weights),
         calendar=feeds.usable("moneyflow"),
     )
     return contributions.groupBy("index_id", "trade_date").agg(
@@ -78,7 +80,7 @@ def index_valuation(spark: SparkSession, feed_dir: str) -> DataFrame:
     ordered = history.orderBy("index_ratio")
     is_middle = F.row_number().over(ordered) == F.ceil(F.count("*").over(history) / 2)
     return (
-        index_weights(feeds)
+        corrected_weights(feeds.usable("index_weight"))
         .where(is_positive(weight))
         .join(daily_valuations(feeds), SECURITY_DAY, "left")
         .groupBy(*SNAPSHOT)

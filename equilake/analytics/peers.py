@@ -141,16 +141,18 @@ def _search(vectors: ReturnVectors, routes: DataFrame, peers: int) -> DataFrame:
     )
     tiles = join_summary(routes, blocks.where("seeker_blocks > 0 AND peer_blocks > 0"), ["cell"])
     for name, side in sides.items():
-        own, every = block_of("security_id", f"{name}s"), F.sequence(F.lit(0), F.col(f"{name}s") - 1)
-        tiles = tiles.withColumn(name, F.explode(F.when(side, F.array(own)).otherwise(every)))
+        own = F.array(block_of("security_id", f"{name}s"))
+        every = F.sequence(F.lit(0), F.col(f"{name}s") - 1)
+        tiles = tiles.withColumn(name, F.explode(F.when(side, own).otherwise(every)))
     tiles = spread(tiles.join(vectors.series, "security_id"), *_TILE)
 
     best_first = Window.partitionBy("security_id").orderBy(F.desc("similarity"), "peer_id")
     return (
         tiles.groupBy(*_TILE)
         .applyInArrow(search_tile, _PAIRS)
-        .select("security_id", F.row_number().over(best_first).alias("place"), "peer_id", "similarity")
+        .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= peers)
+        .select("security_id", "place", "peer_id", "similarity")
     )
 
 

@@ -20,9 +20,6 @@ from equilake.sources.feeds import Feeds
 from equilake.sources.schemas import SECURITY_DAY, doubles
 
 # Spans, in a security's own trading days.
-AVERAGE_SPANS = (5, 20, 60)
-HIGH_SPAN = 250
-VOLATILITY_SPAN = 20
 FLOW_SPAN = 20
 FAST_SPAN, SLOW_SPAN, SIGNAL_SPAN = 12, 26, 9
 RSI_SPAN = 14
@@ -51,13 +48,10 @@ def period_bars(spark: SparkSession, feed_dir: str) -> DataFrame:
     quotes = daily_values(Feeds(spark, feed_dir), "daily")
     for price in PRICES:
         quotes = quotes.where(is_positive(price))
-    periods = [
-        F.struct(F.lit(kind).alias("period_kind"), F.trunc("trade_date", kind).alias("period_start"))
-        for kind in ("week", "month")
-    ]
+    periods = [F.struct(F.lit(kind), F.trunc("trade_date", kind)) for kind in ("week", "month")]
     return (
         quotes.repartition("security_id")
-        .select("*", F.inline(F.array(*periods)))
+        .select("*", F.inline(F.array(*periods)).alias("period_kind", "period_start"))
         .groupBy("security_id", "period_kind", "period_start")
         .agg(
             F.max("trade_date").alias("last_date"),
@@ -72,26 +66,36 @@ def period_bars(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
+def _pieces(name: str, length: int, span: int) -> list[Column]:
+    """The values that tile the last ``span`` rows, of a column that covers ``length`` rows."""
+    in_order = by_day()
+    return [F.lag(name, back).over(in_order) for back in range(0, span, length)]
+
+
 def moving_statistics(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Moving averages, the yearly high and the volatility of returns, for every priced day.
 
     Averages and volatility are null until their span is full. Nothing looks at a later day.
+    Spark goes through a whole sliding frame for every row, so long spans are put together from
+    short ones.
     """
-    day_no = F.col("day_no")
-    averages = [
-        F.when(day_no >= span, F.avg("price").over(last_days(span))).alias(f"avg_{span}")
-        for span in AVERAGE_SPANS
-    ]
-    volatility = F.stddev_samp("daily_return").over(last_days(VOLATILITY_SPAN))
+    recent = last_days(20)
+    volatility = F.when(F.col("day_no") > 20, F.stddev_samp("daily_return").over(recent))
     return (
         with_returns(priced_days(Feeds(spark, feed_dir)))
-        .withColumn("day_no", F.row_number().over(by_day()))
+        .withColumns(
+            {
+                "day_no": F.row_number().over(by_day()),
+                "sum_5": sum(_pieces("price", 1, 5)),
+                "high_25": F.max("price").over(last_days(25)),
+            }
+        )
         .select(
             *SECURITY_DAY,
             "price",
-            *averages,
-            F.max("price").over(last_days(HIGH_SPAN)).alias(f"high_{HIGH_SPAN}"),
-            F.when(day_no > VOLATILITY_SPAN, volatility).alias(f"volatility_{VOLATILITY_SPAN}"),
+            *[(sum(_pieces("sum_5", 5, span)) / span).alias(f"avg_{span}") for span in (5, 20, 60)],
+            F.greatest(*_pieces("high_25", 25, 250)).alias("high_250"),
+            volatility.alias("volatility_20"),
         )
     )
 

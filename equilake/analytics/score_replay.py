@@ -59,7 +59,7 @@ def _summarise_whole(history: DataFrame) -> DataFrame:
 
 
 def _daily_landmarks(history: DataFrame) -> DataFrame:
-    """Per security and day: the value to rank, and where the median stands among the rows so far."""
+    """Per security and day: the value to rank, and the median's place in the rows so far."""
     totals, running = [F.count("*").alias("row_count")], {}
     for metric in METRICS:
         value, carried = F.col(metric), metric in CARRY_FORWARD

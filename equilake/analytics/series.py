@@ -89,15 +89,15 @@ def daily_valuations(feeds: Feeds) -> DataFrame:
     return latest_delivery(feeds.valuation_history(), SECURITY_DAY, "bar_id").drop("bar_id")
 
 
-def index_weights(feeds: Feeds) -> DataFrame:
-    """The ``weight`` of every member of every index snapshot."""
+def corrected_weights(rows: DataFrame) -> DataFrame:
+    """The ``weight`` of every member of every snapshot, from usable index-weight rows."""
     key = [*SNAPSHOT, "security_id"]
-    return latest_delivery(feeds.usable("index_weight"), key).select(*key, "weight")
+    return latest_delivery(rows, key).select(*key, "weight")
 
 
-def snapshot_days(feeds: Feeds) -> DataFrame:
+def snapshot_days(rows: DataFrame) -> DataFrame:
     """Each index and day on which it published a snapshot."""
-    return feeds.usable("index_weight").select(*SNAPSHOT).distinct()
+    return rows.select(*SNAPSHOT).distinct()
 
 
 def industry_weights(feeds: Feeds) -> DataFrame:

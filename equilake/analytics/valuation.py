@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equilake.analytics.fundamentals import with_trailing_figures
-from equilake.analytics.series import daily_valuations, daily_values, industry_weights
+from equilake.analytics.series import (
+    daily_valuations,
+    daily_values,
+    industry_weights,
+    snapshot_days,
+)
 from equilake.defaults import AS_OF
 from equilake.functions.numbers import is_positive, percent_rank, ratio_to_median
 from equilake.functions.units import market_value
@@ -54,7 +59,9 @@ def _place_by_windows(history: DataFrame) -> DataFrame:
 
 def _place_by_slices(history: DataFrame) -> DataFrame:
     counts = materialize(metric_counts(history), "metric-counts")
-    rows = join_summary(history, summarise_counts(history, counts), ["security_id"])
+    medians = [f"{metric}_median" for metric in METRICS]
+    summary = summarise_counts(history, counts).select("security_id", "row_count", *medians)
+    rows = join_summary(history, summary, ["security_id"])
     for metric in METRICS:
         # Inside an array, null joins with null.
         ranks = counts.where(F.col("metric") == metric).select(
@@ -140,7 +147,7 @@ def industry_relative_valuation(spark: SparkSession, feed_dir: str) -> DataFrame
     peers = join_members_in_force(
         daily=daily_valuations(feeds).where(is_positive("pb")).select(*SECURITY_DAY, "pb"),
         members=members.distinct(),
-        snapshots=members.select(*SNAPSHOT).distinct(),
+        snapshots=snapshot_days(members),
         calendar=feeds.valuation_history(),
     )
     ranked = rank_within(materialize(peers, "industry-peers"), SNAPSHOT, ["pb"])

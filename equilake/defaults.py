@@ -9,3 +9,6 @@ AS_OF = date(2025, 3, 17)
 
 # The day of the earlier run in a two-run replay.
 EARLIER_RUN = date(2024, 3, 18)
+
+# The days on which the deliveries of a replayed stream end, before the last one.
+DELIVERY_ENDS = (date(2023, 6, 30), EARLIER_RUN)

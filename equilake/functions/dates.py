@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 PERIODS_PER_YEAR = 4
 
 
-def parse_feed_date(name: str) -> Column:
-    """The day that column ``name`` spells in exactly eight ASCII digits, else null.
+def feed_date_sql(name: str) -> str:
+    """``parse_feed_date`` as SQL text.
 
     Every feed row passes through here, so the digits are taken apart as an integer, which is
     several times faster than ``try_to_date``. A day or month that does not exist rolls over into
@@ -21,9 +21,12 @@ def parse_feed_date(name: str) -> Column:
     months_elapsed = f"CAST(({number} DIV 10000 - 1) * 12 + {month} - 1 AS INT)"
     day = f"date_add(add_months(DATE '0001-01-01', {months_elapsed}), {number} % 100 - 1)"
     all_digits = f"({number} >= 10000000 OR {text} RLIKE '^(?!0000)[0-9]{{8}}')"
-    return F.expr(
-        f"IF(octet_length({text}) = 8 AND {all_digits} AND month({day}) = {month}, {day}, NULL)"
-    )
+    return f"IF(octet_length({text}) = 8 AND {all_digits} AND month({day}) = {month}, {day}, NULL)"
+
+
+def parse_feed_date(name: str) -> Column:
+    """The day that column ``name`` spells in exactly eight ASCII digits, else null."""
+    return F.expr(feed_date_sql(name))
 
 
 def format_feed_date(day: Column | str) -> Column:

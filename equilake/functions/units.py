@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from equilake.functions.numbers import nan_to_null
-
 # What one feed unit holds: volume comes in lots, amount in thousands of yuan and share counts
 # in ten thousands.
 SHARES_PER_LOT = 100
@@ -41,11 +39,11 @@ BAR_MEASURES = {
 
 def scale_units(feed: str) -> list[Column]:
     """The bar columns that ``feed`` supplies. NaN passes through, except in the money flow."""
-    columns = []
-    for name, (source, multiplier) in BAR_MEASURES[feed].items():
-        value = nan_to_null(source) if feed == "moneyflow" else F.col(source)
-        columns.append((value * multiplier).alias(name))
-    return columns
+    value = "nanvl({}, NULL)" if feed == "moneyflow" else "{}"
+    return [
+        F.expr(f"{value.format(source)} * {multiplier} AS {name}")
+        for name, (source, multiplier) in BAR_MEASURES[feed].items()
+    ]
 
 
 def market_value(close: Column, total_share: Column) -> Column:

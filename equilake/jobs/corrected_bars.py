@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.functions.units import BAR_MEASURES, scale_units
@@ -61,28 +59,22 @@ class CorrectedBars:
 
     def _combine(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         newest = [column for feed in self._measures for column in self._newest(feed)]
-        merged = match_existing(stored, incoming, SECURITY_DAY).select("*", *newest)
+        merged = match_existing(stored, incoming, SECURITY_DAY).selectExpr("*", *newest)
 
-        complete = reduce(and_, (F.col(arrival_column(f)).isNotNull() for f in REQUIRED_FEEDS))
-        same = reduce(and_, (F.col(n).eqNullSafe(F.col(f"stored.{n}")) for n in self._names))
+        complete = " AND ".join(f"{arrival_column(feed)} IS NOT NULL" for feed in REQUIRED_FEEDS)
+        same = " AND ".join(f"{name} <=> stored.{name}" for name in self._names)
         this_merge = self.table.next_number()
-        return self._with_month(merged).withColumns(
-            {
-                "inserted_in": F.coalesce("stored.inserted_in", F.when(complete, this_merge)),
-                "changed_in": F.when(same, F.col("stored.changed_in")).otherwise(this_merge),
-            }
+        return self._with_month(merged).selectExpr(
+            "*",
+            f"coalesce(stored.inserted_in, IF({complete}, {this_merge}, NULL)) AS inserted_in",
+            f"IF({same}, stored.changed_in, {this_merge}) AS changed_in",
         )
 
-    def _newest(self, feed: str) -> list[Column]:
+    def _newest(self, feed: str) -> list[str]:
         arrival = arrival_column(feed)
-        held, offered = F.col(f"stored.{arrival}"), F.col(f"incoming.{arrival}")
-        is_newer = held.isNull() | (offered > held)
-        return [
-            F.when(is_newer, F.col(f"incoming.{name}"))
-            .otherwise(F.col(f"stored.{name}"))
-            .alias(name)
-            for name in [arrival, *self._measures[feed]]
-        ]
+        is_newer = f"stored.{arrival} IS NULL OR incoming.{arrival} > stored.{arrival}"
+        names = [arrival, *self._measures[feed]]
+        return [f"IF({is_newer}, incoming.{name}, stored.{name}) AS {name}" for name in names]
 
     @staticmethod
     def _with_month(bars: DataFrame) -> DataFrame:

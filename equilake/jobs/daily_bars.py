@@ -22,6 +22,11 @@ from equilake.sources.tables import Write
 from equilake.sources.warehouse import Warehouse, run_label
 
 
+def in_bar_units(rows: DataFrame, feed: str) -> DataFrame:
+    """The usable rows of a daily feed, as the columns that it adds to a bar."""
+    return rows.select(*SECURITY_DAY, *scale_units(feed))
+
+
 def join_daily_feeds(quotes: DataFrame, shares: DataFrame, factors: DataFrame) -> DataFrame:
     """The days that all three feeds have. Nothing is de-duplicated, so repeats multiply."""
     return quotes.join(shares, SECURITY_DAY).join(factors, SECURITY_DAY)
@@ -38,9 +43,7 @@ def build_bars(rows: Mapping[str, DataFrame], windows: DataFrame) -> DataFrame:
     Every feed is cut to the windows before the feeds meet, so a nightly run shuffles one day.
     """
     parts = {
-        feed: join_load_window(
-            rows[feed].select(*SECURITY_DAY, *scale_units(feed)), windows, "trade_date"
-        )
+        feed: join_load_window(in_bar_units(rows[feed], feed), windows, "trade_date")
         for feed in DAILY_FEEDS
     }
     bars = join_daily_feeds(parts["daily"], parts["daily_basic"], parts["adj_factor"])

@@ -26,10 +26,14 @@ def new_trading_days(announced: DataFrame, stored: DataFrame) -> DataFrame:
     return drop_late_rows(announced, marks, "exchange_id", "trade_date")
 
 
+def days_before(calendar: DataFrame, as_of: date) -> DataFrame:
+    """The calendar rows dated strictly before ``as_of``."""
+    return calendar.where(F.col("trade_date") < F.lit(as_of))
+
+
 def previous_trading_day(calendar: DataFrame, as_of: date) -> DataFrame:
     """One row: the last day before ``as_of`` on which any exchange was open, or null."""
-    earlier = calendar.where(F.col("trade_date") < F.lit(as_of))
-    return earlier.agg(F.max("trade_date").alias("trade_date"))
+    return days_before(calendar, as_of).agg(F.max("trade_date").alias("trade_date"))
 
 
 def run(feeds: Feeds, warehouse: Warehouse, as_of: date) -> None:

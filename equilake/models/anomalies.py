@@ -1,10 +1,10 @@
 """Days on which a security did not trade like itself."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equilake.analytics.prices import net_volume
-from equilake.analytics.series import priced_days, with_returns
+from equilake.analytics.series import by_day, priced_days, with_returns
 from equilake.functions.numbers import finite, positive
 from equilake.models.prices import flow_volume
 from equilake.sources.feeds import Feeds
@@ -28,45 +28,34 @@ def trading_signals(prices: DataFrame) -> DataFrame:
     )
 
 
-def _normal_pattern(value: Column) -> Column:
-    """A security's median of a signal and its spread, which the outliers themselves cannot move."""
-    ordered = F.sort_array(F.collect_list(value))
-    last = F.count(value) - 1
-    low, centre, high = (F.get(ordered, (last * level).cast("int")) for level in (0.1, 0.5, 0.9))
-    spread = F.when(F.count(value) >= MIN_DAYS, (high - low) / DECILE_RANGE)
-    return F.struct(centre.alias("centre"), spread.alias("spread"))
-
-
 def unusual_days(signals: DataFrame, threshold: float) -> DataFrame:
     """The days on which a signal lies ``threshold`` robust standard deviations from its median.
 
-    ``signal`` names the one that lies furthest out and ``severity`` says how far. A signal that is
-    missing that day, or that hardly ever moves, has a null score.
+    A security's normal pattern is the median of each signal and the distance between its outer
+    deciles, which the outliers themselves cannot move. ``signal`` names the one that lies furthest
+    out and ``severity`` says how far. One that is missing, or hardly ever moves, has no score.
     """
     values = {
         "return": finite(F.log1p("daily_return")),
         "turnover": finite(F.ln("turnover_pct")),
         "flow": finite("flow_imbalance"),
     }
-    patterns = signals.groupBy("security_id").agg(
-        *[_normal_pattern(value).alias(name) for name, value in values.items()]
-    )
-    scores = {
-        f"{name}_score": F.try_divide(value - F.col(f"{name}.centre"), f"{name}.spread")
-        for name, value in values.items()
-    }
-    furthest = F.greatest(
-        *[
-            F.struct(F.abs(f"{name}_score").alias("severity"), F.lit(name).alias("signal"))
-            for name in values
-        ]
-    )
+    own = by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    patterns, scores, distances = {}, {}, []
+    for name, value in values.items():
+        deciles = F.percentile_approx(value, [0.1, 0.5, 0.9]).over(own)
+        patterns[name] = F.when(F.count(value).over(own) >= MIN_DAYS, deciles)
+        low, median, high = (F.get(name, place) for place in range(3))
+        scores[f"{name}_score"] = F.try_divide(value - median, (high - low) / DECILE_RANGE)
+        severity = F.abs(f"{name}_score").alias("severity")
+        distances.append(F.struct(severity, F.lit(name).alias("signal")))
+    evidence = [*signals.drop(*SECURITY_DAY).columns, *scores]
     return (
-        signals.join(patterns, "security_id")
+        signals.withColumns(patterns)
         .withColumns(scores)
-        .withColumn("furthest", furthest)
+        .withColumn("furthest", F.greatest(*distances))
         .where(F.col("furthest.severity") >= threshold)
-        .select(*SECURITY_DAY, "furthest.signal", "furthest.severity", *signals.columns[2:], *scores)
+        .select(*SECURITY_DAY, "furthest.signal", "furthest.severity", *evidence)
     )
 
 

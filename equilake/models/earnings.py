@@ -10,6 +10,7 @@ from equilake.functions.numbers import finite
 from equilake.functions.text import character_grams
 from equilake.jobs.financials import current_financials, is_actual
 from equilake.models.training import feature_vector, with_probability
+from equilake.operators.tiles import spread
 from equilake.session import materialize
 from equilake.sources.feeds import Feeds
 
@@ -30,8 +31,7 @@ def classify_forecast_direction(
     """
     kind = F.col("type")
     examples = (
-        Feeds(spark, feed_dir)
-        .typed("forecast")
+        spread(Feeds(spark, feed_dir).typed("forecast"), "src_seq")
         .where(kind.isin(*BETTER_TYPES, *WORSE_TYPES) & F.col("change_reason").isNotNull())
         .select(
             "src_seq",

@@ -31,11 +31,10 @@ def _phrases(clauses: DataFrame) -> DataFrame:
     """Every candidate phrase of every clause, with its ``start`` and its two neighbours."""
     padded = F.concat(F.lit(EDGE), "clause", F.lit(EDGE))
     lookahead = f"(?=(.{{{SHORTEST_PHRASE + 2},{LONGEST_PHRASE + 2}}}))."
+    stretches = F.regexp_extract_all(padded, F.lit(lookahead))
     stretch, length = F.col("stretch"), F.col("length")
     return (
-        clauses.select(
-            "*", F.posexplode(F.regexp_extract_all(padded, F.lit(lookahead))).alias("start", "stretch")
-        )
+        clauses.select("*", F.posexplode(stretches).alias("start", "stretch"))
         .withColumn("length", F.explode(F.sequence(F.lit(SHORTEST_PHRASE), F.length(stretch) - 2)))
         .select(
             *clauses.columns,
@@ -49,7 +48,8 @@ def _phrases(clauses: DataFrame) -> DataFrame:
 
 def _causes(phrases: DataFrame) -> DataFrame:
     """The phrases with varied neighbours on both sides."""
-    varied = (F.count("*") >= MIN_NEIGHBOURS) & (F.max("uses") <= F.sum("uses") * MAX_NEIGHBOUR_SHARE)
+    top_share = F.max("uses") / F.sum("uses")
+    varied = (F.count("*") >= MIN_NEIGHBOURS) & (top_share <= MAX_NEIGHBOUR_SHARE)
     return (
         phrases.select("*", F.posexplode(F.array("before", "after")).alias("side", "neighbour"))
         .groupBy("phrase", "side", "neighbour")

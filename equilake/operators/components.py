@@ -39,9 +39,9 @@ def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
             for end in (first, second)
         ]
         leaders = (
-            links.select(F.explode(F.array(first, second)).alias("node"), F.least(*draws).alias("best"))
+            links.withColumn("node", F.explode(F.array(first, second)))
             .groupBy("node")
-            .agg(F.min("best")["node"].alias("leader"))
+            .agg(F.min(F.least(*draws))["node"].alias("leader"))
         )
         labels = relabel(labels, "component", leaders)
         links = relabel(relabel(links, "first", leaders), "second", leaders)

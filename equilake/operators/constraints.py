@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +10,12 @@ from pyspark.sql import functions as F
 
 def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Each non-null ``key`` of the child that the parent lacks, with its ``row_count``."""
-    used = child.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("row_count"))
-    return used.join(parent.select(key), key, "left_anti").select(
-        F.lit(key).alias("column_name"), F.col(key).alias("missing_id"), "row_count"
+    return (
+        child.where(f"{key} IS NOT NULL")
+        .groupBy(key)
+        .count()
+        .join(parent, key, "left_anti")
+        .selectExpr(f"'{key}' AS column_name", f"{key} AS missing_id", "count AS row_count")
     )
 
 
@@ -23,27 +24,19 @@ def key_violations(rows: DataFrame, key: Sequence[str], arrival: str) -> DataFra
 
     ``delivery_count`` counts distinct ``arrival`` values, so 1 means a plain redelivery.
     """
-    has_null = reduce(or_, (F.col(name).isNull() for name in key))
-    problem = F.when(has_null, "null_key").when(F.col("row_count") > 1, "repeated_key")
+    has_null = " OR ".join(f"{name} IS NULL" for name in key)
+    problem = f"CASE WHEN {has_null} THEN 'null_key' WHEN row_count > 1 THEN 'repeated_key' END"
     return (
         rows.groupBy(*key)
         .agg(F.count("*").alias("row_count"), F.count_distinct(arrival).alias("delivery_count"))
-        .select(*key, problem.alias("problem"), "row_count", "delivery_count")
-        .where(F.col("problem").isNotNull())
+        .selectExpr(*key, f"{problem} AS problem", "row_count", "delivery_count")
+        .where("problem IS NOT NULL")
     )
 
 
 def width_violations(rows: DataFrame, key: Sequence[str], widths: Mapping[str, int]) -> DataFrame:
     """Each text value with more Unicode code points than its column's width."""
-    too_long = reduce(or_, (F.length(name) > width for name, width in widths.items()))
-    measured = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.length(name).alias("char_count"),
-            F.lit(width).alias("max_chars"),
-            F.col(name).alias("full_text"),
-        )
-        for name, width in widths.items()
-    ]
-    values = rows.where(too_long).select(*key, F.inline(F.array(*measured)))
-    return values.where(F.col("char_count") > F.col("max_chars"))
+    too_long = " OR ".join(f"length({name}) > {width}" for name, width in widths.items())
+    measured = ", ".join(f"'{name}', length({name}), {widths[name]}, {name}" for name in widths)
+    finding = f"stack({len(widths)}, {measured}) AS (column_name, char_count, max_chars, full_text)"
+    return rows.where(too_long).selectExpr(*key, finding).where("char_count > max_chars")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equilake.functions.dates import last_active_day
@@ -20,6 +20,11 @@ def high_water_mark(stored: DataFrame, key: str, day: str) -> DataFrame:
     return stored.groupBy(key).agg(F.max(day).alias("mark_date"))
 
 
+def resume_day(without_mark: Column | str) -> Column:
+    """The day after ``mark_date``, or the given first day for a key that has no mark."""
+    return F.coalesce(F.date_add("mark_date", 1), without_mark)
+
+
 def drop_late_rows(feed: DataFrame, marks: DataFrame, key: str, day: str) -> DataFrame:
     """The feed rows dated after their key's mark, and all rows of keys without one."""
     is_new = F.col("mark_date").isNull() | (F.col(day) > F.col("mark_date"))
@@ -43,7 +48,7 @@ def load_windows(securities: DataFrame, marks: DataFrame, as_of: date) -> DataFr
     return (
         listing_windows(securities, as_of)
         .join(marks, "security_id", "left")
-        .withColumn("first_day", F.coalesce(F.date_add("mark_date", 1), "first_day"))
+        .withColumn("first_day", resume_day("first_day"))
         .where(F.col("first_day") <= F.col("last_day"))
         .drop("mark_date")
     )

@@ -25,14 +25,18 @@ def listed_order(name: str, values: Sequence[str]) -> Column:
 
 def flag_order(flag: str) -> Column:
     """Precedence of report versions: a missing flag, else the highest, then the last to arrive."""
-    return F.struct(F.col(flag).isNull().alias("unflagged"), flag, "src_seq")
+    return F.expr(f"struct({flag} IS NULL, {flag}, src_seq)")
 
 
 def last_write_wins(rows: DataFrame, key: Sequence[str], *precedence: Column | str) -> DataFrame:
     """One whole row per key, nulls included: the one that sorts last by ``precedence``."""
     best_first = Window.partitionBy(*key).orderBy(*[F.desc(order) for order in precedence])
     placed = rows.withColumn("_place", F.row_number().over(best_first))
-    return placed.where(F.col("_place") == 1).drop("_place")
+    return placed.where("_place = 1").drop("_place")
+
+
+def _last_to_arrive(names: Iterable[str], arrival: str) -> list[Column]:
+    return [F.expr(f"max_by(`{name}`, {arrival}) AS `{name}`") for name in names]
 
 
 def latest_delivery(rows: DataFrame, key: Sequence[str], arrival: str = "src_seq") -> DataFrame:
@@ -41,7 +45,7 @@ def latest_delivery(rows: DataFrame, key: Sequence[str], arrival: str = "src_seq
     For numeric feeds this is a hash aggregation, and faster than ``last_write_wins``.
     """
     others = [name for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*[F.max_by(name, arrival).alias(name) for name in others])
+    return rows.groupBy(*key).agg(*_last_to_arrive(others, arrival))
 
 
 def arrival_column(feed: str) -> str:
@@ -67,6 +71,5 @@ def latest_per_feed(
     latest = []
     for feed, names in measures.items():
         arrival = arrival_column(feed)
-        latest.append(F.max(arrival).alias(arrival))
-        latest += [F.max_by(name, arrival).alias(name) for name in names]
+        latest += _last_to_arrive([arrival, *names], arrival)
     return stacked.groupBy(*key).agg(*latest)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 INSERTED = "inserted"
@@ -25,26 +25,12 @@ def match_existing(
     """
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
-        others = [name for name in rows.columns if name not in key]
-        return rows.select(*key, F.struct(*others).alias(side))
+        others = ", ".join(f"`{name}`" for name in rows.columns if name not in key)
+        return rows.selectExpr(*key, f"struct({others}) AS {side}")
 
     return packed(stored, "stored").join(packed(incoming, "incoming"), list(key), how)
 
 
-def _overwrite(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], how: str, wins: Column
-) -> DataFrame:
-    def value(name: str) -> Column:
-        if name in key:
-            return F.col(name)
-        if name not in incoming.columns:
-            return F.col(f"stored.{name}")
-        return F.when(wins, F.col(f"incoming.{name}")).otherwise(F.col(f"stored.{name}"))
-
-    matched = match_existing(stored, incoming, key, how)
-    return matched.select(*[value(name).alias(name) for name in stored.columns])
-
-
 def upsert_by_key(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: str | None = None
 ) -> DataFrame:
@@ -52,11 +38,16 @@ def upsert_by_key(
 
     With a ``version`` column, an incoming row loses to a stored row of a higher version.
     """
-    wins = F.col("incoming").isNotNull()
-    if version:
-        outdated = F.col(f"incoming.{version}") < F.col(f"stored.{version}")
-        wins &= F.col("stored").isNull() | ~outdated
-    return _overwrite(stored, incoming, key, "full_outer", wins)
+    stays = "incoming IS NULL" + (f" OR incoming.{version} < stored.{version}" if version else "")
+
+    def value(name: str) -> str:
+        if name in key:
+            return name
+        if name not in incoming.columns:
+            return f"stored.`{name}`"
+        return f"IF({stays}, stored.`{name}`, incoming.`{name}`) AS `{name}`"
+
+    return match_existing(stored, incoming, key).selectExpr(*map(value, stored.columns))
 
 
 def update_columns(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

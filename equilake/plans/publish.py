@@ -30,7 +30,7 @@ def configured_database(spark: SparkSession) -> Database | None:
 
 def publish_financials(financials: DataFrame, database: Database) -> None:
     """Upsert quarterly results by security, year and period. Surrogate ids are left behind."""
-    database.upsert("financials", financials.drop("id"), PERIOD)
+    database.upsert("financials", financials.drop("id"), PERIOD, split_by="fiscal_year")
 
 
 def publish_financials_to_database(

@@ -20,7 +20,7 @@ def order_revisions(spark: SparkSession, feed_dir: str) -> DataFrame:
     ``sort_position`` counts through all of a security's reports in one feed, by end date.
     """
     feeds = Feeds(spark, feed_dir)
-    report = ["feed", *REPORT]
+    report = [*REPORT, "feed"]
 
     def versions_of(table: str, precedence: str) -> DataFrame:
         rows = feeds.usable(table)
@@ -28,7 +28,7 @@ def order_revisions(spark: SparkSession, feed_dir: str) -> DataFrame:
         return named.select(*report, precedence, "src_seq")
 
     versions = union_feeds(versions_of(*item) for item in PRECEDENCE.items())
-    by_end_date = Window.partitionBy("feed", "security_id").orderBy("end_date")
+    by_end_date = Window.partitionBy("security_id", "feed").orderBy("end_date")
     earlier = (F.sum("count").over(by_end_date) - F.col("count")).alias("earlier_versions")
     offsets = versions.groupBy(*report).count().select(*report, earlier)
 
@@ -53,11 +53,11 @@ def late_rows(rows: DataFrame) -> DataFrame:
     """
     landing = ["feed", *SECURITY_DAY, "landed_on"]
     before = (
-        Window.partitionBy("feed", "security_id")
+        Window.partitionBy("security_id", "feed")
         .orderBy(F.unix_date("landed_on"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    first_landing = F.min("landed_on").over(Window.partitionBy("feed", *SECURITY_DAY))
+    first_landing = F.min("landed_on").over(Window.partitionBy(*SECURITY_DAY, "feed"))
     behind = (
         rows.select(*landing)
         .distinct()

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from equilake.sources.folders import Folder
 
+Result = TypeVar("Result")
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # Lets adaptive execution split a hot join key even when that costs one more shuffle.
@@ -81,3 +84,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 def submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable, *args) -> Future:
     """Run a Spark action on ``pool``, in the job group and scheduler pool of the caller."""
     return pool.submit(inheritable_thread_target(spark)(action), *args)
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions side by side. If one fails, the others still finish."""
+    with ThreadPoolExecutor() as pool:
+        pending = [submit(pool, spark, action) for action in actions]
+    return [outcome.result() for outcome in pending]

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.functions.codes import to_table_id
-from equilake.functions.dates import parse_feed_date
+from equilake.functions.dates import feed_date_sql, parse_feed_date
 from equilake.functions.numbers import nan_to_null
 from equilake.sources.schemas import FEEDS, INPUT_SCHEMAS, METRICS, VALUATION_HISTORY
 
@@ -22,22 +20,28 @@ BAD_DATE = "bad_date"
 BAD_NUMBER = "bad_number"
 
 
-def _has_codes(feed: str) -> Column:
-    return reduce(and_, (F.col(code).isNotNull() for code in FEEDS[feed].codes), F.lit(True))
+def arrival_day(name: str) -> str:
+    """The column that says when a row arrived. Valuation rows arrive on their trade date."""
+    return "trade_date" if name == VALUATION_HISTORY else "landed_on"
 
 
-def _has_dates(feed: str) -> Column:
+def _has_codes(feed: str) -> str:
+    return " AND ".join(f"{code} IS NOT NULL" for code in FEEDS[feed].codes) or "TRUE"
+
+
+def _has_dates(feed: str) -> str:
     spec = FEEDS[feed]
-    required = [parse_feed_date(name).isNotNull() for name in spec.dates]
-    optional = [
-        F.col(name).isNull() | parse_feed_date(name).isNotNull() for name in spec.optional_dates
-    ]
-    return reduce(and_, required + optional, F.lit(True))
+    checks = [f"{feed_date_sql(name)} IS NOT NULL" for name in spec.dates]
+    checks += [f"isnull({name}) = isnull({feed_date_sql(name)})" for name in spec.optional_dates]
+    return " AND ".join(checks) or "TRUE"
 
 
 def rejection_reason(feed: str) -> Column:
     """Why a landed row of ``feed`` cannot be used; null if it can."""
-    return F.when(~_has_codes(feed), NO_CODE).when(~_has_dates(feed), BAD_DATE)
+    return F.expr(
+        f"CASE WHEN NOT ({_has_codes(feed)}) THEN '{NO_CODE}' "
+        f"WHEN NOT ({_has_dates(feed)}) THEN '{BAD_DATE}' END"
+    )
 
 
 def typed_rows(landed: DataFrame, feed: str) -> DataFrame:
@@ -50,18 +54,25 @@ def typed_rows(landed: DataFrame, feed: str) -> DataFrame:
 
 def usable_rows(landed: DataFrame, feed: str) -> DataFrame:
     """The typed rows that have their codes and dates. ``landed`` may be a stream."""
-    return typed_rows(landed.where(_has_codes(feed) & _has_dates(feed)), feed)
+    coded, dates = landed.where(_has_codes(feed)), FEEDS[feed].all_dates
+    if not dates:
+        return typed_rows(coded, feed)
+    typed = typed_rows(coded.selectExpr("*", f"{_has_dates(feed)} AS has_dates"), feed)
+    # Spark copies an expression into every filter that it pushes past it, which would parse each
+    # date two or three times. Filters on the output of a generator stay where they are.
+    parsed = f"inline(array(struct({', '.join(dates)}, has_dates)))"
+    others = f"* EXCEPT ({', '.join(dates)}, has_dates)"
+    return typed.selectExpr(others, parsed).where("has_dates").selectExpr(*typed.columns[:-1])
 
 
 def rejected_rows(landed: DataFrame, feed: str) -> DataFrame:
     """The rows that ``usable_rows`` leaves out, as they landed, with a ``reason``."""
-    unusable = landed.where(~(_has_codes(feed) & _has_dates(feed)))
-    return unusable.withColumn("reason", rejection_reason(feed))
+    return landed.withColumn("reason", rejection_reason(feed)).where("reason IS NOT NULL")
 
 
 def usable_history(history: DataFrame) -> DataFrame:
     """Valuation rows that have a security and a day, with NaN ratios as null."""
-    dated = history.where(F.col("security_id").isNotNull() & F.col("trade_date").isNotNull())
+    dated = history.where("security_id IS NOT NULL AND trade_date IS NOT NULL")
     return dated.withColumns({metric: nan_to_null(metric) for metric in METRICS})
 
 
@@ -70,7 +81,7 @@ class Feeds:
     """A folder with one Parquet file or directory per feed, named ``<feed>.parquet``.
 
     ``landed_after`` and ``landed_by`` restrict every read to the rows that arrived in between,
-    which shows the feeds as a past run saw them. Valuation rows arrive on their trade date.
+    which shows the feeds as a past run saw them.
     """
 
     spark: SparkSession
@@ -81,11 +92,10 @@ class Feeds:
     def landed(self, name: str) -> DataFrame:
         """A feed exactly as it landed, read with its declared schema."""
         rows = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-        arrival = F.col("trade_date" if name == VALUATION_HISTORY else "landed_on")
         if self.landed_by:
-            rows = rows.where(arrival <= F.lit(self.landed_by))
+            rows = rows.where(f"{arrival_day(name)} <= DATE '{self.landed_by}'")
         if self.landed_after:
-            rows = rows.where(arrival > F.lit(self.landed_after))
+            rows = rows.where(f"{arrival_day(name)} > DATE '{self.landed_after}'")
         return rows
 
     def typed(self, name: str) -> DataFrame:

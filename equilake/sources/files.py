@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from equilake.sources.schemas import FEEDS
 
-# RFC 4180 with a header and line feeds. White space is data, an empty field is null, and a quoted
-# empty field is the empty string.
+# RFC 4180 with a header. White space is data, an empty field is null, and a quoted empty field is
+# the empty string.
 CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from equilake.functions.units import BAR_MEASURES, FLOW_COLUMNS
+from equilake.functions.units import BAR_MEASURES
 
 METRICS = ("pb", "ps", "pe", "pcf")
 SCORES = tuple(f"{metric}_{kind}" for metric in METRICS for kind in ("rate", "rank"))
@@ -123,6 +123,11 @@ class TableSpec:
     append_only: bool = False
     partition_by: str | None = None
 
+    @property
+    def has_ids(self) -> bool:
+        """Whether the first column is a surrogate ``id``."""
+        return self.schema.startswith("id ")
+
 
 TABLES = {
     "exchanges": TableSpec(

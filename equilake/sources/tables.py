@@ -15,8 +15,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from equilake.operators.upsert import upsert_by_key
-from equilake.session import submit
+from equilake.session import run_together
 from equilake.sources.folders import Folder
 
 APPEND = "append"
@@ -112,7 +111,7 @@ class Table:
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label holds only letters, digits, '_' and '-': {label!r}")
         write = Write(self.next_number(), mode, label, uuid.uuid4().hex[:8])
-        writer = self._in_declared_order(rows).write
+        writer = rows.selectExpr(*self._columns).write
         writer.parquet(self._folder(write).path, partitionBy=self.partition_by)
         return write
 
@@ -143,7 +142,8 @@ class Table:
         """
         if self.partition_by:
             merged = combine(self._partitions_of(incoming), incoming)
-            write = self.stage(merged.hint("rebalance", self.partition_by), REPLACE_PARTITIONS, label)
+            in_large_files = merged.hint("rebalance", self.partition_by)
+            write = self.stage(in_large_files, REPLACE_PARTITIONS, label)
         else:
             write = self.stage(combine(self.read(), incoming), REPLACE, label)
         self.commit(write)
@@ -158,8 +158,9 @@ class Table:
     def _partitions_of(self, incoming: DataFrame) -> DataFrame:
         if not self.writes():
             return self.read()
-        touched = incoming.agg(F.collect_set(self.partition_by)).first()[0]
-        return self.read().where(F.col(self.partition_by).isin(touched))
+        partition = F.col(self.partition_by).cast("string")
+        touched = incoming.select(partition).distinct().collect()
+        return self.read().where(partition.isin([row[0] for row in touched]))
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders and not self.schema:
@@ -167,13 +168,14 @@ class Table:
         if not folders:
             return empty_frame(self.spark, self.schema)
         rows = self.spark.read.load(folders, "parquet", self.schema, basePath=self._root.path)
-        return self._in_declared_order(rows.drop("write"))
+        return rows.drop("write").selectExpr(*self._columns)
 
     def _folder(self, write: Write) -> Folder:
         return self._root / f"write={write.name}"
 
-    def _in_declared_order(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*StructType.fromDDL(self.schema).names) if self.schema else rows
+    @cached_property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names if self.schema else ["*"]
 
 
 class Change(NamedTuple):
@@ -189,11 +191,8 @@ def write_together(changes: Sequence[Change], label: str) -> None:
 
     If any write fails, none is committed. Once the last table has the label, so have the others.
     """
-    with ThreadPoolExecutor() as pool:
-        pending = [
-            submit(pool, table.spark, table.stage, rows, mode, label)
-            for table, rows, mode in changes
-        ]
-    staged = [write.result() for write in pending]
-    for change, write in zip(changes, staged):
+    if not changes:
+        return
+    writers = [partial(table.stage, rows, mode, label) for table, rows, mode in changes]
+    for change, write in zip(changes, run_together(changes[0].table.spark, writers)):
         change.table.commit(write)

@@ -48,9 +48,9 @@ class Warehouse:
         Rows without an id get one, and appended rows get the number of the write as ``run_no``.
         """
         table, spec = self.table(name), TABLES[name]
-        stored, number = table.read(), table.next_number()
-        if "id" in stored.columns:
-            last_id = stored.agg(F.max("id")).first()[0] if number > 1 else None
+        number = table.next_number()
+        if spec.has_ids:
+            last_id = table.read().agg(F.max("id")).first()[0] if number > 1 else None
             rows = assign_ids(rows, after=last_id or 0)
         if spec.append_only:
             return Change(table, rows.withColumn("run_no", F.lit(number)), APPEND)

@@ -4,10 +4,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from equilake.sources.schemas import INPUT_SCHEMAS
+from equilake.specs import PACKAGE, read_sql
 
 SURROGATE_IDS = ("id", "first_id")
 
@@ -20,6 +22,11 @@ def run_sql(sql: str, feed_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def view(name: str, feed_dir: str) -> pd.DataFrame:
+    """One of the views that the SQL statements share, such as ``prices``."""
+    return run_sql(read_sql(PACKAGE / "sql" / f"{name}.sql"), feed_dir).to_pandas()
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
