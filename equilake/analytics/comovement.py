@@ -6,7 +6,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from equilake.analytics.series import current_members, daily_returns, industry_weights
-from equilake.operators.tiles import TILE, assign_tiles, spread
+from equilake.operators.skew import spread
+from equilake.operators.tiles import TILE, assign_tiles
 from equilake.operators.vectors import ReturnVectors, lay_out, return_series, series_days
 from equilake.sources.feeds import Feeds
 from equilake.sources.tables import empty_frame

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from equilake.analytics.series import corrected_weights, snapshot_days
 from equilake.functions.numbers import is_positive, nan_to_null
-from equilake.operators.skew import by_group_size, join_summary
+from equilake.operators.skew import by_group_size, join_small_summary, join_summary
 from equilake.session import materialize
 from equilake.sources.feeds import Feeds
 from equilake.sources.schemas import MEMBER, SNAPSHOT
@@ -157,12 +157,13 @@ def _cap_oversized(rows: DataFrame) -> DataFrame:
     clipped = F.least(F.count("*"), F.lit(FULL_CAPS)) * F.min("cutoff")
     light = F.sum(F.least(weight, "cutoff")) - clipped
     totals = (
-        join_summary(weights, cutoffs, SNAPSHOT)
+        join_small_summary(weights, cutoffs, SNAPSHOT)
         .groupBy(*SNAPSHOT)
         .agg(F.count("*").alias("size"), F.sum(weight).alias("total"), light.alias("light"))
     )
     scales = _with_scale(heaviest.join(totals, SNAPSHOT), F.col("light")).where("place = 1")
-    return _scaled_to_cap(join_summary(weights, scales.drop("security_id", "weight"), SNAPSHOT))
+    scales = scales.select(*SNAPSHOT, "size", "total", "scale")
+    return _scaled_to_cap(join_small_summary(weights, scales, SNAPSHOT))
 
 
 def capped_index_weights(spark: SparkSession, feed_dir: str) -> DataFrame:

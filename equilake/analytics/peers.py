@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from equilake.analytics.comovement import MIN_RETURNS
 from equilake.analytics.series import daily_returns
-from equilake.operators.skew import join_summary
-from equilake.operators.tiles import block_of, spread
+from equilake.operators.skew import join_summary, spread
+from equilake.operators.tiles import block_of
 from equilake.operators.vectors import MATRIX_ROWS, ReturnVectors, unit_vectors
 from equilake.session import materialize
 from equilake.sources.feeds import Feeds

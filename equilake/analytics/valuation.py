@@ -24,7 +24,7 @@ from equilake.operators.scoring import (
     score_history,
     summarise_counts,
 )
-from equilake.operators.skew import by_group_size, join_summary
+from equilake.operators.skew import by_group_size, join_small_summary, join_summary
 from equilake.operators.snapshots import join_best_known, join_members_in_force
 from equilake.session import materialize
 from equilake.sources.feeds import Feeds
@@ -61,7 +61,7 @@ def _place_by_slices(history: DataFrame) -> DataFrame:
     counts = materialize(metric_counts(history), "metric-counts")
     medians = [f"{metric}_median" for metric in METRICS]
     summary = summarise_counts(history, counts).select("security_id", "row_count", *medians)
-    rows = join_summary(history, summary, ["security_id"])
+    rows = join_small_summary(history, summary, ["security_id"])
     for metric in METRICS:
         # Inside an array, null joins with null.
         ranks = counts.where(F.col("metric") == metric).select(
@@ -70,7 +70,7 @@ def _place_by_slices(history: DataFrame) -> DataFrame:
             F.col("rows_below").alias(f"{metric}_below"),
         )
         keyed = rows.withColumn("value", F.array(metric))
-        rows = join_summary(keyed, ranks, ["security_id", "value"])
+        rows = join_small_summary(keyed, ranks, ["security_id", "value"])
     return _placed(rows)
 
 

@@ -12,9 +12,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from equilake.functions.codes import to_table_id
 from equilake.functions.units import scale_units
 from equilake.operators.incremental import high_water_mark, join_load_window, load_windows
-from equilake.session import SPLIT_SKEWED_JOINS, default_settings, materialize
+from equilake.operators.revisions import union_feeds
+from equilake.operators.skew import oversized_groups, salt_together
+from equilake.session import materialize
 from equilake.sources.feeds import Feeds, usable_rows
 from equilake.sources.scans import scan_daily_feed
 from equilake.sources.schemas import DAILY_FEEDS, SECURITY_DAY
@@ -27,27 +30,45 @@ def in_bar_units(rows: DataFrame, feed: str) -> DataFrame:
     return rows.select(*SECURITY_DAY, *scale_units(feed))
 
 
-def join_daily_feeds(quotes: DataFrame, shares: DataFrame, factors: DataFrame) -> DataFrame:
+def join_daily_feeds(
+    quotes: DataFrame, shares: DataFrame, factors: DataFrame, key: list[str] = SECURITY_DAY
+) -> DataFrame:
     """The days that all three feeds have. Nothing is de-duplicated, so repeats multiply."""
-    return quotes.join(shares, SECURITY_DAY).join(factors, SECURITY_DAY)
+    return quotes.join(shares, key).join(factors, key)
 
 
-def join_money_flow(bars: DataFrame, flow: DataFrame) -> DataFrame:
+def join_money_flow(bars: DataFrame, flow: DataFrame, key: list[str] = SECURITY_DAY) -> DataFrame:
     """The bars with their money flow, which is null where the feed has none."""
-    return bars.join(flow, SECURITY_DAY, "left")
+    return bars.join(flow, key, "left")
 
 
-def build_bars(rows: Mapping[str, DataFrame], windows: DataFrame) -> DataFrame:
-    """The bars inside ``windows``, from the usable ``rows`` of each daily feed.
+def _join_parts(parts: Mapping[str, DataFrame], key: list[str]) -> DataFrame:
+    bars = join_daily_feeds(parts["daily"], parts["daily_basic"], parts["adj_factor"], key)
+    return join_money_flow(bars, parts["moneyflow"], key)
+
+
+def build_bars(landed: Mapping[str, DataFrame], windows: DataFrame) -> DataFrame:
+    """The bars inside ``windows``, from the ``landed`` rows of each daily feed.
 
     Every feed is cut to the windows before the feeds meet, so a nightly run shuffles one day.
+    Repeats cannot be merged here, so a security with very many of them is joined on a salted key.
     """
     parts = {
-        feed: join_load_window(in_bar_units(rows[feed], feed), windows, "trade_date")
-        for feed in DAILY_FEEDS
+        feed: join_load_window(in_bar_units(usable_rows(rows, feed), feed), windows, "trade_date")
+        for feed, rows in landed.items()
     }
-    bars = join_daily_feeds(parts["daily"], parts["daily_basic"], parts["adj_factor"])
-    return join_money_flow(bars, parts["moneyflow"])
+    codes = union_feeds(rows.select("ts_code") for rows in landed.values())
+    ids = codes.select(to_table_id("ts_code").alias("security_id"))
+    crowded = oversized_groups(ids, ["security_id"])
+    if crowded is None:
+        return _join_parts(parts, SECURITY_DAY)
+
+    ordinary, hot = (
+        {feed: rows.join(crowded, "security_id", how) for feed, rows in parts.items()}
+        for how in ("left_anti", "left_semi")
+    )
+    salted = _join_parts(salt_together(hot, SECURITY_DAY), [*SECURITY_DAY, "salt"])
+    return _join_parts(ordinary, SECURITY_DAY).unionByName(salted.drop("salt"))
 
 
 def pending_windows(warehouse: Warehouse, as_of: date) -> DataFrame:
@@ -58,22 +79,19 @@ def pending_windows(warehouse: Warehouse, as_of: date) -> DataFrame:
 
 def _new_bars(feeds: Feeds, windows: DataFrame) -> DataFrame:
     start, end = windows.agg(F.min("first_day"), F.max("last_day")).first()
-    rows = {
-        feed: usable_rows(scan_daily_feed(feeds, feed, start or date.max, end or date.min), feed)
-        for feed in DAILY_FEEDS
-    }
-    return build_bars(rows, windows).withColumn("year", F.year("trade_date"))
+    start, end = start or date.max, end or date.min
+    landed = {feed: scan_daily_feed(feeds, feed, start, end) for feed in DAILY_FEEDS}
+    return build_bars(landed, windows).withColumn("year", F.year("trade_date"))
 
 
 def run(feeds: Feeds, warehouse: Warehouse, as_of: date) -> None:
     """Append all missing bars in one commit."""
-    with default_settings(feeds.spark, SPLIT_SKEWED_JOINS):
-        warehouse.store(
-            "daily_bars",
-            _new_bars(feeds, pending_windows(warehouse, as_of)),
-            run_label("daily_bars", as_of),
-            quarantine={feed: feeds.rejected(feed) for feed in DAILY_FEEDS},
-        )
+    warehouse.store(
+        "daily_bars",
+        _new_bars(feeds, pending_windows(warehouse, as_of)),
+        run_label("daily_bars", as_of),
+        quarantine={feed: feeds.rejected(feed) for feed in DAILY_FEEDS},
+    )
 
 
 def stage_backfill(
@@ -91,9 +109,7 @@ def stage_backfill(
             continue
         bars = _new_bars(feeds, windows.where(batch_no == batch))
         table, rows, mode = warehouse.change("daily_bars", bars)
-        with default_settings(feeds.spark, SPLIT_SKEWED_JOINS):
-            staged = table.stage(rows, mode, label)
-        yield staged
+        yield table.stage(rows, mode, label)
 
 
 def backfill(feeds: Feeds, warehouse: Warehouse, as_of: date, batches: int) -> None:

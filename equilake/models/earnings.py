@@ -10,7 +10,7 @@ from equilake.functions.numbers import finite
 from equilake.functions.text import character_grams
 from equilake.jobs.financials import current_financials, is_actual
 from equilake.models.training import feature_vector, with_probability
-from equilake.operators.tiles import spread
+from equilake.operators.skew import spread
 from equilake.session import materialize
 from equilake.sources.feeds import Feeds
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equilake.functions.numbers import lower_middle
-from equilake.operators.skew import by_group_size, join_summary, slice_in_order
+from equilake.operators.skew import by_group_size, join_small_summary, slice_in_order
 
 
 def value_counts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -67,7 +67,7 @@ def rank_within(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
         # Inside a struct, null joins with null.
         value = F.struct(*order).alias("_value")
         ranks = value_counts(part, group, order).select(*group, value, "rows_below", "group_size")
-        return join_summary(part.select("*", value), ranks, [*group, "_value"]).drop("_value")
+        return join_small_summary(part.select("*", value), ranks, [*group, "_value"]).drop("_value")
 
     return by_group_size(rows, group, by_window, by_slices)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from equilake.functions.numbers import gate_rank, percent_rank, ratio_to_median
 from equilake.operators.ranking import holds_position, value_counts
-from equilake.operators.skew import by_group_size, join_summary
+from equilake.operators.skew import by_group_size, join_small_summary
 from equilake.sources.schemas import METRICS
 
 # Ratios that fall back to their last known value when the last row has none.
@@ -96,7 +96,8 @@ def summarise_counts(
             F.max(F.when(is_median, F.col("value"))).alias(f"{metric}_median"),
             F.max(F.when(is_last, F.col("rows_below"))).alias(f"{metric}_below"),
         ]
-    return join_summary(counts, landmarks, ["security_id"]).groupBy("security_id").agg(*found)
+    located = join_small_summary(counts, landmarks, ["security_id"])
+    return located.groupBy("security_id").agg(*found)
 
 
 def summarise_history(

@@ -8,12 +8,13 @@ members of an index, or a history that keeps its repeats.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.session import materialize
+from equilake.operators.revisions import union_feeds
+from equilake.session import materialize, shuffle_partitions
 
 MAX_GROUP_ROWS = "spark.equilake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
@@ -38,23 +39,77 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(key), how)
 
 
+def join_small_summary(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_summary`` for a summary that is very much smaller than ``rows``.
+
+    It is written down first, so Spark knows its size when it plans the join. If it can be
+    broadcast, ``rows`` are not shuffled at all; if not, hot keys are split as usual.
+    """
+    return rows.join(materialize(summary, "summary"), list(key), how)
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by ``key`` into the full number of partitions.
+
+    Adaptive execution sizes partitions by bytes, and would put rows of little data and much work
+    together in one task.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+
+
+def oversized_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
+    """The keys of the groups that do not fit one task, or ``None`` if all do.
+
+    Counting reads only the key columns, so pass rows that come from files.
+    """
+    limit = max_group_rows(rows.sparkSession)
+    oversized = rows.groupBy(*group).count().where(f"count > {limit}").drop("count")
+    return materialize(oversized, "oversized-groups") if oversized.count() else None
+
+
 def by_group_size(
     rows: DataFrame, group: Sequence[str], whole: Transform, sliced: Transform
 ) -> DataFrame:
     """Apply ``whole`` to the groups that fit one task and ``sliced`` to those that do not.
 
-    The two must give the same result. Groups are counted first, which reads only their key
-    columns, so pass rows that come from files. No part of a key may be null.
+    The two must give the same result. No part of a key may be null.
     """
-    limit = max_group_rows(rows.sparkSession)
-    oversized = rows.groupBy(*group).count().where(F.col("count") > limit).select(*group)
-    if oversized.isEmpty():
+    oversized = oversized_groups(rows, group)
+    if oversized is None:
         return whole(rows)
-    oversized = materialize(oversized, "oversized-groups")
     ordinary = whole(rows.join(oversized, list(group), "left_anti"))
     return ordinary.unionByName(sliced(rows.join(oversized, list(group), "left_semi")))
 
 
+def salt_together(frames: Mapping[str, DataFrame], key: Sequence[str]) -> dict[str, DataFrame]:
+    """Add a ``salt`` so that joining the frames on ``key`` and it gives the same rows, spread out.
+
+    For each key, the frame with the most rows is dealt over many salts, and the rows of the other
+    frames are copied to each of those.
+    """
+    dealt, tallies = {}, []
+    for name, rows in frames.items():
+        # Identical copies can only be dealt by position, which a retried task may not repeat.
+        salt = F.monotonically_increasing_id() % shuffle_partitions(rows.sparkSession)
+        dealt[name] = materialize(rows.withColumn("salt", salt), "salted")
+        salts = F.collect_set("salt").alias("salts")
+        tally = F.struct(F.count("*"), F.lit(name).alias("name"), salts)
+        tallies.append(dealt[name].groupBy(*key).agg(tally.alias("tally")))
+    largest = union_feeds(tallies).groupBy(*key).agg(F.max("tally").alias("largest"))
+    largest = materialize(largest, "salts")
+
+    def salted(name: str) -> DataFrame:
+        own = F.when(F.col("largest.name") == name, F.array("salt"))
+        rows = dealt[name].join(largest, list(key), "left")
+        rows = rows.withColumn("salt", F.explode(F.coalesce(own, "largest.salts"))).drop("largest")
+        # Copies compress so well that their files would pass for small enough to broadcast.
+        return spread(rows, *key, "salt").hint("merge")
+
+    return {name: salted(name) for name in frames}
+
+
 def slice_in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add a ``slice`` number that never falls along ``order`` and cuts the rows to task size.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from equilake.operators.incremental import high_water_mark
 from equilake.operators.revisions import union_feeds
-from equilake.operators.skew import join_summary
+from equilake.operators.skew import join_small_summary, join_summary
 from equilake.sources.schemas import SNAPSHOT
 
 # Members and daily rows meet within stretches of this many calendar days. Longer stretches copy
@@ -20,7 +20,7 @@ STRETCH_DAYS = 16
 def latest_snapshots(weights: DataFrame) -> DataFrame:
     """The rows of each index's own latest ``trade_date``."""
     latest = high_water_mark(weights, *SNAPSHOT).withColumnRenamed("mark_date", "trade_date")
-    return join_summary(weights, latest, SNAPSHOT, "left_semi")
+    return join_small_summary(weights, latest, SNAPSHOT, "left_semi")
 
 
 def _stretch(day: Column | str) -> Column:

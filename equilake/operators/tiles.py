@@ -9,20 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equilake.operators.skew import join_summary
+from equilake.operators.skew import join_summary, spread
 
 TILE = ["low_block", "high_block"]
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Shuffle by ``key`` into the full number of partitions.
-
-    Adaptive execution sizes partitions by bytes, and would put many tiles of little data and much
-    work in one task.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
-
-
 def block_of(item: str, blocks: Column | str) -> Column:
     """The block, from 0, that an item falls in."""
     return F.pmod(F.xxhash64(item), blocks).cast("int")

@@ -52,22 +52,28 @@ def typed_rows(landed: DataFrame, feed: str) -> DataFrame:
     return landed.withColumns(ids | dates).withColumnsRenamed(dict(spec.codes))
 
 
+def _computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """The same rows with the named columns last, and shielded from filter pushdown.
+
+    Spark copies an expression into every filter that it pushes past it, which would parse each
+    date two or three times. A filter on the output of a generator stays where it is.
+    """
+    listed = ", ".join(names)
+    return rows.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
+
+
 def usable_rows(landed: DataFrame, feed: str) -> DataFrame:
     """The typed rows that have their codes and dates. ``landed`` may be a stream."""
-    coded, dates = landed.where(_has_codes(feed)), FEEDS[feed].all_dates
-    if not dates:
-        return typed_rows(coded, feed)
-    typed = typed_rows(coded.selectExpr("*", f"{_has_dates(feed)} AS has_dates"), feed)
-    # Spark copies an expression into every filter that it pushes past it, which would parse each
-    # date two or three times. Filters on the output of a generator stay where they are.
-    parsed = f"inline(array(struct({', '.join(dates)}, has_dates)))"
-    others = f"* EXCEPT ({', '.join(dates)}, has_dates)"
-    return typed.selectExpr(others, parsed).where("has_dates").selectExpr(*typed.columns[:-1])
+    coded = landed.where(_has_codes(feed)).selectExpr("*", f"{_has_dates(feed)} AS has_dates")
+    typed = typed_rows(coded, feed)
+    dated = _computed_once(typed, *FEEDS[feed].all_dates, "has_dates").where("has_dates")
+    return dated.selectExpr(*[name for name in typed.columns if name != "has_dates"])
 
 
 def rejected_rows(landed: DataFrame, feed: str) -> DataFrame:
     """The rows that ``usable_rows`` leaves out, as they landed, with a ``reason``."""
-    return landed.withColumn("reason", rejection_reason(feed)).where("reason IS NOT NULL")
+    judged = landed.withColumn("reason", rejection_reason(feed))
+    return _computed_once(judged, "reason").where("reason IS NOT NULL")
 
 
 def usable_history(history: DataFrame) -> DataFrame:

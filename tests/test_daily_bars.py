@@ -1,6 +1,8 @@
 import math
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from equilake.jobs import daily_bars, securities
 from equilake.jobs.corrected_bars import REQUIRED_FEEDS, CorrectedBars, bar_parts
 from tests.builders import AS_OF, SECURITY, bar_feeds, listing, values
@@ -35,6 +37,20 @@ def test_repeats_multiply_and_bad_dates_are_quarantined(land, warehouse):
     assert values(warehouse.quarantine("adj_factor").read(), "trade_date") == ["2020016"]
 
 
+def test_a_flood_of_copies_in_any_feed_is_spread_and_loses_no_bar(land, warehouse, group_limit):
+    rows = bar_feeds("20200106", "20200107", "20200108", "20200109")
+    rows["daily"] += [{**rows["daily"][0], "src_seq": 1}] * 99
+    rows["adj_factor"] += [{**rows["adj_factor"][1], "src_seq": 2}] * 59 + [rows["adj_factor"][0]]
+    rows["moneyflow"] = [{"trade_date": "20200108", "src_seq": 1, "buy_sm_vol": 1.0}] * 3
+    with group_limit(50):
+        bars = load(land(stock_basic=[listing()], **rows), warehouse)
+
+    per_day = bars.groupBy("trade_date").agg(F.count("*"), F.count("buy_small"))
+    assert [row[1:] for row in values(per_day)] == [(200, 0), (60, 0), (3, 3), (1, 0)]
+    flooded = bars.where("trade_date = '2020-01-06'").withColumn("file", F.input_file_name())
+    assert len(set(values(flooded, "file"))) >= 4
+
+
 def test_windows_run_from_listing_to_the_eve_of_delisting(land, warehouse):
     listings = [
         listing(ts_code="delisted", list_date="20200107", delist_date="20200108"),
