@@ -22,7 +22,7 @@ CORRELATION_BLOCK = 512
 CANCELLATION_LIMIT = 1e-4
 
 # The most numbers in the basis that the factor is searched in, and when that search ends.
-BASIS_CELLS = 500_000
+BASIS_VALUES = 500_000
 FACTOR_TOLERANCE = 1e-11
 MAX_FACTOR_PASSES = 500
 
@@ -90,14 +90,14 @@ def industry_correlations(spark: SparkSession, feed_dir: str) -> DataFrame:
     return correlate_members(current_members(industry_weights(feeds)), daily_returns(feeds))
 
 
-def dominant_factor(vectors: ReturnVectors, basis_cells: int) -> tuple[np.ndarray, float]:
+def dominant_factor(vectors: ReturnVectors, basis_values: int) -> tuple[np.ndarray, float]:
     """The leading eigenvector and eigenvalue of the vectors' day-by-day Gram matrix.
 
     This is subspace iteration, with one Spark pass per step. Up to about three years of days the
     basis spans them all and the first pass is exact.
     """
     day_count = len(vectors.days)
-    width = min(day_count, max(2, basis_cells // day_count))
+    width = min(day_count, max(2, basis_values // day_count))
     image = np.random.default_rng(0).standard_normal((day_count, width))
     for _ in range(MAX_FACTOR_PASSES):
         basis = np.linalg.qr(image)[0]
@@ -114,12 +114,12 @@ def dominant_factor(vectors: ReturnVectors, basis_cells: int) -> tuple[np.ndarra
     raise ArithmeticError("The returns have no single dominant factor")
 
 
-def factor_loadings(returns: DataFrame, basis_cells: int = BASIS_CELLS) -> DataFrame:
+def factor_loadings(returns: DataFrame, basis_values: int = BASIS_VALUES) -> DataFrame:
     """Each security's ``loading`` on the dominant factor, and the variance that it explains."""
     vectors = ReturnVectors.of(returns, MIN_RETURNS)
     if not vectors.count:
         return empty_frame(returns.sparkSession, _LOADINGS)
-    factor, value = dominant_factor(vectors, basis_cells)
+    factor, value = dominant_factor(vectors, basis_values)
     variance_share = value / vectors.count
 
     def loadings(series: pa.RecordBatch, matrix: np.ndarray) -> pa.RecordBatch:

@@ -30,10 +30,13 @@ SIMILARITY_LOSS = 0.02
 SAMPLE_SIZE = 256
 
 # The securities a cell should hold, and the most numbers that all cell centres together may hold.
-CELL_SIZE = 512
-CENTRE_CELLS = 4_000_000
+CELL_SIZE = 64
+CENTRE_VALUES = 2_000_000
 TRAINING_PASSES = 3
 
+# With fewer cells than this, clustering costs more than it saves.
+MIN_CELLS = 8
+
 _TILE = ["cell", "seeker_block", "peer_block"]
 _PAIRS = "security_id string, peer_id string, similarity double"
 
@@ -167,14 +170,14 @@ def _search_everywhere(vectors: ReturnVectors, seekers: DataFrame, peers: int) -
 def nearest_peers(returns: DataFrame, peers: int = PEERS, cell_size: int = CELL_SIZE) -> DataFrame:
     """About the most similar ``peers`` of every security, each with its exact ``similarity``.
 
-    A market that fits one cell is searched exactly, and so is any security whose nearest cells
-    hold too few others.
+    A market of a few hundred is searched exactly, and so is any security whose nearest cells hold
+    too few others.
     """
     vectors = ReturnVectors.of(returns, MIN_RETURNS)
-    if vectors.count <= cell_size:
+    if vectors.count < cell_size * MIN_CELLS:
         return _search_everywhere(vectors, vectors.series, peers)
 
-    cells = min(math.ceil(vectors.count / cell_size), max(2, CENTRE_CELLS // len(vectors.days)))
+    cells = min(math.ceil(vectors.count / cell_size), max(2, CENTRE_VALUES // len(vectors.days)))
     roles = F.when(F.col("is_home"), F.lit([False, True])).otherwise(F.lit([False]))
     routes = _routes(vectors, cells, peers).withColumn("is_peer", F.explode(roles))
     found = materialize(_search(vectors, routes, peers), "peers")

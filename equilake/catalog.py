@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from equilake import analytics, models, plans, quality, steps
+from equilake import analytics, models, plans, quality, steps, streaming
 
 Report = Callable[..., DataFrame]
 
@@ -23,7 +23,7 @@ def _is_report(function: Callable) -> bool:
 def reports() -> dict[str, Report]:
     """Every public function that needs only a session and a feed folder, by name."""
     found = {}
-    for package in (plans, quality, analytics, models, steps):
+    for package in (plans, streaming, quality, analytics, models, steps):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(entry.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.functions.dates import fiscal_columns
-from equilake.operators.skew import join_summary
+from equilake.operators.skew import join_small_summary, join_summary, spread
 from equilake.session import materialize
 from equilake.sources.feeds import Feeds
 
@@ -37,7 +37,8 @@ def _phrases(clauses: DataFrame) -> DataFrame:
         clauses.select("*", F.posexplode(stretches).alias("start", "stretch"))
         .withColumn("length", F.explode(F.sequence(F.lit(SHORTEST_PHRASE), F.length(stretch) - 2)))
         .select(
-            *clauses.columns,
+            "clause_id",
+            "uses",
             "start",
             F.substring(stretch, 2, length).alias("phrase"),
             F.substring(stretch, 1, 1).alias("before"),
@@ -64,12 +65,16 @@ def _causes(phrases: DataFrame) -> DataFrame:
 
 
 def clause_causes(mentions: DataFrame) -> DataFrame:
-    """The ``cause`` of each distinct ``clause`` that names one: its longest, then its first."""
-    clauses = materialize(mentions.groupBy("clause").agg(F.count("*").alias("uses")), "clauses")
-    phrases = _phrases(clauses)
-    named = join_summary(phrases, _causes(phrases), ["phrase"], "left_semi")
+    """The ``cause`` of each distinct clause that names one: its longest, then its first.
+
+    Phrases carry their clause's id and not its text, so a long clause costs no more than its
+    length.
+    """
+    clauses = mentions.groupBy("clause_id", "clause").agg(F.count("*").alias("uses"))
+    phrases = _phrases(spread(materialize(clauses, "clauses"), "clause_id"))
+    named = join_small_summary(phrases, _causes(phrases), ["phrase"], "left_semi")
     best = F.max_by("phrase", F.struct(F.length("phrase"), -F.col("start")))
-    return named.groupBy("clause").agg(best.alias("cause"))
+    return named.groupBy("clause_id").agg(best.alias("cause"))
 
 
 def cause_weights(forecasts: DataFrame) -> DataFrame:
@@ -80,9 +85,9 @@ def cause_weights(forecasts: DataFrame) -> DataFrame:
     clauses = F.array_distinct(F.regexp_extract_all("change_reason", F.lit(CLAUSE), 0))
     mentions = forecasts.select(
         "src_seq", *fiscal_columns("end_date"), F.explode(clauses).alias("clause")
-    )
+    ).withColumn("clause_id", F.md5("clause"))
     counts = (
-        join_summary(mentions, clause_causes(mentions), ["clause"])
+        join_small_summary(mentions, clause_causes(mentions), ["clause_id"])
         .groupBy(*FISCAL_PERIOD, "cause")
         .agg(F.count_distinct("src_seq").alias("forecast_count"), F.min("clause").alias("example"))
     )

@@ -34,9 +34,9 @@ def join_summary(
 
     Spark broadcasts the summary if it is small. Otherwise adaptive execution splits the hot
     keys, which it does only if both sides come straight from a shuffle. A summary that was just
-    grouped by the key would not, so it is rebalanced first.
+    grouped by the key would not, so it is dealt out anew first.
     """
-    return rows.join(summary.hint("rebalance"), list(key), how)
+    return rows.join(summary.repartition(F.xxhash64(*key)), list(key), how)
 
 
 def join_small_summary(

@@ -16,6 +16,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from functools import cached_property, partial
+from itertools import dropwhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,14 +87,19 @@ class Table:
         """The number, from 1, that the next write will have."""
         return len(self.writes()) + 1
 
-    def read(self) -> DataFrame:
-        """The committed rows. Later writes do not change the frame that is returned."""
-        return self._read(self.live_folders())
+    def read(self, label: str | None = None) -> DataFrame:
+        """The committed rows, now or as the last write with ``label`` left them.
 
-    def live_folders(self) -> list[str]:
-        """The folders that make up the table now. All others may be archived."""
+        Later writes do not change the frame that is returned.
+        """
+        return self._read(self.live_folders(label))
+
+    def live_folders(self, label: str | None = None) -> list[str]:
+        """The folders that ``read`` reads. All others may be archived."""
+        if label and not self.has(label):
+            raise LookupError(f"{self._root.path} has no write labelled {label}")
         live, replaced = [], set()
-        for write in reversed(self.writes()):
+        for write in dropwhile(lambda w: label not in (None, w.label), reversed(self.writes())):
             folder = self._folder(write)
             if self.partition_by:
                 held = {name for name in folder.names() if name.startswith(self.partition_by)}

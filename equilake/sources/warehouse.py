@@ -35,11 +35,11 @@ class Warehouse:
         return self.table(name).read()
 
     def quarantine(self, feed: str) -> Table:
-        """The rows of a feed that the last load could not use."""
+        """The rows of a feed that a load could not use. Read by ``run_label`` for a past run."""
         return Table(self.spark, f"{self.folder}/quarantine/{feed}")
 
     def report(self, name: str) -> Table:
-        """Findings about rows that the last load stored all the same."""
+        """Findings about rows that a load stored all the same, kept for every run likewise."""
         return Table(self.spark, f"{self.folder}/reports/{name}")
 
     def change(self, name: str, rows: DataFrame) -> Change:

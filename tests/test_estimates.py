@@ -106,7 +106,7 @@ def test_the_market_factor_matches_a_full_decomposition(spark, damaged_dir, few_
 
 
 def test_the_market_factor_converges_in_a_narrow_basis(spark, sample_dir):
-    assert_loadings(Feeds(spark, sample_dir), basis_cells=12_000)
+    assert_loadings(Feeds(spark, sample_dir), basis_values=12_000)
 
 
 def assert_peers(feeds: Feeds, loss: float, **options):
@@ -136,5 +136,11 @@ def test_searching_the_nearest_cells_loses_little(spark, large_dir):
     assert_peers(Feeds(spark, large_dir), loss=0.03, cell_size=8)
 
 
-def test_securities_in_thin_cells_still_get_all_their_peers(few_securities):
-    assert_peers(few_securities, loss=1e-12, cell_size=2)
+def test_securities_in_thin_cells_are_searched_exactly(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(peers, "search_depth", lambda *_: 1)
+    assert_peers(Feeds(spark, sample_dir), loss=1e-12, cell_size=1)
+
+
+def test_a_crowded_cell_is_searched_in_tiles(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(peers, "MATRIX_ROWS", 4)
+    assert_peers(Feeds(spark, sample_dir), loss=1e-12)

@@ -178,7 +178,7 @@ def test_planted_causes_are_found_and_boilerplate_is_not(spark, land):
             reason = f"以上数据未经审计。{'-' * 2000}{clause}，约3.5%。{clause}"
             rows.append({"ann_date": "20200101", "end_date": end_date, "change_reason": reason})
             named.append((period, cause))
-    blank = [{**rows[0], "change_reason": text} for text in (None, "", "n/a")]
+    blank = [{**rows[0], "change_reason": text} for text in (None, "", "n/a", "长" * 50_000)]
 
     found = topics.forecast_reason_topics(spark, land(forecast=rows + blank).folder)
     assert values(found, "fiscal_period", "cause", "forecast_count", "weight") == sorted(

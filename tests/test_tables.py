@@ -42,6 +42,14 @@ def test_appends_add_up_until_a_replacement(table, rows):
     assert len(table.live_folders()) == 1
 
 
+def test_past_states_stay_readable_by_label(table, rows):
+    table.replace(rows(("a", 1, 2020)), "monday")
+    table.replace(rows(("b", 2, 2020)), "tuesday")
+    assert values(table.read("monday"), "name") == ["a"]
+    with pytest.raises(LookupError):
+        table.read("sunday")
+
+
 def test_staged_rows_are_invisible_until_committed(table, rows):
     staged = table.stage(rows(("a", 1, 2020)), APPEND, "first")
     assert table.read().isEmpty() and not table.has("first")
