@@ -33,12 +33,12 @@ def adjusted_prices(spark: SparkSession, feed_dir: str) -> DataFrame:
     """
     all_days = by_day().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     forward = [
-        (positive(name) * F.col("adj_factor") / F.col("last_factor")).alias(f"forward_{name}")
+        (positive(name) * F.col("scale")).alias(f"forward_{name}")
         for name in ("open", "high", "low", "close")
     ]
     return (
         with_returns(priced_days(Feeds(spark, feed_dir)))
-        .withColumn("last_factor", F.last("adj_factor").over(all_days))
+        .withColumn("scale", F.col("adj_factor") / F.last("adj_factor").over(all_days))
         .select(*SECURITY_DAY, F.col("price").alias("back_close"), *forward, "daily_return")
     )
 

@@ -65,12 +65,13 @@ def _ingest(args: argparse.Namespace) -> None:
 
 
 def _publish(args: argparse.Namespace) -> None:
-    """Upsert the stored financials into the database that the Spark settings name."""
+    """Copy stored tables to the database that the Spark settings name."""
     spark = build_session()
     database = publish.configured_database(spark)
     if database is None:
         raise SystemExit(f"Set {publish.DATABASE_URL} to the JDBC address of the database")
-    publish.publish_financials(Warehouse(spark, args.tables).read("financials"), database)
+    for name in args.table:
+        publish.publish_table(Warehouse(spark, args.tables), name, database)
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -130,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command(_ingest, "--tables")
     ingest.add_argument("files", help="folder of CSV files")
     ingest.add_argument("--label", required=True, help="name of the delivery; each is taken once")
-    command(_publish, "--tables")
+    command(_publish, "--tables").add_argument("table", choices=TABLES, nargs="+")
 
     stream = command(_stream, "--feeds", "--tables")
     stream.add_argument("job", choices=STREAMS)

@@ -10,7 +10,8 @@ from equilake.defaults import EARLIER_RUN
 from equilake.jobs.financials import current_financials
 from equilake.sources.database import Database, EmbeddedDatabase
 from equilake.sources.feeds import Feeds
-from equilake.sources.schemas import PERIOD
+from equilake.sources.schemas import PERIOD, TABLES
+from equilake.sources.warehouse import Warehouse
 
 DATABASE_URL = "spark.equilake.database.url"
 DATABASE_PROPERTIES = {
@@ -33,6 +34,23 @@ def publish_financials(financials: DataFrame, database: Database) -> None:
     database.upsert("financials", financials.drop("id"), PERIOD, split_by="fiscal_year")
 
 
+def publish_table(warehouse: Warehouse, name: str, database: Database) -> None:
+    """Bring the database's copy of a stored table up to date, the way its job writes it.
+
+    An append-only table sends just the rows with ids that the database has not reached, and
+    membership is replaced as a whole. The other tables are upserted.
+    """
+    rows, spec = warehouse.read(name), TABLES[name]
+    if spec.append_only:
+        database.append(name, rows.where(rows.id > database.highest(name, "id")), spec.key)
+    elif name == "index_members":
+        database.replace(name, rows, spec.key)
+    elif name == "financials":
+        publish_financials(rows, database)
+    else:
+        database.upsert(name, rows, spec.key)
+
+
 def publish_financials_to_database(
     spark: SparkSession,
     feed_dir: str,

@@ -41,18 +41,20 @@ def test_a_task_that_ran_twice_doubles_nothing(spark, upsert):
         def _insert(self, table, rows):
             super()._insert(table, rows.union(rows))
 
-    assert upsert(Retrying(spark), ROWS) == ROWS
-
+    database = Retrying(spark)
+    assert upsert(database, ROWS) == ROWS
+    database.append("log", spark.createDataFrame(ROWS * 2, SCHEMA))
+    assert database.read("log").count() == 2 * len(ROWS)
 
-def test_appends_are_checked_only_against_a_declared_key(spark):
-    database, rows = EmbeddedDatabase(spark), spark.createDataFrame(ROWS, SCHEMA).coalesce(1)
-    for _ in range(2):
-        database.append("log", rows)
-    assert database.read("log", split_by="year").count() == 2 * len(ROWS)
 
-    database.append("keyed", rows, KEY)
-    with pytest.raises(Exception, match="duplicate key"):
-        database.append("keyed", rows, KEY)
+def test_a_write_that_breaks_the_key_changes_nothing(spark):
+    database = EmbeddedDatabase(spark)
+    database.append("keyed", spark.createDataFrame([("a", 1, None, math.nan)], SCHEMA), KEY)
+    for write in (database.append, database.replace):
+        with pytest.raises(Exception, match="duplicate key"):
+            write("keyed", spark.createDataFrame(ROWS * 2, SCHEMA), KEY)
+    (amount,) = values(database.read("keyed"), "amount")
+    assert math.isnan(amount)
 
 
 def test_the_connection_comes_from_the_settings(spark, upsert):

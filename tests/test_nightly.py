@@ -7,6 +7,8 @@ import pytest
 from equilake import cli
 from equilake.catalog import reports
 from equilake.plans import nightly
+from equilake.plans.publish import publish_table
+from equilake.sources.database import EmbeddedDatabase
 from equilake.sources.schemas import TABLES
 from tests.builders import CODE, bar_feeds, day, listing, open_day, statements, values, weight
 
@@ -16,14 +18,14 @@ AS_OF = date(2020, 1, 6)
 @pytest.fixture
 def feed_dir(land):
     return land(
-        trade_cal=[open_day("20200103")],
+        trade_cal=[open_day("20200103"), open_day("20200106")],
         stock_basic=[listing()],
         index_basic=[{"ts_code": "1.IX", "market": "SW"}],
         index_weight=[weight("1.IX", CODE)],
         fin_statements=statements("20190930"),
         forecast=[{"ann_date": "20200102", "end_date": "20191231"}],
         valuation_history=[{"trade_date": day(2), "pb": 2.0}],
-        **bar_feeds("20200103"),
+        **bar_feeds("20200103", "20200107"),
     ).folder
 
 
@@ -51,7 +53,7 @@ def test_a_failure_stops_dependants_and_a_restart_finishes(spark, feed_dir, ware
     assert {name for name in TABLES if warehouse.table(name).writes()} == finished
 
     nightly.refresh(spark, feed_dir, warehouse.folder, AS_OF)
-    expected = dict.fromkeys(TABLES, 1) | {"exchanges": 2}
+    expected = dict.fromkeys(TABLES, 1) | {"exchanges": 2, "trading_days": 2}
     assert row_counts(warehouse) == expected
     assert all(len(warehouse.table(name).writes()) == 1 for name in finished)
 
@@ -60,6 +62,20 @@ def test_a_failure_stops_dependants_and_a_restart_finishes(spark, feed_dir, ware
     assert all(len(warehouse.table(name).writes()) == 2 for name in finished)
 
 
+def test_published_tables_follow_the_stored_ones(spark, feed_dir, warehouse):
+    database = EmbeddedDatabase(spark)
+    for as_of in (AS_OF, date(2020, 1, 7)):
+        nightly.refresh(spark, feed_dir, warehouse.folder, as_of)
+        for name in TABLES:
+            publish_table(warehouse, name, database)
+
+    counts = row_counts(warehouse)
+    assert (counts["daily_bars"], counts["index_members"]) == (2, 0)
+    for name in TABLES:
+        published = database.read(name)
+        assert values(published) == values(warehouse.read(name), *published.columns)
+
+
 def test_the_command_line_loads_and_exports(spark, feed_dir, warehouse, tmp_path):
     where = ["--feeds", feed_dir, "--tables", warehouse.folder, "--as-of", str(AS_OF)]
     cli.main(["load", "securities", *where])
@@ -78,7 +94,7 @@ def test_the_command_line_runs_a_report_for_a_day(feed_dir, capsys):
     [
         ["report", "no_such_report", "--feeds", "feeds"],
         ["report", "check_quotes", "--feeds", "feeds", "--as-of", "2020-01-01"],
-        ["publish", "--tables", "tables"],
+        ["publish", "financials", "--tables", "tables"],
     ],
 )
 def test_the_command_line_explains_a_mistake(spark, arguments):
