@@ -52,9 +52,10 @@ def _correlate_tile(key: tuple, members: pa.Table) -> pa.Table:
     spread_x, spread_y = squares_x - sum_x**2 / count, squares_y - sum_y**2 / count
     with np.errstate(invalid="ignore", divide="ignore"):
         correlation = ((x @ y.T)[pairs] - sum_x * sum_y / count) / np.sqrt(spread_x * spread_y)
-        sound = np.minimum(spread_x / squares_x, spread_y / squares_y) > CANCELLATION_LIMIT
+        # A side that never moved gives NaN here and above, which is already the right answer.
+        doubtful = np.minimum(spread_x / squares_x, spread_y / squares_y) < CANCELLATION_LIMIT
 
-    for pair in np.flatnonzero(~sound):
+    for pair in np.flatnonzero(doubtful):
         both = has_x[low[pair]] * has_y[high[pair]] > 0
         correlation[pair] = _pearson(x[low[pair], both], y[high[pair], both])
 

@@ -9,7 +9,7 @@ from equilake.analytics.series import current_members
 from equilake.operators.components import merge_components, relabel
 from equilake.operators.ranking import rank_within
 from equilake.operators.skew import join_summary
-from equilake.operators.tiles import pairs_sharing
+from equilake.operators.tiles import in_order, pairs_sharing
 from equilake.session import materialize
 from equilake.sources.feeds import Feeds
 
@@ -19,6 +19,9 @@ NEAR_COPY = Fraction(4, 5)
 # MinHash bands that suggest links. They only save work: any link they miss is found afterwards.
 BANDS, HASHES_PER_BAND = 4, 3
 
+# The securities whose membership fits the bits of one integer.
+BUNDLE_SIZE = 64
+
 PAIR = ["first", "second"]
 
 
@@ -44,15 +47,43 @@ def _is_near_copy() -> Column:
     return F.col("shared") * NEAR_COPY.denominator >= _union_size() * NEAR_COPY.numerator
 
 
+def _bundled_holdings(members: DataFrame) -> DataFrame:
+    """Each index's ``holding`` in each ``bundle`` of securities, with one bit per security.
+
+    Securities with much the same holders, going by MinHash, are bundled together. Near copies of
+    an index then meet once per bundle instead of once per member.
+    """
+    hashes = [F.min(F.xxhash64(F.lit(name), "index_id")).alias(name) for name in ("kin", "near")]
+    securities = materialize(members.groupBy("security_id").agg(*hashes), "holders")
+    bits = rank_within(securities, ["kin"], ["near", "security_id"]).selectExpr(
+        "security_id",
+        f"struct(kin, rows_below DIV {BUNDLE_SIZE}) AS bundle",
+        f"shiftleft(1L, CAST(rows_below % {BUNDLE_SIZE} AS INT)) AS bit",
+    )
+    return (
+        join_summary(members, bits, ["security_id"])
+        .groupBy("bundle", "index_id")
+        .agg(F.bit_or("bit").alias("bits"))
+        .select("bundle", F.struct("index_id", "bits").alias("holding"))
+    )
+
+
 def index_overlap(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each two indices that share a member, and how far they overlap.
 
-    Indices meet only through the securities they share, so disjoint ones are never compared.
+    Indices meet only in the bundles of securities that both hold some of, where their shared
+    members are counted as bits.
     """
     members = _members(spark, feed_dir)
-    meetings = pairs_sharing(members, "security_id", "index_id")
     shared = F.col("shared")
-    return _with_sizes(meetings.groupBy(*PAIR).agg(F.count("*").alias("shared")), members).select(
+    pairs = (
+        pairs_sharing(_bundled_holdings(members), "bundle", "holding")
+        .withColumn("shared", F.expr("bit_count(first.bits & second.bits)"))
+        .where(shared > 0)
+        .groupBy(*in_order("first.index_id", "second.index_id"))
+        .agg(F.sum(shared).alias("shared"))
+    )
+    return _with_sizes(pairs, members).select(
         F.col("first").alias("index_a"),
         F.col("second").alias("index_b"),
         F.col("first_size").alias("size_a"),
@@ -66,7 +97,7 @@ def index_overlap(spark: SparkSession, feed_dir: str) -> DataFrame:
 def _verified_links(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """The candidate pairs that are near copies; ``is_exact`` if their members are the same."""
     shared = (
-        candidates.select(*PAIR)
+        candidates.select(*in_order(*PAIR))
         .distinct()
         .join(members.withColumnRenamed("index_id", "second"), "second")
         .join(members.withColumnRenamed("index_id", "first"), ["first", "security_id"])

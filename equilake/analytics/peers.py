@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from equilake.analytics.comovement import MIN_RETURNS
 from equilake.analytics.series import daily_returns
+from equilake.operators.revisions import union_feeds
 from equilake.operators.skew import join_summary, spread
 from equilake.operators.tiles import block_of
 from equilake.operators.vectors import MATRIX_ROWS, ReturnVectors, unit_vectors
@@ -61,16 +62,17 @@ def _similarities(
 
 
 def train_centres(vectors: ReturnVectors, cells: int) -> np.ndarray:
-    """Cell centres by spherical k-means, with one Spark pass per step."""
+    """Cell centres by spherical k-means, with one Spark pass per step. Empty cells are given up."""
     _, centres = vectors.sample(cells, seed=1)
     for _ in range(TRAINING_PASSES):
 
         def cell_sums(matrix: np.ndarray, centres: np.ndarray = centres) -> np.ndarray:
-            return np.equal.outer(np.arange(cells), (matrix @ centres.T).argmax(axis=1)) @ matrix
+            home = (matrix @ centres.T).argmax(axis=1)
+            return np.equal.outer(np.arange(len(centres)), home) @ matrix
 
         sums = vectors.sum(cell_sums).reshape(centres.shape)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
+        sums = sums[sums.any(axis=1)]
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
     return centres
 
 
@@ -101,20 +103,40 @@ def search_depth(vectors: ReturnVectors, centres: np.ndarray, peers: int) -> int
 
 
 def _routes(vectors: ReturnVectors, cells: int, peers: int) -> DataFrame:
-    """Each security with the cells it searches. It is a peer in the one where ``is_home``."""
+    """Each security with the cells it searches, and once more with the cell where it ``is_peer``.
+
+    Of many securities with the same returns, only the first few could ever be chosen as peers, so
+    the others just search.
+    """
     centres = train_centres(vectors, cells)
     depth = search_depth(vectors, centres, peers)
 
     def nearest_cells(series: pa.RecordBatch, matrix: np.ndarray) -> pa.RecordBatch:
         closeness = matrix @ centres.T
-        rows, cell = _best(closeness, depth)
-        is_home = np.zeros((len(series), depth), dtype=bool)
-        is_home[np.arange(len(series)), closeness[rows, cell].reshape(-1, depth).argmax(1)] = True
-        ids = series["security_id"].take(rows)
-        return pa.record_batch({"security_id": ids, "cell": cell, "is_home": is_home.ravel()})
+        _, nearest = _best(closeness, depth)
+        return pa.record_batch(
+            {
+                "security_id": series["security_id"],
+                "fingerprint": series["fingerprint"],
+                "cell": closeness.argmax(axis=1),
+                "searched": pa.ListArray.from_arrays(np.arange(len(series) + 1) * depth, nearest),
+            }
+        )
 
-    schema = "security_id string, cell bigint, is_home boolean"
-    return materialize(vectors.map(nearest_cells, schema), "cell-routes")
+    schema = "security_id string, fingerprint bigint, cell bigint, searched array<bigint>"
+    placed = materialize(vectors.map(nearest_cells, schema), "cell-routes")
+    copy_no = F.row_number().over(Window.partitionBy("fingerprint").orderBy("security_id"))
+    return _with_roles(
+        seekers=placed.withColumn("cell", F.explode("searched")),
+        offered=placed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= peers + 1),
+    )
+
+
+def _with_roles(seekers: DataFrame, offered: DataFrame) -> DataFrame:
+    return union_feeds(
+        rows.select("security_id", "cell", F.lit(is_peer).alias("is_peer"))
+        for rows, is_peer in ((seekers, False), (offered, True))
+    )
 
 
 def _search(vectors: ReturnVectors, routes: DataFrame, peers: int) -> DataFrame:
@@ -160,11 +182,8 @@ def _search(vectors: ReturnVectors, routes: DataFrame, peers: int) -> DataFrame:
 
 
 def _search_everywhere(vectors: ReturnVectors, seekers: DataFrame, peers: int) -> DataFrame:
-    routes = [
-        ids.select("security_id", F.lit(0).alias("cell"), F.lit(is_peer).alias("is_peer"))
-        for ids, is_peer in ((seekers, False), (vectors.series, True))
-    ]
-    return _search(vectors, routes[0].unionByName(routes[1]), peers)
+    in_one_cell = [rows.withColumn("cell", F.lit(0)) for rows in (seekers, vectors.series)]
+    return _search(vectors, _with_roles(*in_one_cell), peers)
 
 
 def nearest_peers(returns: DataFrame, peers: int = PEERS, cell_size: int = CELL_SIZE) -> DataFrame:
@@ -178,9 +197,7 @@ def nearest_peers(returns: DataFrame, peers: int = PEERS, cell_size: int = CELL_
         return _search_everywhere(vectors, vectors.series, peers)
 
     cells = min(math.ceil(vectors.count / cell_size), max(2, CENTRE_VALUES // len(vectors.days)))
-    roles = F.when(F.col("is_home"), F.lit([False, True])).otherwise(F.lit([False]))
-    routes = _routes(vectors, cells, peers).withColumn("is_peer", F.explode(roles))
-    found = materialize(_search(vectors, routes, peers), "peers")
+    found = materialize(_search(vectors, _routes(vectors, cells, peers), peers), "peers")
 
     served = found.where(F.col("place") == peers).select("security_id")
     unserved = vectors.series.select("security_id").join(served, "security_id", "left_anti")

@@ -78,6 +78,7 @@ def _stream(args: argparse.Namespace) -> None:
     """Keep a table current as feed files arrive."""
     job = STREAMS[args.job](build_session(), f"{args.tables}/streams/{args.job}")
     job.start(args.feeds, args.every, args.files_per_batch).awaitTermination()
+    _deliver(job.read(), args.output)
 
 
 def _show(args: argparse.Namespace) -> None:
@@ -133,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--label", required=True, help="name of the delivery; each is taken once")
     command(_publish, "--tables").add_argument("table", choices=TABLES, nargs="+")
 
-    stream = command(_stream, "--feeds", "--tables")
+    stream = command(_stream, "--feeds", "--tables", "--output")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="keep running and look for files this often: '1 minute'")
     stream.add_argument("--files-per-batch", type=int)

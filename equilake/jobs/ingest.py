@@ -32,21 +32,21 @@ class QuoteFiles:
         records = read_csv_feed(self.spark, csv_dir, "daily", strict=False)
         fields = F.struct(*records.drop(UNPARSED).columns)
         unparsed = F.when(F.col(UNPARSED).isNotNull(), BAD_NUMBER)
-        judged = records.withColumn("reason", F.coalesce(unparsed, rejection_reason("daily")))
+        checked = records.withColumn("reason", F.coalesce(unparsed, rejection_reason("daily")))
 
-        good = typed_rows(judged.where(F.col("reason").isNull()), "daily")
-        bad = judged.where(F.col("reason").isNotNull())
+        good = typed_rows(checked.where(F.col("reason").isNull()), "daily")
+        bad = checked.where(F.col("reason").isNotNull())
         text = F.coalesce(UNPARSED, F.to_csv(fields, CSV_DIALECT))
         changes = [
             Change(self.quarantine, bad.withColumn("record_text", text), APPEND),
             Change(self.quotes, good.withColumn("year", F.year("trade_date")), APPEND),
         ]
         # Caching parses each record once and in full; Spark skips the fields a write leaves out.
-        judged.persist()
+        checked.persist()
         try:
             write_together([change for change in changes if not change.table.has(label)], label)
         finally:
-            judged.unpersist()
+            checked.unpersist()
 
     def read(self) -> DataFrame:
         """Every ingested record with its ``verdict``. Only the good ones have values."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from equilake.operators.skew import join_summary
+from equilake.operators.tiles import in_order
 from equilake.session import materialize
 
 
@@ -28,9 +29,7 @@ def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
     """
     first, second = F.col("first"), F.col("second")
     for seed in count():
-        ordered = links.where(first != second).select(
-            F.least(first, second).alias("first"), F.greatest(first, second).alias("second")
-        )
+        ordered = links.where(first != second).select(*in_order(first, second))
         links = materialize(ordered.distinct(), "links")
         if links.isEmpty():
             return labels

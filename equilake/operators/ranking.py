@@ -8,39 +8,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from equilake.functions.numbers import lower_middle
 from equilake.operators.skew import by_group_size, join_small_summary, slice_in_order
 
 
-def value_counts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def value_counts(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], position: Column | None = None
+) -> DataFrame:
     """One row per group and distinct ``order`` value, with no task holding a whole group.
 
     ``ties`` counts the rows with that value, ``rows_below`` those that sort strictly before it
-    and ``group_size`` all rows of the group.
+    and ``group_size`` all rows of the group. Given a ``position``, only the value that stands
+    there is returned, and only its slice is sorted.
     """
     ascending = [F.asc_nulls_last(name) for name in order]
     distinct = rows.groupBy(*group, *order).agg(F.count("*").alias("ties"))
     sliced = slice_in_order(distinct, *group, *ascending)
 
+    def ties_before(window: WindowSpec) -> Column:
+        return F.sum("ties").over(window) - F.col("ties")
+
+    wanted = F.lit(True) if position is None else holds_position(position)
     whole_group = Window.partitionBy(*group)
-    size = F.col("slice_size")
     slices = (
         sliced.groupBy(*group, "slice")
-        .agg(F.sum("ties").alias("slice_size"))
-        .select(
-            *group,
-            "slice",
-            (F.sum(size).over(whole_group.orderBy("slice")) - size).alias("slice_start"),
-            F.sum(size).over(whole_group).alias("group_size"),
-        )
+        .agg(F.sum("ties").alias("ties"))
+        .withColumn("rows_below", ties_before(whole_group.orderBy("slice")))
+        .withColumn("group_size", F.sum("ties").over(whole_group))
+        .where(wanted)
+        .drop("ties")
     )
-    so_far = F.sum("ties").over(Window.partitionBy(*group, "slice").orderBy(*ascending))
-    rows_below = F.col("slice_start") + so_far - F.col("ties")
-    return sliced.join(slices, [*group, "slice"]).select(
-        *group, *order, "ties", rows_below.alias("rows_below"), "group_size"
+    in_own_slice = ties_before(Window.partitionBy(*group, "slice").orderBy(*ascending))
+    return (
+        join_small_summary(sliced, slices, [*group, "slice"])
+        .withColumn("rows_below", F.col("rows_below") + in_own_slice)
+        .where(wanted)
+        .drop("slice")
     )
 
 
@@ -81,7 +87,7 @@ def lower_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
 
     def by_slices(part: DataFrame) -> DataFrame:
         middle = F.shiftright(F.col("group_size") - 1, 1)
-        counts = value_counts(part, group, [value]).where(holds_position(middle))
+        counts = value_counts(part, group, [value], middle)
         return counts.select(*group, F.col(value).alias("median"))
 
     present = rows.select(*group, value).where(F.col(value).isNotNull())

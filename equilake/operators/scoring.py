@@ -29,8 +29,8 @@ def recency() -> Column:
 
 
 def latest_row_value(metric: str) -> Column:
-    """Aggregate: the value on the last row, even if it is null."""
-    return F.max_by(metric, recency())
+    """Aggregate: the value on the last row, even if null. Spark finds that row once for all."""
+    return F.max_by(F.struct(*METRICS), recency())[metric]
 
 
 def latest_non_null(metric: str) -> Column:

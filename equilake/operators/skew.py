@@ -19,6 +19,9 @@ from equilake.session import materialize, shuffle_partitions
 MAX_GROUP_ROWS = "spark.equilake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
+# Salts are hashed to partitions, so it takes several for each to load them evenly.
+SALTS_PER_PARTITION = 8
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -91,8 +94,9 @@ def salt_together(frames: Mapping[str, DataFrame], key: Sequence[str]) -> dict[s
     """
     dealt, tallies = {}, []
     for name, rows in frames.items():
+        salt_count = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        salt = F.monotonically_increasing_id() % salt_count
         # Identical copies can only be dealt by position, which a retried task may not repeat.
-        salt = F.monotonically_increasing_id() % shuffle_partitions(rows.sparkSession)
         dealt[name] = materialize(rows.withColumn("salt", salt), "salted")
         salts = F.collect_set("salt").alias("salts")
         tally = F.struct(F.count("*"), F.lit(name).alias("name"), salts)

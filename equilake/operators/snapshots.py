@@ -56,7 +56,7 @@ def join_members_in_force(
     )
     held = (
         join_summary(members, spans.withColumn("stretches", covered), SNAPSHOT)
-        .withColumn("stretch", F.explode("stretches"))
+        .withColumn("stretch", F.explode_outer("stretches"))
         .drop("trade_date", "stretches")
     )
     return (

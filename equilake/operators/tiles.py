@@ -33,18 +33,23 @@ def assign_tiles(items: DataFrame, group: str, item: str, block_size: int) -> Da
 
 
 def pairs_sharing(items: DataFrame, group: str, item: str, block_size: int = 256) -> DataFrame:
-    """Each two distinct items that share a ``group``, as ``first`` and the greater ``second``."""
+    """Each two distinct items of a ``group`` once, as ``first`` and ``second`` in either order."""
 
     def side(block: str) -> Column:
         return F.collect_list(F.when(F.col("block") == F.col(block), F.col(item)))
 
-    tiles = spread(assign_tiles(items, group, item, block_size), group, *TILE)
-    low, high = F.col("low"), F.col("high")
+    # Within one block, an item meets only those listed after it.
+    later = F.slice("lows", F.col("place") + 2, F.size("lows"))
+    partners = F.when(F.col("low_block") == F.col("high_block"), later).otherwise(F.col("highs"))
     return (
-        tiles.groupBy(group, *TILE)
+        spread(assign_tiles(items, group, item, block_size), group, *TILE)
+        .groupBy(group, *TILE)
         .agg(side("low_block").alias("lows"), side("high_block").alias("highs"))
-        .withColumn("low", F.explode("lows"))
-        .withColumn("high", F.explode("highs"))
-        .where((F.col("low_block") < F.col("high_block")) | (low < high))
-        .select(group, F.least(low, high).alias("first"), F.greatest(low, high).alias("second"))
+        .select("*", F.posexplode("lows").alias("place", "first"))
+        .select(group, "first", F.explode(partners).alias("second"))
     )
+
+
+def in_order(first: Column | str, second: Column | str) -> list[Column]:
+    """A pair as ``first`` and the greater ``second``."""
+    return [F.least(first, second).alias("first"), F.greatest(first, second).alias("second")]

@@ -22,14 +22,19 @@ MATRIX_ROWS = 2048
 
 
 def return_series(returns: DataFrame, min_returns: int) -> DataFrame:
-    """One row per security with enough returns: its ``days`` and the ``returns`` on them."""
+    """One row per security with enough returns: its ``days`` and the ``returns`` on them.
+
+    Securities with the same returns, to about seven digits, have the same ``fingerprint``.
+    """
     point = F.struct(F.unix_date("trade_date").alias("day"), "daily_return")
+    fingerprint = F.bit_xor(F.xxhash64("trade_date", F.col("daily_return").cast("float")))
     return (
         returns.groupBy("security_id")
-        .agg(F.collect_list(point).alias("points"))
+        .agg(F.collect_list(point).alias("points"), fingerprint.alias("fingerprint"))
         .where(F.size("points") >= min_returns)
         .select(
             "security_id",
+            "fingerprint",
             F.col("points.day").alias("days"),
             F.col("points.daily_return").alias("returns"),
         )

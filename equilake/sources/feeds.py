@@ -64,16 +64,21 @@ def _computed_once(rows: DataFrame, *names: str) -> DataFrame:
 
 def usable_rows(landed: DataFrame, feed: str) -> DataFrame:
     """The typed rows that have their codes and dates. ``landed`` may be a stream."""
-    coded = landed.where(_has_codes(feed)).selectExpr("*", f"{_has_dates(feed)} AS has_dates")
-    typed = typed_rows(coded, feed)
-    dated = _computed_once(typed, *FEEDS[feed].all_dates, "has_dates").where("has_dates")
-    return dated.selectExpr(*[name for name in typed.columns if name != "has_dates"])
+    spec = FEEDS[feed]
+    typed = typed_rows(landed.selectExpr("*", f"{_has_dates(feed)} AS has_dates"), feed)
+    # Joins would add these tests to some branches of a plan only, which could then share no work.
+    present = [f"{name} IS NOT NULL" for name in (*spec.codes.values(), *spec.dates)]
+    return (
+        _computed_once(typed, *spec.all_dates, "has_dates")
+        .where(" AND ".join(["has_dates", *present]))
+        .selectExpr(*[name for name in typed.columns if name != "has_dates"])
+    )
 
 
 def rejected_rows(landed: DataFrame, feed: str) -> DataFrame:
     """The rows that ``usable_rows`` leaves out, as they landed, with a ``reason``."""
-    judged = landed.withColumn("reason", rejection_reason(feed))
-    return _computed_once(judged, "reason").where("reason IS NOT NULL")
+    screened = landed.withColumn("reason", rejection_reason(feed))
+    return _computed_once(screened, "reason").where("reason IS NOT NULL")
 
 
 def usable_history(history: DataFrame) -> DataFrame:

@@ -141,6 +141,11 @@ def test_securities_in_thin_cells_are_searched_exactly(spark, sample_dir, monkey
     assert_peers(Feeds(spark, sample_dir), loss=1e-12, cell_size=1)
 
 
+def test_a_crowd_of_copies_finds_its_own(land):
+    series = {f"copy{n}": walk(0) for n in range(40)} | {f"own{n}": walk(n) for n in range(1, 60)}
+    assert_peers(land(**price_feeds(series)), loss=0.02, cell_size=8)
+
+
 def test_a_crowded_cell_is_searched_in_tiles(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(peers, "MATRIX_ROWS", 4)
     assert_peers(Feeds(spark, sample_dir), loss=1e-12)

@@ -13,7 +13,7 @@ from equilake.operators.incremental import split_date_ranges
 from equilake.operators.ranking import lower_median, rank_within
 from equilake.operators.revisions import latest_delivery
 from equilake.operators.skew import join_summary, slice_in_order
-from equilake.operators.tiles import TILE, assign_tiles, pairs_sharing
+from equilake.operators.tiles import TILE, assign_tiles, in_order, pairs_sharing
 from equilake.operators.upsert import update_columns, upsert_by_key
 from equilake.session import default_settings
 from tests.builders import values
@@ -114,7 +114,8 @@ def test_tiles_bring_each_pair_together_once(spark):
     items = spark.createDataFrame(rows, "name string, item int")
 
     expected = sorted((name, *pair) for name in members for pair in combinations(members[name], 2))
-    assert values(pairs_sharing(items, "name", "item", block_size=5)) == expected
+    pairs = pairs_sharing(items, "name", "item", block_size=5)
+    assert values(pairs.select("name", *in_order("first", "second"))) == expected
     tiles = assign_tiles(items, "name", "item", 5).groupBy("name", *TILE).count()
     assert max(values(tiles, "count")) <= 20
 

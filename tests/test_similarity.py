@@ -31,6 +31,14 @@ def test_families_follow_chains_and_respect_the_threshold(spark, land):
     assert picked == ["chain00", "five", "three", "alone"]
 
 
+def test_overlap_is_counted_across_bundles_and_tiles(spark, land):
+    indices = {"all": range(200), "copy": range(200), "upper": range(100, 300), "apart": "xy"}
+    indices |= {f"small{n}": [0, n] for n in range(300)}
+    feed_dir = land(index_weight=weights_of(indices)).folder
+    overlap = index_similarity.index_overlap(spark, feed_dir)
+    assert_same_rows(overlap.toArrow(), run_sql(sql_for("index_overlap"), feed_dir))
+
+
 def test_a_large_family_is_not_compared_pair_by_pair(spark, land, monkeypatch):
     indices = {f"near{n}": [*range(n % 40), *range(n % 40 + 1, 40), -n - 1] for n in range(600)}
     compared, verify = [], index_similarity._verified_links
