@@ -14,10 +14,10 @@ from equilake.analytics.series import days_so_far
 from equilake.operators.batches import map_series
 from equilake.operators.scoring import (
     CARRY_FORWARD,
-    latest_non_null,
-    latest_row_value,
-    positive_middle,
+    landmarks,
+    median_position,
     score_columns,
+    tallies,
 )
 from equilake.operators.skew import by_group_size, slice_in_order
 from equilake.session import materialize
@@ -59,31 +59,20 @@ def _summarise_whole(history: DataFrame) -> DataFrame:
 
 
 def _daily_landmarks(history: DataFrame) -> DataFrame:
-    """Per security and day: the value to rank, and the median's place in the rows so far."""
-    totals, running = [F.count("*").alias("row_count")], {}
-    for metric in METRICS:
-        value, carried = F.col(metric), metric in CARRY_FORWARD
-        totals += [
-            latest_row_value(metric).alias(f"{metric}_last"),
-            (latest_non_null if carried else latest_row_value)(metric).alias(f"{metric}_latest"),
-            F.count_if(value <= 0).alias(f"{metric}_not_positive"),
-            F.count_if(value > 0).alias(f"{metric}_positive"),
-        ]
-        signs = [F.sum(f"{metric}_{sign}") for sign in ("not_positive", "positive")]
-        running[f"{metric}_middle"] = positive_middle(*[n.over(days_so_far()) for n in signs])
-        if carried:
-            running[f"{metric}_latest"] = F.last(f"{metric}_latest", True).over(days_so_far())
-    running["row_count"] = F.sum("row_count").over(days_so_far())
-    return history.groupBy(*SECURITY_DAY).agg(*totals).withColumns(running)
-
-
-def _slice_questions(landmarks: DataFrame, slices: DataFrame) -> DataFrame:
+    """The ``landmarks`` of each security's history as it stood at the end of each day."""
+    running = {name: F.sum(name) for name in tallies()}
+    running |= {f"{m}_latest": F.last(f"{m}_latest", ignorenulls=True) for m in CARRY_FORWARD}
+    days = history.groupBy(*SECURITY_DAY).agg(*landmarks())
+    return days.withColumns({name: total.over(days_so_far()) for name, total in running.items()})
+
+
+def _slice_questions(days: DataFrame, slices: DataFrame) -> DataFrame:
     """For every slice and day: the value to count rows below, and the median's place in it."""
     asked = [
         F.struct(
             F.lit(metric).alias("metric"),
             F.col(f"{metric}_last").alias("last"),
-            F.col(f"{metric}_middle").alias("middle"),
+            median_position(metric).alias("middle"),
         )
         for metric in METRICS
     ]
@@ -92,7 +81,7 @@ def _slice_questions(landmarks: DataFrame, slices: DataFrame) -> DataFrame:
     by_slice = Window.partitionBy(*_SERIES, "trade_date").orderBy("slice")
     in_lower_slices = F.sum("held").over(by_slice) - F.col("held")
     return (
-        landmarks.select(*SECURITY_DAY, F.inline(F.array(*asked)))
+        days.select(*SECURITY_DAY, F.inline(F.array(*asked)))
         .join(arrivals.select(*_SLICE).distinct(), _SERIES)
         .join(arrivals, [*_SLICE, "trade_date"], "left")
         .withColumn("held", F.sum(F.coalesce("count", F.lit(0))).over(by_day))
@@ -126,10 +115,10 @@ def _answer_slice(rows: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
 
 def _summarise_sliced(history: DataFrame) -> DataFrame:
     """Histories too long for one task are cut by value, and each slice answers for its range."""
-    landmarks = materialize(_daily_landmarks(history), "daily-landmarks")
+    days = materialize(_daily_landmarks(history), "daily-landmarks")
     values = history.unpivot([*SECURITY_DAY, "bar_id"], list(METRICS), "metric", "value")
     slices = slice_in_order(values, *_SERIES, F.asc_nulls_last("value"), "bar_id")
-    questions = materialize(_slice_questions(landmarks, slices), "slice-questions")
+    questions = materialize(_slice_questions(days, slices), "slice-questions")
     answers = (
         slices.groupBy(*_SLICE)
         .cogroup(questions.groupBy(*_SLICE))
@@ -138,7 +127,7 @@ def _summarise_sliced(history: DataFrame) -> DataFrame:
         .pivot("metric", list(METRICS))
         .agg(F.max("median").alias("median"), F.sum("below").alias("below"))
     )
-    return landmarks.join(answers, SECURITY_DAY)
+    return days.join(answers, SECURITY_DAY)
 
 
 def replay_scores(history: DataFrame) -> DataFrame:

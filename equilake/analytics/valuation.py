@@ -19,10 +19,11 @@ from equilake.jobs.financials import current_financials, is_actual, last_actual_
 from equilake.jobs.securities import current_listings
 from equilake.operators.ranking import rank_within
 from equilake.operators.scoring import (
+    median_position,
     metric_counts,
-    positive_middle,
     score_history,
     summarise_counts,
+    tallies,
 )
 from equilake.operators.skew import by_group_size, join_small_summary, join_summary
 from equilake.operators.snapshots import join_best_known, join_members_in_force
@@ -44,16 +45,14 @@ def _placed(history: DataFrame) -> DataFrame:
 
 def _place_by_windows(history: DataFrame) -> DataFrame:
     security = Window.partitionBy("security_id")
-    positions = {"row_count": F.count("*").over(security)}
+    positions = {name: count.over(security) for name, count in tallies().items()}
     medians = {}
     for metric in METRICS:
-        value, ordered = F.col(metric), security.orderBy(F.asc_nulls_last(metric))
-        signs = [F.count_if(sign).over(security) for sign in (value <= 0, value > 0)]
+        ordered = security.orderBy(F.asc_nulls_last(metric))
         positions[f"{metric}_below"] = F.rank().over(ordered) - 1
         positions[f"{metric}_position"] = F.row_number().over(ordered) - 1
-        positions[f"{metric}_middle"] = positive_middle(*signs)
-        is_median = F.col(f"{metric}_position") == F.col(f"{metric}_middle")
-        medians[f"{metric}_median"] = F.max(F.when(is_median, value)).over(security)
+        is_median = F.col(f"{metric}_position") == median_position(metric)
+        medians[f"{metric}_median"] = F.max(F.when(is_median, F.col(metric))).over(security)
     return _placed(history.withColumns(positions).withColumns(medians))
 
 

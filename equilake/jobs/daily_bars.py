@@ -78,19 +78,35 @@ def pending_windows(warehouse: Warehouse, as_of: date) -> DataFrame:
 
 
 def _new_bars(feeds: Feeds, windows: DataFrame) -> DataFrame:
-    start, end = windows.agg(F.min("first_day"), F.max("last_day")).first()
+    """The bars inside ``windows``, reading the feeds only over the days that have a new quote.
+
+    The windows themselves are no such bound: that of a suspended security reaches far back.
+    """
+    quotes = join_load_window(feeds.usable("daily"), windows, "trade_date")
+    start, end = quotes.agg(F.min("trade_date"), F.max("trade_date")).first()
     start, end = start or date.max, end or date.min
     landed = {feed: scan_daily_feed(feeds, feed, start, end) for feed in DAILY_FEEDS}
     return build_bars(landed, windows).withColumn("year", F.year("trade_date"))
 
 
+def _unusable_rows(feeds: Feeds, warehouse: Warehouse, feed: str) -> DataFrame:
+    """A feed's quarantine, screening only what has landed since the last row in it."""
+    quarantine, rejected = warehouse.quarantine(feed), feeds.rejected(feed)
+    if not quarantine.writes():
+        return rejected
+    known = quarantine.read()
+    since = known.selectExpr("coalesce(max(landed_on), DATE '0001-01-01')").scalar()
+    is_recent = F.col("landed_on") >= since
+    return known.where(~is_recent).unionByName(rejected.where(is_recent))
+
+
 def run(feeds: Feeds, warehouse: Warehouse, as_of: date) -> None:
     """Append all missing bars in one commit."""
     warehouse.store(
         "daily_bars",
         _new_bars(feeds, pending_windows(warehouse, as_of)),
         run_label("daily_bars", as_of),
-        quarantine={feed: feeds.rejected(feed) for feed in DAILY_FEEDS},
+        quarantine={feed: _unusable_rows(feeds, warehouse, feed) for feed in DAILY_FEEDS},
     )
 
 

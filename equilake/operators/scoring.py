@@ -38,32 +38,37 @@ def latest_non_null(metric: str) -> Column:
     return F.max_by(metric, F.when(F.col(metric).isNotNull(), recency()))
 
 
-def positive_middle(not_positive: Column, positive: Column) -> Column:
-    """Where the lower median of the positive values stands among all values, from 0."""
-    return F.when(positive > 0, not_positive + F.shiftright(positive - 1, 1))
+def tallies() -> dict[str, Column]:
+    """Aggregates by name: the rows of a history, and each ratio's values on either side of zero."""
+    counts = {"row_count": F.count("*")}
+    for metric in METRICS:
+        counts[f"{metric}_not_positive"] = F.count_if(F.col(metric) <= 0)
+        counts[f"{metric}_positive"] = F.count_if(F.col(metric) > 0)
+    return counts
 
 
-def metric_counts(history: DataFrame) -> DataFrame:
-    """``value_counts`` of every security and ratio."""
-    values = history.unpivot("security_id", list(METRICS), "metric", "value")
-    return value_counts(values, ["security_id", "metric"], ["value"])
+def median_position(metric: str) -> Column:
+    """From the ``tallies``: where the median of the positive values stands among all, from 0."""
+    positive = F.col(f"{metric}_positive")
+    return F.when(positive > 0, F.col(f"{metric}_not_positive") + F.shiftright(positive - 1, 1))
 
 
-def _landmarks(carry_forward: Collection[str]) -> list[Column]:
-    """Aggregates that say which value to rank and where to find the median."""
-    columns = [F.count("*").alias("row_count")]
+def landmarks(carry_forward: Collection[str] = CARRY_FORWARD) -> list[Column]:
+    """Aggregates: the ``tallies``, the ``_last`` value to rank and the ``_latest`` one to rate."""
+    columns = [count.alias(name) for name, count in tallies().items()]
     for metric in METRICS:
-        value = F.col(metric)
-        latest = latest_non_null if metric in carry_forward else latest_row_value
-        middle = positive_middle(F.count_if(value <= 0), F.count_if(value > 0))
-        columns += [
-            latest_row_value(metric).alias(f"{metric}_last"),
-            latest(metric).alias(f"{metric}_latest"),
-            middle.alias(f"{metric}_middle"),
-        ]
+        last = latest_row_value(metric)
+        latest = latest_non_null(metric) if metric in carry_forward else last
+        columns += [last.alias(f"{metric}_last"), latest.alias(f"{metric}_latest")]
     return columns
 
 
+def metric_counts(history: DataFrame) -> DataFrame:
+    """``value_counts`` of every security and ratio."""
+    values = history.unpivot("security_id", list(METRICS), "metric", "value")
+    return value_counts(values, ["security_id", "metric"], ["value"])
+
+
 def _summary_columns() -> list[str]:
     parts = [f"{metric}_{part}" for metric in METRICS for part in ("latest", "median", "below")]
     return ["security_id", "row_count", *parts]
@@ -72,12 +77,12 @@ def _summary_columns() -> list[str]:
 def _summarise_sorted(history: DataFrame, carry_forward: Collection[str]) -> DataFrame:
     """One shuffle: each security's values are sorted in memory."""
     values = [F.sort_array(F.collect_list(metric)).alias(metric) for metric in METRICS]
-    grouped = history.groupBy("security_id").agg(*_landmarks(carry_forward), *values)
+    grouped = history.groupBy("security_id").agg(*landmarks(carry_forward), *values)
     found = {}
     for metric in METRICS:
         position = F.array_position(metric, F.col(f"{metric}_last"))
         found[f"{metric}_below"] = F.coalesce(position - 1, F.size(metric))
-        found[f"{metric}_median"] = F.get(metric, F.col(f"{metric}_middle").cast("int"))
+        found[f"{metric}_median"] = F.get(metric, median_position(metric).cast("int"))
     return grouped.withColumns(found).select(*_summary_columns())
 
 
@@ -85,18 +90,18 @@ def summarise_counts(
     history: DataFrame, counts: DataFrame, carry_forward: Collection[str] = CARRY_FORWARD
 ) -> DataFrame:
     """``summarise_history`` for histories of any size, given their ``metric_counts``."""
-    landmarks = history.groupBy("security_id").agg(*_landmarks(carry_forward))
+    sought = history.groupBy("security_id").agg(*landmarks(carry_forward))
     found = [F.max("row_count").alias("row_count")]
     for metric in METRICS:
         of_metric = F.col("metric") == metric
-        is_median = of_metric & holds_position(F.col(f"{metric}_middle"))
+        is_median = of_metric & holds_position(median_position(metric))
         is_last = of_metric & F.col("value").eqNullSafe(F.col(f"{metric}_last"))
         found += [
             F.max(f"{metric}_latest").alias(f"{metric}_latest"),
             F.max(F.when(is_median, F.col("value"))).alias(f"{metric}_median"),
             F.max(F.when(is_last, F.col("rows_below"))).alias(f"{metric}_below"),
         ]
-    located = join_small_summary(counts, landmarks, ["security_id"])
+    located = join_small_summary(counts, sought, ["security_id"])
     return located.groupBy("security_id").agg(*found)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
 from typing import NamedTuple
@@ -62,41 +62,55 @@ class RefreshError(RuntimeError):
         self.unfinished = unfinished
 
 
-def refresh(
-    spark: SparkSession,
-    feed_dir: str,
-    table_dir: str,
-    as_of: date,
-    landed_by: date | None = None,
-    rerun: bool = False,
+def run_jobs(
+    names: Collection[str], feeds: Feeds, warehouse: Warehouse, as_of: date, rerun: bool = False
 ) -> None:
-    """Bring all eight tables up to ``as_of``. Jobs that do not need each other run side by side.
+    """Run the named jobs side by side, each as soon as those of them that it needs are done.
 
-    A failed job stops only those that need it. Starting again skips the jobs that have already
-    committed for this day, unless ``rerun`` is set. ``landed_by`` hides rows that arrived later,
-    to catch up on a past day.
+    A failed job stops only the jobs that need it. Jobs that have already committed for ``as_of``
+    are skipped, unless ``rerun`` is set.
     """
-    feeds, warehouse = Feeds(spark, feed_dir, landed_by), Warehouse(spark, table_dir)
     started: dict[str, Future] = {}
 
-    def attempt(name: str, job: Job) -> None:
-        for needed in job.needs:
-            started[needed].result()
-        if not rerun and warehouse.table(job.table).has(run_label(name, as_of)):
+    def attempt(name: str, needed: list[Future]) -> None:
+        for outcome in needed:
+            outcome.result()
+        if not rerun and warehouse.table(JOBS[name].table).has(run_label(name, as_of)):
             log.info("%s has already run for %s", name, as_of)
             return
-        job.run(feeds, warehouse, as_of)
+        try:
+            JOBS[name].run(feeds, warehouse, as_of)
+        except Exception:
+            log.exception("%s failed for %s", name, as_of)
+            raise
         log.info("%s committed for %s", name, as_of)
 
     with ThreadPoolExecutor(len(JOBS)) as pool:
-        for name, job in JOBS.items():
-            started[name] = submit(pool, spark, attempt, name, job)
+        for name in sorted(names, key=list(JOBS).index):
+            needed = [started[other] for other in JOBS[name].needs if other in started]
+            started[name] = submit(pool, feeds.spark, attempt, name, needed)
 
     unfinished = [name for name, outcome in started.items() if outcome.exception()]
     if unfinished:
         raise RefreshError(unfinished) from started[unfinished[0]].exception()
 
 
+def refresh(
+    spark: SparkSession,
+    feed_dir: str,
+    table_dir: str,
+    as_of: date,
+    landed_by: date | None = None,
+    rerun: bool = False,
+) -> None:
+    """Bring all eight tables up to ``as_of``. After a stop, call it again in the same way.
+
+    ``landed_by`` hides the rows that arrived later, to catch up on a past day. ``rerun`` repeats
+    the jobs that have already run for this day, to take in what has landed since.
+    """
+    run_jobs(JOBS, Feeds(spark, feed_dir, landed_by), Warehouse(spark, table_dir), as_of, rerun)
+
+
 def table_figures(warehouse: Warehouse) -> DataFrame:
     """One row per stored table: its rows, securities, latest date and scored securities.
 

@@ -7,6 +7,7 @@ replay the ``earlier`` run sees only the rows that had landed by its day.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from equilake.jobs import daily_bars
 from equilake.jobs.corrected_bars import REQUIRED_FEEDS, CorrectedBars, bar_parts
 from equilake.operators.revisions import union_feeds
 from equilake.operators.upsert import label_changes
-from equilake.plans.nightly import JOBS, refresh, table_figures
+from equilake.plans.nightly import refresh, run_jobs, table_figures
 from equilake.session import scratch_dir
 from equilake.sources.feeds import Feeds
 from equilake.sources.schemas import PERIOD, SCORES
@@ -33,16 +34,13 @@ class Replay:
         self.warehouse = Warehouse(spark, scratch_dir(spark, "replay"))
 
     def run(self, as_of: date, *jobs: str) -> Warehouse:
-        """Run ``jobs`` in turn on all landed rows."""
-        return self._run(self.feeds, as_of, jobs)
+        """Run ``jobs`` on all landed rows."""
+        run_jobs(jobs, self.feeds, self.warehouse, as_of, rerun=True)
+        return self.warehouse
 
     def run_back_then(self, as_of: date, *jobs: str) -> Warehouse:
-        """Run ``jobs`` in turn on the rows that had landed by ``as_of``."""
-        return self._run(Feeds(self.feeds.spark, self.feeds.folder, landed_by=as_of), as_of, jobs)
-
-    def _run(self, feeds: Feeds, as_of: date, jobs: tuple[str, ...]) -> Warehouse:
-        for job in jobs:
-            JOBS[job].run(feeds, self.warehouse, as_of)
+        """Run ``jobs`` on the rows that had landed by ``as_of``."""
+        run_jobs(jobs, replace(self.feeds, landed_by=as_of), self.warehouse, as_of, rerun=True)
         return self.warehouse
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from equilake.jobs import daily_bars, securities
 from equilake.jobs.corrected_bars import REQUIRED_FEEDS, CorrectedBars, bar_parts
-from tests.builders import AS_OF, SECURITY, bar_feeds, listing, values
+from tests.builders import AS_OF, SECURITY, bar_feeds, day, listing, values
 
 
 def load(feeds, warehouse, as_of=AS_OF):
@@ -37,6 +37,16 @@ def test_repeats_multiply_and_bad_dates_are_quarantined(land, warehouse):
     assert values(warehouse.quarantine("adj_factor").read(), "trade_date") == ["2020016"]
 
 
+def test_the_quarantine_grows_by_each_bad_row_once(land, warehouse):
+    deliveries = []
+    for text, landed in (("first", 0), ("second", 1), ("same day", 1), ("later", 2)):
+        deliveries.append(bar_feeds(text, landed_on=day(landed)))
+        if landed:
+            load(land(**together(*deliveries)), warehouse)
+    quarantined = values(warehouse.quarantine("daily").read(), "trade_date")
+    assert quarantined == ["first", "later", "same day", "second"]
+
+
 def test_a_flood_of_copies_in_any_feed_is_spread_and_loses_no_bar(land, warehouse, group_limit):
     rows = bar_feeds("20200106", "20200107", "20200108", "20200109")
     rows["daily"] += [{**rows["daily"][0], "src_seq": 1}] * 99
@@ -62,8 +72,8 @@ def test_windows_run_from_listing_to_the_eve_of_delisting(land, warehouse):
     rows = together(*[bar_feeds(*days, ts_code=entry["ts_code"]) for entry in listings])
     bars = load(land(stock_basic=listings, **rows), warehouse, date(2020, 1, 6))
 
-    loaded = [(name, day.day) for name, day in values(bars, "security_id", "trade_date")]
-    assert loaded == [("delisted", 7), *[("leaving", day) for day in (6, 7, 8)], ("listed", 6)]
+    loaded = [(name, when.day) for name, when in values(bars, "security_id", "trade_date")]
+    assert loaded == [("delisted", 7), *[("leaving", n) for n in (6, 7, 8)], ("listed", 6)]
 
 
 def test_a_late_row_is_passed_over_but_a_new_security_gets_its_history(land, warehouse):
