@@ -61,7 +61,7 @@ def _backfill(args: argparse.Namespace) -> None:
 
 def _ingest(args: argparse.Namespace) -> None:
     """Take a delivery of CSV quote files into a typed table and its quarantine."""
-    QuoteFiles(build_session(), args.tables).ingest(args.files, args.label)
+    QuoteFiles(build_session(), f"{args.tables}/ingested").ingest(args.files, args.label)
 
 
 def _publish(args: argparse.Namespace) -> None:

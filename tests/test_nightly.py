@@ -6,9 +6,12 @@ import pytest
 
 from equilake import cli
 from equilake.catalog import reports
+from equilake.jobs.ingest import QuoteFiles
 from equilake.plans import nightly
 from equilake.plans.publish import publish_table
 from equilake.sources.database import EmbeddedDatabase
+from equilake.sources.feeds import Feeds
+from equilake.sources.files import CSV_DIALECT
 from equilake.sources.schemas import TABLES
 from tests.builders import CODE, bar_feeds, day, listing, open_day, statements, values, weight
 
@@ -84,6 +87,12 @@ def test_the_command_line_loads_and_exports(spark, feed_dir, warehouse, tmp_path
     assert values(spark.read.parquet(f"{tmp_path}/out"), "trade_date") == [date(2020, 1, 3)]
 
 
+def test_the_command_line_ingests_a_delivery(spark, feed_dir, tmp_path):
+    Feeds(spark, feed_dir).landed("daily").write.options(**CSV_DIALECT).csv(f"{tmp_path}/csv")
+    cli.main(["ingest", f"{tmp_path}/csv", "--tables", str(tmp_path), "--label", "monday"])
+    assert values(QuoteFiles(spark, f"{tmp_path}/ingested").read(), "verdict") == ["ok", "ok"]
+
+
 def test_the_command_line_runs_a_report_for_a_day(feed_dir, capsys):
     cli.main(["report", "plan_backfill_ranges", "--feeds", feed_dir, "--as-of", "2019-02-03"])
     assert "20190203" in capsys.readouterr().out

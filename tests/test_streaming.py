@@ -10,17 +10,21 @@ from pyspark.errors import StreamingQueryException
 from equilake import cli
 from equilake.specs import sql_for
 from equilake.streaming.members import IndexMembers
+from equilake.streaming.quotes import LatestQuotes
 from equilake.streaming.reports import Financials
-from tests.builders import feed_table, statements, values, weight
+from tests.builders import day, feed_table, statements, values, weight
 from tests.compare import assert_same_rows, run_sql
 
 DELIVERIES = 3
 
 
 def deliver(landing: Path, feed: str, table) -> None:
+    """Land a file all at once. Spark ignores it for as long as its name starts with '_'."""
     folder = landing / f"{feed}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / f"{len(list(folder.iterdir()))}.parquet")
+    name = f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(table, folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
 
 
 def shuffled_part(feed_dir: str, feed: str, delivery: int):
@@ -59,6 +63,23 @@ def test_a_period_is_held_back_until_all_statements_have_arrived(spark, tmp_path
         assert values(job.read(), "fiscal_period") == expected
 
 
+def test_a_running_job_takes_corrections_but_not_older_days(spark, tmp_path):
+    def quote(src_seq, trade_date):
+        row = {"src_seq": src_seq, "trade_date": trade_date, "close": float(src_seq)}
+        deliver(tmp_path, "daily", feed_table("daily", [row]))
+
+    job = LatestQuotes(spark, f"{tmp_path}/job")
+    quote(1, "20200107")
+    running = job.start(str(tmp_path), every="100 milliseconds")
+    try:
+        for arrival in ((2, "20200107"), (3, "20200106")):
+            quote(*arrival)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(job.read(), "first_date", "resume_from", "close") == [(day(5), day(7), 2.0)]
+
+
 def test_members_that_left_disappear_and_late_rows_change_nothing(spark, tmp_path):
     for rows in (
         [weight("1.IX", "left", "20200102"), weight("2.IX", "idle", "20200102")],
