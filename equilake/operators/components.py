@@ -1,21 +1,24 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equilake.operators.skew import join_summary
 from equilake.operators.tiles import in_order
 from equilake.session import materialize
 
+# Under one order of the nodes a star is gone in two passes. A new order then shortens what the
+# old one happened to leave as a chain.
+PASSES_PER_ORDER = 3
+
 
 def relabel(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
     """Replace column ``name`` by its ``leader`` wherever it is a ``node`` of ``leaders``."""
-    renamed = leaders.withColumnRenamed("node", name)
+    renamed = leaders.select(F.col("node").alias(name), F.col("leader").alias("new_label"))
     return (
-        join_summary(rows, renamed, [name], "left")
-        .withColumn(name, F.coalesce("leader", name))
+        rows.join(renamed, name, "left")
+        .withColumn(name, F.coalesce("new_label", name))
         .select(*rows.columns)
     )
 
@@ -26,15 +29,18 @@ def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
     ``links`` joins component ``first`` to component ``second``. In each pass every node merges
     into the neighbour, or itself, with the lowest hash. A chain of any length is therefore gone
     in a logarithmic number of passes, and a hub's neighbours are never gathered in one task.
+    The passes are composed from the smallest back, so ``labels`` is joined only once.
     """
     first, second = F.col("first"), F.col("second")
-    for seed in count():
+    passes: list[DataFrame] = []
+    while True:
         ordered = links.where(first != second).select(*in_order(first, second))
         links = materialize(ordered.distinct(), "links")
         if links.isEmpty():
-            return labels
+            break
+        seed = F.lit(len(passes) // PASSES_PER_ORDER)
         draws = [
-            F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), end.alias("node"))
+            F.struct(F.xxhash64(seed, end).alias("draw"), end.alias("node"))
             for end in (first, second)
         ]
         leaders = (
@@ -42,5 +48,9 @@ def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min(F.least(*draws))["node"].alias("leader"))
         )
-        labels = relabel(labels, "component", leaders)
-        links = relabel(relabel(links, "first", leaders), "second", leaders)
+        passes.append(materialize(leaders, "leaders"))
+        links = relabel(relabel(links, "first", passes[-1]), "second", passes[-1])
+    if not passes:
+        return labels
+    final = reduce(lambda later, earlier: relabel(earlier, "leader", later), reversed(passes))
+    return relabel(labels, "component", final)
