@@ -48,7 +48,8 @@ def apply_to_each(
 
     def kernel(texts: pa.Array) -> pa.Array:
         if only:
-            texts = pc.if_else(pc.match_substring_regex(texts, only), texts, None)
+            wanted = pc.match_substring_regex(texts, only).to_numpy(zero_copy_only=False)
+            texts = texts.take(pa.array(np.arange(len(texts)), mask=~wanted))
         results = [None if each is None else function(each) for each in texts.to_pylist()]
         return pa.array(results, arrow_type)
 
