@@ -26,6 +26,9 @@ Ranks = Mapping[bytes, int]
 
 REMEMBERED_PAIRS = 1 << 19
 
+# Stands before the first token, which must be one that merging can arrive at like any other.
+_START = -1
+
 
 def read_ranks(path: Path | str) -> dict[bytes, int]:
     """A rank file: on each line a token in base64 and its rank, which is also its id."""
@@ -64,7 +67,7 @@ class Backtracker:
         for last, (reach, token) in self._automaton.iter(piece):
             longest[last - reach] = token
         dead_end = bytearray(size + 1)
-        ids, place, token = [], 0, longest[0]
+        ids, place, token = [_START], 0, longest[0]
         while place < size:
             if token is None:
                 dead_end[place] = True
@@ -72,12 +75,12 @@ class Backtracker:
                 token = shorter[ids.pop()]
                 continue
             end = place + lengths[token]
-            if dead_end[end] or (ids and not compatible(ids[-1], token)):
+            if dead_end[end] or not compatible(ids[-1], token):
                 token = shorter[token]
             else:
                 ids.append(token)
                 place, token = end, longest[end]
-        return ids
+        return ids[1:]
 
     def _longest_prefix(self, token: str) -> int | None:
         prefixes = (token[:length] for length in range(len(token) - 1, 0, -1))
@@ -85,7 +88,7 @@ class Backtracker:
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the bytes of two tokens, lowest rank first, gives these two again."""
-        pair = [self._tokens[left], self._tokens[right]]
+        pair = [self._tokens[each] for each in (left, right) if each != _START]
         parts = list("".join(pair))
         while len(parts) > 1:
             ranks = [self._ids.get(one + other, math.inf) for one, other in zip(parts, parts[1:])]
