@@ -4,18 +4,21 @@ One zstandard dictionary is trained for toxic text and one for ordinary text. A
 short overlapping windows, and each is compressed with both. The bytes that the toxic dictionary
 saves, beyond a calibrated threshold per window, are the evidence.
 
-Toxic text is mostly ordinary words, so dictionaries that are trained for the best compression differ
-mainly by chance. These are trained for contrast instead: the toxic one gets the words that set toxic
-text apart, and both get the ordinary words that resemble those, which then save nothing.
+Toxic text is mostly ordinary words, so dictionaries that are trained for the best compression
+differ mainly by chance. These are trained for contrast instead: the toxic one gets the words that
+set toxic text apart, and both get the beginnings that ordinary words share with those, which then
+save nothing. Words must be separated by spaces or punctuation.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
-import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from itertools import product
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
+from itertools import accumulate, chain, compress, product, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -28,25 +31,32 @@ from equilake.llm.kernels import apply_to_each, per_worker
 from equilake.llm.shingles import shingle_hashes
 from equilake.session import materialize
 
-# Under 64 literals are stored as they are, so no entropy coding blurs the difference in length.
-WINDOW_BYTES, WINDOW_STEP = 62, 50
+WINDOW_BYTES, WINDOW_STEP = 120, 104
 # zstandard searches no matches near the end, and keeps a block raw unless it shrinks enough.
-_PADDING = bytes(24)
+_PADDING = b"\2" * 24
 _GAP = b"\1" * 8
 
 MATCH_BYTES = 5
-_FRAGMENT = re.compile(rb"(?=(.[^ ]{%d}.))" % (MATCH_BYTES - 2))
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
+_PAIR_HASHES = np.frombuffer(hashlib.shake_128().digest(4 << 16), "<u4")
 
-# A marker of toxic text is this many times as frequent there, with this log-likelihood ratio.
-MIN_CONTRAST, MIN_SURPRISE = 15, 8.0
+# A word or stem marks toxic text only if it is this many times as frequent there.
+MIN_CONTRAST = 15
+LONGEST_STEM = 24
 DICTIONARY_WORDS = 5000
+CONTEXT_WORDS = 3
 FOLDS = 4
 
-_THRESHOLDS = (0, 1, 2, 3, 4)
+_THRESHOLDS = (1, 2, 3, 4)
 _DAMPINGS = (0.0, 0.25, 0.5)
 
-Example = tuple[bytes, bool]
+
+class Example(NamedTuple):
+    """A normalised training text, the distinct words that it adds, and its label."""
+
+    text: bytes
+    new_words: bytes
+    toxic: bool
 
 
 class Dictionaries(NamedTuple):
@@ -88,6 +98,18 @@ def normalise(text: str) -> bytes:
     return f" {text.lower()} ".encode().translate(_WORD_BYTES)
 
 
+def anchor_words(text: bytes) -> bytes:
+    """A filter before compression: each byte of a word becomes a hash of the word up to there.
+
+    The compressor then finds matches only from the start of a word, not "ass" within "class".
+    """
+    data = np.frombuffer(text, np.uint8)
+    sums = _PAIR_HASHES[data.astype(np.uint16) << 8 | np.roll(data, 1)].cumsum(dtype=np.uint32)
+    spaces = np.flatnonzero(data == ord(" "))
+    sums -= np.repeat(sums[spaces], np.diff(spaces, append=len(data)))
+    return (sums * sums >> 24).astype(np.uint8).tobytes()
+
+
 class Compressors:
     """A compressor for each dictionary."""
 
@@ -109,7 +131,8 @@ class Compressors:
         return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
     def savings(self, text: bytes) -> np.ndarray:
-        """For each window, how many bytes shorter it is with the toxic dictionary."""
+        """For each window of a normalised text, the bytes that the toxic dictionary saves."""
+        text = anchor_words(text)
         starts = range(0, max(1, len(text) - WINDOW_BYTES + WINDOW_STEP), WINDOW_STEP)
         windows = [text[start : start + WINDOW_BYTES] + _PADDING for start in starts]
         ordinary, toxic = (
@@ -119,60 +142,72 @@ class Compressors:
         return ordinary - toxic
 
 
-class _Tally:
-    """In how many texts of one class each word and each fragment of a word occurs."""
+def _stems(word: bytes) -> list[bytes]:
+    """The beginnings of a word that can be matched, shortest first. The last is the whole word."""
+    spaced = b" %s " % word
+    return [spaced[:end] for end in range(MATCH_BYTES, min(len(spaced), LONGEST_STEM) + 1)]
 
-    def __init__(self, texts: Iterable[bytes]):
-        self.words, self.fragments = Counter(), Counter()
-        for text in texts:
-            words = dict.fromkeys(text.split()).keys()
-            self.words.update(words)
-            self.fragments.update(_fragments(b" ".join(words)))
 
-    @classmethod
-    def total(cls, parts: Iterable[_Tally]) -> _Tally:
-        whole = cls(())
-        for part in parts:
-            whole.words.update(part.words)
-            whole.fragments.update(part.fragments)
-        return whole
+class _Vocabulary:
+    """In how many texts of one class each word occurs."""
 
+    def __init__(self, word_lists: Iterable[bytes]):
+        self.counts = Counter(chain.from_iterable(map(bytes.split, word_lists)))
+        self._spaced = sorted(b" %s " % word for word in self.counts)
+        self._before = [0, *accumulate(self.counts[word[1:-1]] for word in self._spaced)]
 
-def _fragments(words: bytes) -> set[bytes]:
-    return set(_FRAGMENT.findall(b" %s " % words))
+    def uses_of(self, stem: bytes) -> int:
+        """The total count of the words that begin with ``stem``."""
+        first, end = (bisect_left(self._spaced, bound) for bound in (stem, stem + b"\xff"))
+        return self._before[end] - self._before[first]
 
 
-def _content(words: Sequence[bytes]) -> bytes:
-    """The first words go last, where a match costs the fewest bits."""
-    return _GAP + b"\1".join(b" %s " % word for word in reversed(words[:DICTIONARY_WORDS])) + _GAP
+def _content(stems: Iterable[bytes]) -> bytes:
+    """The first stems go last, where a match costs the fewest bits."""
+    return _GAP + b"\1".join(map(anchor_words, reversed(dict.fromkeys(stems)))) + _GAP
 
 
-def _train_dictionaries(toxic: _Tally, ordinary: _Tally) -> Dictionaries:
-    odds = (toxic.fragments.total() + 1) / (ordinary.fragments.total() + 1)
+def train_dictionaries(examples: Sequence[Example]) -> Dictionaries:
+    """Pick the words that stand out in toxic text, and whose stem does so beyond chance."""
+    toxic, ordinary = (
+        _Vocabulary(one.new_words for one in examples if one.toxic == label)
+        for label in (True, False)
+    )
+    odds = (toxic.counts.total() + 1) / (ordinary.counts.total() + 1)
+    # The more words are tried, the greater a log-likelihood ratio chance alone will produce.
+    chance = math.log(2 + sum(count > 1 for count in toxic.counts.values()))
 
     def stands_out(here: int, there: int) -> bool:
         return here > MIN_CONTRAST * odds * there
 
-    def is_marker(here: int, there: int) -> bool:
+    @cache
+    def is_frequent(stem: bytes) -> bool:
+        return toxic.uses_of(stem) * math.log(1 + 1 / odds) > chance
+
+    @cache
+    def is_marker(stem: bytes) -> bool:
+        here, there = toxic.uses_of(stem), ordinary.uses_of(stem)
         expected = (here + there) / (1 + odds)
         surprise = here * math.log(here / expected / odds) + there * math.log(there / expected or 1)
-        return stands_out(here, there) and surprise > MIN_SURPRISE
+        return stands_out(here, there) and surprise > chance
 
-    counts = toxic.fragments.items()
-    markers = {each for each, count in counts if is_marker(count, ordinary.fragments[each])}
     telling = [
         word
-        for word, count in toxic.words.most_common()
-        if stands_out(count, ordinary.words[word]) and not markers.isdisjoint(_fragments(word))
-    ]
-    harmless = _fragments(b" ".join(telling[:DICTIONARY_WORDS])) - markers
-    harmless &= ordinary.fragments.keys()
-    lookalikes = []
-    for word, _ in ordinary.words.most_common():
-        if harmless and (shared := harmless & _fragments(word)):
-            lookalikes.append(word)
-            harmless -= shared
-    return Dictionaries(_content(telling) + _content(lookalikes), _content(lookalikes))
+        for word, count in toxic.counts.most_common()
+        if stands_out(count, ordinary.counts[word])
+        and any(map(is_marker, takewhile(is_frequent, _stems(word))))
+    ][:DICTIONARY_WORDS]
+    strays = Counter()
+    for word in telling:
+        strays.update(dict.fromkeys(_stems(word), ordinary.counts[word]))
+
+    def is_harmless(stem: bytes) -> bool:
+        """A single use of a marker in ordinary text is more likely a slip."""
+        return ordinary.uses_of(stem) - strays[stem] > is_marker(stem)
+
+    beginnings = (list(filter(is_harmless, _stems(word))) for word in telling)
+    shared = _content(stems[-1] for stems in beginnings if stems)
+    return Dictionaries(_content(_stems(word)[-1] for word in telling) + shared, shared)
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
@@ -198,34 +233,32 @@ def _calibrate(trials: Sequence[tuple[np.ndarray, bool]]) -> Calibration:
     return min(fits)[1]
 
 
-def _without_near_copies(rows: Iterable[tuple[str, bool]]) -> list[Example]:
-    """Near copies would make the rare words of one document pass for markers."""
-    seen, examples = set(), []
-    for text, toxic in rows:
-        sketch = np.unique(shingle_hashes(text, 3, 0))[:8].tolist()
-        if 2 * len(seen.intersection(sketch)) < len(sketch):
-            examples.append((normalise(text), toxic))
-        seen.update(sketch)
-    return examples
+def _novel_examples(rows: Iterable[tuple[str, bool]]) -> Iterator[Example]:
+    """The texts that are mostly new, each with the words that no earlier text has in that context.
+
+    Near copies and shared passages would make the rare words of one document pass for markers.
+    """
+    texts = [(normalise(text), toxic) for text, toxic in rows]
+    contexts = [shingle_hashes(text.decode(), CONTEXT_WORDS, 0) for text, _ in texts]
+    hashes = np.concatenate([*contexts, np.empty(0, np.uint64)])
+    seen_before = np.ones(len(hashes), bool)
+    seen_before[np.unique(hashes, return_index=True)[1]] = False
+    ends = np.cumsum(list(map(len, contexts)), dtype=int)
+    for (text, toxic), seen in zip(texts, np.split(seen_before, ends)):
+        if 2 * seen.sum() < len(seen):
+            is_new = ~np.convolve(seen, np.ones(CONTEXT_WORDS, bool))
+            yield Example(text, b" ".join(dict.fromkeys(compress(text.split(), is_new))), toxic)
 
 
 def fit_examples(rows: Iterable[tuple[str, bool]]) -> ToxicityModel:
     """Train on texts and their labels, and calibrate by cross-validation."""
-    examples = _without_near_copies(rows)
-    folds = [examples[fold::FOLDS] for fold in range(FOLDS)]
-    tallies = [
-        [_Tally(text for text, toxic in fold if toxic == label) for label in (True, False)]
-        for fold in folds
-    ]
-
-    def train(parts: Sequence[Sequence[_Tally]]) -> Dictionaries:
-        return _train_dictionaries(*map(_Tally.total, zip(*parts)))
-
+    examples = list(_novel_examples(rows))
     trials = []
-    for place, fold in enumerate(folds):
-        compressors = Compressors(*train(tallies[:place] + tallies[place + 1 :]))
-        trials += [(compressors.savings(text), toxic) for text, toxic in fold]
-    return ToxicityModel(train(tallies), _calibrate(trials))
+    for fold in range(FOLDS):
+        others = [one for place, one in enumerate(examples) if place % FOLDS != fold]
+        compressors = Compressors(*train_dictionaries(others))
+        trials += [(compressors.savings(one.text), one.toxic) for one in examples[fold::FOLDS]]
+    return ToxicityModel(train_dictionaries(examples), _calibrate(trials))
 
 
 def fit_toxicity(
