@@ -4,7 +4,7 @@ The anchors are the words of a covering code. A fingerprint resides at the ancho
 and visits every anchor within the covering radius plus the threshold. By the triangle inequality it
 then meets every fingerprint within the threshold, at that one's own anchor.
 
-A code for all 64 bits would take some ten thousand visits per fingerprint. But two fingerprints that
+A code for all 64 bits would take some ten thousand visits per fingerprint. But two that
 differ in ``d`` bits differ in at most ``d // 2`` in one of their halves, so each half is covered on
 its own, by the perfect Hamming code of 31 bits and radius 1. For three bits that makes 16 visits
 per half, to 2 ** 26 anchors. The comparison at an anchor counts all 64 bits.
@@ -55,7 +55,7 @@ def _halves(fingerprint: Column) -> Column:
 
 
 def visit_anchors(halves: DataFrame, threshold: int) -> DataFrame:
-    """A copy of each row for every ``anchor`` near its ``half``; ``home`` marks the covering one."""
+    """Each row once for every ``anchor`` near its ``half``; ``home`` marks the covering one."""
     patterns = error_patterns(COVERING_RADIUS + threshold)
     table = ", ".join(f"array({', '.join(map(str, each))})" for each in patterns)
     flips = F.expr(f"array({table})")[_syndrome(F.col("half"))]
@@ -89,7 +89,8 @@ def _crowded_anchors(halves: DataFrame, threshold: int, block_size: int) -> Data
 def _deal_to_cells(visits: DataFrame, crowded: DataFrame) -> DataFrame:
     """A ``cell`` is one block of an anchor's residents together with one block of its visitors."""
     resident = F.col("resident")
-    residents, visitors = (F.coalesce(f"{role}_blocks", F.lit(1)) for role in ("resident", "visitor"))
+    residents = F.coalesce("resident_blocks", F.lit(1))
+    visitors = F.coalesce("visitor_blocks", F.lit(1))
     own = F.pmod(F.xxhash64("fingerprint"), F.when(resident, residents).otherwise(visitors))
     others = F.sequence(F.lit(0), F.when(resident, visitors).otherwise(residents) - 1)
     blocks = F.when(resident, F.array(own, "other")).otherwise(F.array("other", own))
@@ -113,9 +114,10 @@ def _unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarr
 
 
 def _link_cells(rows: pd.DataFrame, max_distance: int) -> pd.DataFrame:
-    """Compare each cell's residents with its visitors, and keep at most one link per fingerprint."""
+    """Compare each cell's residents with its visitors, keeping at most one link per fingerprint."""
     fingerprints, nodes = np.unique(rows["fingerprint"].to_numpy(), return_inverse=True)
-    bits, cells, resident = fingerprints.view(np.uint64), rows["cell"].values, rows["resident"].values
+    bits = fingerprints.view(np.uint64)
+    cells, resident = rows["cell"].to_numpy(), rows["resident"].to_numpy()
     residents, visitors = nodes[resident], nodes[~resident]
     firsts = np.searchsorted(cells[~resident], cells[resident], "left")
     counts = np.searchsorted(cells[~resident], cells[resident], "right") - firsts

@@ -39,7 +39,7 @@ def word_characters() -> np.ndarray:
 
 
 def count_ngrams(text: str, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of the lower-cased words, each with a space on both sides, and counts."""
+    """The distinct n-grams of the lower-cased, space-padded words, and their counts."""
     points = characters[np.frombuffer(f" {text.lower()}  ".encode("utf-32-le"), "<u4")]
     tallies = []
     for start in range(0, len(points) - 2, _STRETCH):

@@ -56,7 +56,7 @@ def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the plain kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of plain ones."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
