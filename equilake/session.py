@@ -6,7 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,16 +19,19 @@ from equilake.sources.folders import Folder
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_SKEWED_JOINS: "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -56,19 +61,36 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="equilake-", ignore_cleanup_errors=True)
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The folder ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
+    return _local_scratch().name
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that every executor can reach. It is removed when the application ends.
+    """Make a new folder that every executor can reach.
 
-    The folder lies under ``spark.checkpoint.dir``. Only a single-machine session may leave that
-    setting out.
+    It is removed at the end of the enclosing ``scratch_scope``, or else of the application.
     """
-    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="equilake-")
-        spark.sparkContext.setCheckpointDir(root)
-    return Folder(spark, root).make_temporary(f"equilake-{purpose}-{uuid.uuid4().hex}").path
+    name = f"equilake-{purpose}-{uuid.uuid4().hex}"
+    return Folder(spark, scratch_root(spark)).make_temporary(name, _scope.get()).path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made in the block when it ends. No frame on them may outlive it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -85,7 +107,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 def submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable, *args) -> Future:
     """Run a Spark action on ``pool``, in the job group and scheduler pool of the caller."""
-    return pool.submit(inheritable_thread_target(spark)(action), *args)
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *args)
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -22,21 +23,28 @@ class Folder:
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+        # One string, because every call into the JVM is a round trip.
+        jvm = self.spark._jvm
+        entries = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+        listing = jvm.scala.Predef.genericWrapArray(entries).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
     def touch(self, name: str) -> None:
         """Create an empty file, and fail if it is already there."""
         file_system, path = (self / name)._resolve()
         file_system.create(path, False).close()
 
-    def make_temporary(self, name: str) -> Folder:
-        """Create a new subfolder that is removed when the application ends."""
+    def make_temporary(self, name: str, scope: ExitStack | None = None) -> Folder:
+        """Create a new subfolder that is removed when ``scope`` or the application ends."""
         child = self / name
         file_system, path = child._resolve()
         if file_system.exists(path):
             raise FileExistsError(child.path)
         file_system.mkdirs(path)
-        file_system.deleteOnExit(path)
+        if scope is None:
+            file_system.deleteOnExit(path)
+        else:
+            scope.callback(file_system.delete, path, True)
         return child
 
     def _resolve(self):

@@ -7,14 +7,15 @@ Each write goes to a folder of its own and counts only once an empty marker file
 
 Nothing is overwritten, renamed or deleted, so a job may read the table it is writing, a failed
 job leaves the earlier state readable, and object stores work as well as HDFS. A table has one
-writer at a time.
+writer at a time. Markers after the first thousand lie in numbered subfolders, so that a write never
+lists more than that.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, partial
 from itertools import dropwhile
 from typing import NamedTuple
@@ -31,6 +32,8 @@ APPEND = "append"
 REPLACE = "replace"
 REPLACE_PARTITIONS = "partitions"
 
+MARKERS_PER_PAGE = 1000
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows, in a form that the optimizer removes from joins and unions."""
@@ -74,18 +77,24 @@ class Table:
         self.partition_by = partition_by
         self._root = Folder(spark, path)
         self._markers = self._root / "_committed"
+        self._partitions_written: dict[Write, set[str]] = {}
 
     def writes(self) -> list[Write]:
         """The committed writes, oldest first."""
-        return sorted(Write.parse(name) for name in self._markers.names())
+        return sorted(self._newest_first())
+
+    def last_write(self) -> Write | None:
+        """The newest committed write, if there is one."""
+        return next(self._newest_first(), None)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has been committed."""
-        return any(write.label == label for write in self.writes())
+        return any(write.label == label for write in self._newest_first())
 
     def next_number(self) -> int:
         """The number, from 1, that the next write will have."""
-        return len(self.writes()) + 1
+        last = self.last_write()
+        return last.number + 1 if last else 1
 
     def read(self, label: str | None = None) -> DataFrame:
         """The committed rows, now or as the last write with ``label`` left them.
@@ -94,15 +103,27 @@ class Table:
         """
         return self._read(self.live_folders(label))
 
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The committed rows of the partitions that ``rows`` fall in. No other folder is opened.
+
+        Partitions are calendar periods, hash buckets or wide ranges, so their list is short.
+        """
+        live = self.live_folders()
+        if not live:
+            return self._read([])
+        values = rows.select(F.col(self.partition_by).cast("string")).distinct().collect()
+        touched = {f"{self.partition_by}={value}" for (value,) in values}
+        return self._read([folder for folder in live if folder.rpartition("/")[2] in touched])
+
     def live_folders(self, label: str | None = None) -> list[str]:
         """The folders that ``read`` reads. All others may be archived."""
         if label and not self.has(label):
             raise LookupError(f"{self._root.path} has no write labelled {label}")
         live, replaced = [], set()
-        for write in dropwhile(lambda w: label not in (None, w.label), reversed(self.writes())):
+        for write in dropwhile(lambda w: label not in (None, w.label), self._newest_first()):
             folder = self._folder(write)
             if self.partition_by:
-                held = {name for name in folder.names() if name.startswith(self.partition_by)}
+                held = self._partitions(write)
                 live += [(folder / name).path for name in sorted(held - replaced)]
                 if write.mode == REPLACE_PARTITIONS:
                     replaced |= held
@@ -125,16 +146,21 @@ class Table:
         """Make a staged write visible, all at once."""
         if write.number != self.next_number():
             raise RuntimeError(f"{self._root.path} has changed since {write.name} was staged")
-        self._markers.touch(write.name)
+        self._page(write.number // MARKERS_PER_PAGE).touch(write.name)
 
     def append(self, rows: DataFrame, label: str = APPEND) -> None:
         """Add ``rows``, with no check for duplicates."""
         self.commit(self.stage(rows, APPEND, label))
 
     def replace(self, rows: DataFrame, label: str = REPLACE) -> None:
-        """Make ``rows`` the whole table. ``replace(read())`` compacts many small appends."""
+        """Make ``rows`` the whole table."""
         self.commit(self.stage(rows, REPLACE, label))
 
+    def compact(self) -> None:
+        """Rewrite the table in one piece under its last label. Reads then skip all older writes."""
+        if last := self.last_write():
+            self.replace(self._in_large_files(self.read()), last.label)
+
     def merge(
         self,
         incoming: DataFrame,
@@ -143,13 +169,11 @@ class Table:
     ) -> DataFrame:
         """Store ``combine(stored, incoming)``, and return the rows that were written.
 
-        In a partitioned table only the partitions that ``incoming`` touches are read and
-        rewritten. Partitions are calendar periods, so their list is short.
+        In a partitioned table only the partitions that ``incoming`` touches are read and rewritten.
         """
         if self.partition_by:
-            merged = combine(self._partitions_of(incoming), incoming)
-            in_large_files = merged.hint("rebalance", self.partition_by)
-            write = self.stage(in_large_files, REPLACE_PARTITIONS, label)
+            merged = combine(self.read_partitions_of(incoming), incoming)
+            write = self.stage(self._in_large_files(merged), REPLACE_PARTITIONS, label)
         else:
             write = self.stage(combine(self.read(), incoming), REPLACE, label)
         self.commit(write)
@@ -161,12 +185,24 @@ class Table:
         """Merge by ``upsert_by_key``. A key must always fall in the same partition."""
         self.merge(rows, partial(upsert_by_key, key=key, version=version), label)
 
-    def _partitions_of(self, incoming: DataFrame) -> DataFrame:
-        if not self.writes():
-            return self.read()
-        partition = F.col(self.partition_by).cast("string")
-        touched = incoming.select(partition).distinct().collect()
-        return self.read().where(partition.isin([row[0] for row in touched]))
+    def _in_large_files(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *filter(None, [self.partition_by]))
+
+    def _page(self, number: int) -> Folder:
+        return self._markers / str(number) if number else self._markers
+
+    def _newest_first(self) -> Iterator[Write]:
+        top = self._markers.names()
+        for page in sorted([0, *(int(name) for name in top if name.isdigit())], reverse=True):
+            names = self._page(page).names() if page else top
+            yield from sorted((Write.parse(name) for name in names if "." in name), reverse=True)
+
+    def _partitions(self, write: Write) -> set[str]:
+        """A committed write never changes, so its folder is listed only once."""
+        if write not in self._partitions_written:
+            names = self._folder(write).names()
+            self._partitions_written[write] = {n for n in names if n.startswith(self.partition_by)}
+        return self._partitions_written[write]
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders and not self.schema:

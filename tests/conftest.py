@@ -10,12 +10,19 @@ from equilake.sources.warehouse import Warehouse
 from tests.builders import write_feeds
 from tests.damage import write_damaged_copy
 
+# The tests run thousands of tiny jobs, on which the JVM's optimising compiler never pays off.
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    )
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -23,6 +30,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

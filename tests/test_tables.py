@@ -5,7 +5,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from equilake.session import CHECKPOINT_DIR, default_settings, scratch_dir
+from equilake.session import CHECKPOINT_DIR, default_settings, scratch_dir, scratch_root
+from equilake.sources import tables
 from equilake.sources.tables import APPEND, REPLACE, Change, Table, write_together
 from tests.builders import values
 
@@ -94,14 +95,31 @@ def test_a_label_cannot_leave_the_folder(table, rows):
         table.append(rows(), "../elsewhere")
 
 
+def test_markers_fill_pages_and_compaction_leaves_one_write_live(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MARKERS_PER_PAGE", 2)
+    for number in range(5):
+        table.append(rows(("a", number, 2020)), f"batch-{number}")
+    assert [write.number for write in table.writes()] == [1, 2, 3, 4, 5] and table.has("batch-0")
+    table.compact()
+    assert len(table.live_folders()) == 1 and table.last_write().label == "batch-4"
+    assert values(table.read(), "amount") == [0, 1, 2, 3, 4]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     first, second = scratch_dir(spark, "test"), scratch_dir(spark, "test")
-    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    assert first != second and first.startswith(shared)
+    assert first != second and first.startswith(scratch_root(spark))
+    assert scratch_root(Mock(**{"conf.get.return_value": "hdfs:///shared"})) == "hdfs:///shared"
+
+
+def test_a_single_machine_needs_no_setting_and_gets_none():
+    local = Mock(**{"conf.get.return_value": None, "sparkContext.master": "local[2]"})
+    local.sparkContext.getCheckpointDir.return_value = None
+    assert Path(scratch_root(local)).is_dir() and not local.sparkContext.setCheckpointDir.called
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": master})
     cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         scratch_dir(cluster, "test")
