@@ -12,9 +12,10 @@ from equilake.sources.schemas import SECURITY_DAY
 from equilake.sources.warehouse import Warehouse, run_label
 
 
-def scored_securities(securities: DataFrame, history: DataFrame) -> DataFrame:
-    """The securities with fresh scores. One without a history gets nulls."""
-    return update_columns(securities, score_history(history).drop("row_count"), ["security_id"])
+def scored_securities(securities: DataFrame, chosen: DataFrame, history: DataFrame) -> DataFrame:
+    """The securities, with fresh scores for the ``chosen``. One without a history gets nulls."""
+    scores = chosen.select("security_id").join(score_history(history), "security_id", "left")
+    return update_columns(securities, scores.drop("row_count"), ["security_id"])
 
 
 def repeated_days(history: DataFrame) -> DataFrame:
@@ -27,10 +28,10 @@ def repeated_days(history: DataFrame) -> DataFrame:
 
 def run(feeds: Feeds, warehouse: Warehouse, as_of: date) -> None:
     """Score every stored security, changing none of its other columns."""
-    history = feeds.valuation_history()
+    history, securities = feeds.valuation_history(), warehouse.read("securities")
     warehouse.store(
         "securities",
-        scored_securities(warehouse.read("securities"), history),
+        scored_securities(securities, securities, history),
         run_label("valuation_scores", as_of),
         reports={"valuation_repeated_days": repeated_days(history)},
     )

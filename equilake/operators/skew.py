@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.operators.revisions import union_feeds
-from equilake.session import materialize, shuffle_partitions
+from equilake.session import SPLIT_SKEWED_JOINS, materialize, shuffle_partitions
 
 MAX_GROUP_ROWS = "spark.equilake.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
@@ -37,8 +37,11 @@ def join_summary(
 
     Spark broadcasts the summary if it is small. Otherwise adaptive execution splits the hot
     keys, which it does only if both sides come straight from a shuffle. A summary that was just
-    grouped by the key would not, so it is dealt out anew first.
+    grouped by the key would not, so it is dealt out anew first. Where an aggregate on the key
+    follows, splitting also needs ``SPLIT_SKEWED_JOINS``, which is turned on unless it has been set.
     """
+    settings = rows.sparkSession.conf
+    settings.set(SPLIT_SKEWED_JOINS, settings.get(SPLIT_SKEWED_JOINS, None) or "true")
     return rows.join(summary.repartition(F.xxhash64(*key)), list(key), how)
 
 
@@ -62,6 +65,11 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
+def hash_bucket(key: str, buckets: int) -> Column:
+    """The bucket, from 0, that a key always falls in."""
+    return F.pmod(F.xxhash64(key), buckets).cast("int")
+
+
 def oversized_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
     """The keys of the groups that do not fit one task, or ``None`` if all do.
 

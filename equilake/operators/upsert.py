@@ -51,12 +51,15 @@ def upsert_by_key(
 
 
 def update_columns(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Set the columns of ``incoming`` on every stored row, to null where it has no such key.
+    """Set the columns of ``incoming``, nulls included, on the stored rows that it names.
 
-    No row is inserted and no other column changes.
+    No row is inserted, and no other row or column changes.
     """
     updated = [name for name in incoming.columns if name not in key]
-    return stored.drop(*updated).join(incoming, list(key), "left").select(*stored.columns)
+    news = incoming.select(*key, F.struct(*updated).alias("incoming"))
+    is_named = F.col("incoming").isNotNull()
+    values = {n: F.when(is_named, F.col("incoming")[n]).otherwise(F.col(n)) for n in updated}
+    return stored.join(news, list(key), "left").withColumns(values).select(*stored.columns)
 
 
 def label_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

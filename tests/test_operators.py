@@ -15,7 +15,7 @@ from equilake.operators.revisions import latest_delivery
 from equilake.operators.skew import join_summary, slice_in_order
 from equilake.operators.tiles import TILE, assign_tiles, in_order, pairs_sharing
 from equilake.operators.upsert import update_columns, upsert_by_key
-from equilake.session import default_settings
+from equilake.session import SPLIT_SKEWED_JOINS, default_settings
 from tests.builders import values
 
 
@@ -24,7 +24,7 @@ def test_an_upsert_overwrites_with_nulls_and_keeps_other_columns(spark):
     incoming = spark.createDataFrame([(2, None), (3, "c")], "k int, name string")
     upserted = upsert_by_key(stored, incoming, ["k"])
     assert values(upserted) == [(1, "a", 7), (2, None, 8), (3, "c", None)]
-    assert values(update_columns(stored, incoming, ["k"])) == [(1, None, 7), (2, None, 8)]
+    assert values(update_columns(stored, incoming, ["k"])) == [(1, "a", 7), (2, None, 8)]
 
 
 def test_an_older_version_does_not_overwrite(spark):
@@ -93,7 +93,9 @@ def test_slices_are_ordered_and_of_task_size(spark, group_limit):
     assert max(high - low for _, low, high in slices) < 2000
 
 
-def test_a_hot_key_is_split_when_its_summary_cannot_be_broadcast(spark, capsys):
+def test_a_hot_key_is_split_even_before_an_aggregate_in_a_plain_session(spark, capsys):
+    spark = spark.newSession()
+    spark.conf.unset(SPLIT_SKEWED_JOINS)
     rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS k", "rand(1) AS v")
     tight = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -103,8 +105,9 @@ def test_a_hot_key_is_split_when_its_summary_cannot_be_broadcast(spark, capsys):
     }
     with default_settings(spark, tight):
         joined = join_summary(rows, rows.groupBy("k").count(), ["k"])
-        assert joined.toArrow().num_rows == 60_000
-    joined.explain()
+        totals = joined.groupBy("k").sum("v", "count")
+        assert totals.toArrow().num_rows == 40_001
+    totals.explain()
     assert "skew=true" in capsys.readouterr().out
 
 
