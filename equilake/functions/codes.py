@@ -1,8 +1,14 @@
 """Feeds spell a security or index as ``004117.SH``; tables spell it as ``004117-SH``."""
 
+from collections.abc import Collection
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Each hyphen of an id doubles the number of codes that could stand for it.
+_MAX_HYPHENS = 4
+
 
 def to_table_id(code: Column | str) -> Column:
     """The table id of a feed code. Nothing is trimmed or case-folded."""
@@ -14,6 +20,18 @@ def to_feed_code(table_id: Column | str) -> Column:
     return F.replace(table_id, F.lit("-"), F.lit("."))
 
 
+def names_one_of(name: str, codes: Collection[str | None]) -> Column:
+    """True where column ``name`` has the same table id as one of ``codes``.
+
+    The column is compared as it is with every spelling, so that the test reaches the files.
+    """
+    ids = sorted({code.replace(".", "-") for code in codes if code is not None})
+    if any(each.count("-") > _MAX_HYPHENS for each in ids):
+        return to_table_id(name).isin(ids)
+    choices = ([".-" if character == "-" else character for character in each] for each in ids)
+    return F.col(name).isin(["".join(spelling) for each in choices for spelling in product(*each)])
+
+
 def exchange_suffix(table_id: Column | str) -> Column:
     """The text after the last hyphen, or the whole id if it has none."""
     return F.substring_index(table_id, "-", -1)

@@ -63,9 +63,14 @@ def period_number(year: Column, period: Column) -> Column:
     return year * PERIODS_PER_YEAR + period
 
 
+def shift_days(day: Column | str, days: Column | int) -> Column:
+    """The calendar day that many days later, or earlier for a negative number."""
+    return F.date_add(day, days)
+
+
 def last_active_day(delisted_on: Column | str, as_of: date) -> Column:
     """The day before delisting, even if that is still to come, or else ``as_of``."""
-    return F.coalesce(F.date_sub(delisted_on, 1), F.lit(as_of))
+    return F.coalesce(shift_days(delisted_on, -1), F.lit(as_of))
 
 
 def announcement_or_end(announced: Column | str, end_date: Column | str) -> Column:

@@ -6,24 +6,36 @@ over; ``equilake.jobs.corrected_bars`` keeps a table that takes them in.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equilake.functions.codes import to_table_id
 from equilake.functions.units import scale_units
-from equilake.operators.incremental import high_water_mark, join_load_window, load_windows
+from equilake.jobs.screening import unusable_rows
+from equilake.operators.incremental import (
+    day_span,
+    high_water_mark,
+    join_load_window,
+    load_windows,
+)
 from equilake.operators.revisions import union_feeds
-from equilake.operators.skew import oversized_groups, salt_together
+from equilake.operators.skew import hash_bucket, max_group_rows, salt_together
 from equilake.session import materialize
 from equilake.sources.feeds import Feeds, usable_rows
 from equilake.sources.scans import scan_daily_feed
 from equilake.sources.schemas import DAILY_FEEDS, SECURITY_DAY
-from equilake.sources.tables import Write
+from equilake.sources.tables import REPLACE, Change, Write, write_together
 from equilake.sources.warehouse import Warehouse, run_label
 
+OPTIONAL_FEED = "moneyflow"
+
+# The rows that each feed offers for bars, by feed.
+Parts = Mapping[str, DataFrame]
+
 
 def in_bar_units(rows: DataFrame, feed: str) -> DataFrame:
     """The usable rows of a daily feed, as the columns that it adds to a bar."""
@@ -42,88 +54,116 @@ def join_money_flow(bars: DataFrame, flow: DataFrame, key: list[str] = SECURITY_
     return bars.join(flow, key, "left")
 
 
-def _join_parts(parts: Mapping[str, DataFrame], key: list[str]) -> DataFrame:
+def _join_parts(parts: Parts, key: list[str]) -> DataFrame:
     bars = join_daily_feeds(parts["daily"], parts["daily_basic"], parts["adj_factor"], key)
-    return join_money_flow(bars, parts["moneyflow"], key)
+    return join_money_flow(bars, parts[OPTIONAL_FEED], key) if OPTIONAL_FEED in parts else bars
 
 
-def build_bars(landed: Mapping[str, DataFrame], windows: DataFrame) -> DataFrame:
-    """The bars inside ``windows``, from the ``landed`` rows of each daily feed.
+def _workload(parts: Parts) -> DataFrame:
+    """Per security and day the ``bars`` it yields, and whether it ``is_crowded``.
 
-    Every feed is cut to the windows before the feeds meet, so a nightly run shuffles one day.
-    Repeats cannot be merged here, so a security with very many of them is joined on a salted key.
+    Repeats multiply, so a day can swamp a task with its bars although its rows are few.
     """
-    parts = {
-        feed: join_load_window(in_bar_units(usable_rows(rows, feed), feed), windows, "trade_date")
-        for feed, rows in landed.items()
-    }
-    codes = union_feeds(rows.select("ts_code") for rows in landed.values())
-    ids = codes.select(to_table_id("ts_code").alias("security_id"))
-    crowded = oversized_groups(ids, ["security_id"])
-    if crowded is None:
-        return _join_parts(parts, SECURITY_DAY)
+    rows = union_feeds(parts[feed].select(*SECURITY_DAY, F.lit(1).alias(feed)) for feed in parts)
+    counts = {feed: F.count(feed).cast("double") for feed in parts}
+    if OPTIONAL_FEED in counts:
+        counts[OPTIONAL_FEED] = F.greatest(counts[OPTIONAL_FEED], F.lit(1))
+    bars = math.prod(counts.values())
+    is_crowded = F.greatest(bars, sum(counts.values())) > max_group_rows(rows.sparkSession)
+    return rows.groupBy(*SECURITY_DAY).agg(bars.alias("bars"), is_crowded.alias("is_crowded"))
+
+
+class Outlook(NamedTuple):
+    """The span of the days that yield bars, and whether any security's day is crowded."""
+
+    start: date
+    end: date
+    any_crowded: bool
+
+
+def look_over(parts: Parts) -> Outlook:
+    """Look the parts over in one pass, which reads only their codes and dates."""
+    day = F.when(F.col("bars") > 0, F.col("trade_date"))
+    start, end, crowded = _workload(parts).agg(F.min(day), F.max(day), F.max("is_crowded")).first()
+    return Outlook(start or date.max, end or date.min, bool(crowded))
 
+
+def join_bars(parts: Parts, any_crowded: bool) -> DataFrame:
+    """Every combination of the parts' rows. Crowded days are joined on a salted key."""
+    if not any_crowded:
+        return _join_parts(parts, SECURITY_DAY)
+    crowded = materialize(_workload(parts).where("is_crowded"), "crowded-days")
     ordinary, hot = (
-        {feed: rows.join(crowded, "security_id", how) for feed, rows in parts.items()}
+        {feed: rows.join(crowded, SECURITY_DAY, how) for feed, rows in parts.items()}
         for how in ("left_anti", "left_semi")
     )
     salted = _join_parts(salt_together(hot, SECURITY_DAY), [*SECURITY_DAY, "salt"])
     return _join_parts(ordinary, SECURITY_DAY).unionByName(salted.drop("salt"))
 
 
-def pending_windows(warehouse: Warehouse, as_of: date) -> DataFrame:
-    """The days that each stored security still needs."""
+def pending_windows(warehouse: Warehouse, securities: DataFrame, as_of: date) -> DataFrame:
+    """The days that each of the ``securities`` still needs."""
     marks = high_water_mark(warehouse.read("daily_bars"), "security_id", "trade_date")
-    return materialize(load_windows(warehouse.read("securities"), marks, as_of), "load-windows")
+    return materialize(load_windows(securities, marks, as_of), "load-windows")
 
 
-def _new_bars(feeds: Feeds, windows: DataFrame) -> DataFrame:
-    """The bars inside ``windows``, reading the feeds only over the days that have a new quote.
+def _parts_within(feeds: Feeds, windows: DataFrame, start: date, end: date) -> Parts:
+    def part(feed: str) -> DataFrame:
+        rows = usable_rows(scan_daily_feed(feeds, feed, start, end), feed)
+        return join_load_window(in_bar_units(rows, feed), windows, "trade_date")
 
-    The windows themselves are no such bound: that of a suspended security reaches far back.
-    """
-    quotes = join_load_window(feeds.usable("daily"), windows, "trade_date")
-    start, end = quotes.agg(F.min("trade_date"), F.max("trade_date")).first()
-    start, end = start or date.max, end or date.min
-    landed = {feed: scan_daily_feed(feeds, feed, start, end) for feed in DAILY_FEEDS}
-    return build_bars(landed, windows).withColumn("year", F.year("trade_date"))
+    return {feed: part(feed) for feed in DAILY_FEEDS}
 
 
-def _unusable_rows(feeds: Feeds, warehouse: Warehouse, feed: str) -> DataFrame:
-    """A feed's quarantine, screening only what has landed since the last row in it."""
-    quarantine, rejected = warehouse.quarantine(feed), feeds.rejected(feed)
-    if not quarantine.writes():
-        return rejected
-    known = quarantine.read()
-    since = known.selectExpr("coalesce(max(landed_on), DATE '0001-01-01')").scalar()
-    is_recent = F.col("landed_on") >= since
-    return known.where(~is_recent).unionByName(rejected.where(is_recent))
+def new_bars(feeds: Feeds, windows: DataFrame) -> DataFrame:
+    """The bars inside ``windows``, by year and sorted by security and day.
+
+    Every feed is cut to the windows before the feeds meet, so a nightly run shuffles one day. The
+    window of a suspended security reaches far back, so measures are read only over the days that
+    yield a bar.
+    """
+    start, end, any_crowded = look_over(_parts_within(feeds, windows, *day_span(windows)))
+    bars = join_bars(_parts_within(feeds, windows, start, end), any_crowded)
+    bars = bars.withColumn("year", F.year("trade_date"))
+    # Copies compress so well that rebalancing by size would gather a crowded day in one task.
+    in_large_files = bars if any_crowded else bars.hint("rebalance", "year")
+    return in_large_files.sortWithinPartitions("year", *SECURITY_DAY)
 
 
 def run(feeds: Feeds, warehouse: Warehouse, as_of: date) -> None:
     """Append all missing bars in one commit."""
     warehouse.store(
         "daily_bars",
-        _new_bars(feeds, pending_windows(warehouse, as_of)),
+        new_bars(feeds, pending_windows(warehouse, warehouse.read("securities"), as_of)),
         run_label("daily_bars", as_of),
-        quarantine={feed: _unusable_rows(feeds, warehouse, feed) for feed in DAILY_FEEDS},
+        quarantine={feed: unusable_rows(feeds, warehouse, feed) for feed in DAILY_FEEDS},
     )
 
 
+def _quarantine_once(feeds: Feeds, warehouse: Warehouse, label: str) -> None:
+    changes = [
+        Change(warehouse.quarantine(feed), unusable_rows(feeds, warehouse, feed), REPLACE)
+        for feed in DAILY_FEEDS
+        if not warehouse.quarantine(feed).has(label)
+    ]
+    write_together(changes, label)
+
+
 def stage_backfill(
     feeds: Feeds, warehouse: Warehouse, as_of: date, batches: int
 ) -> Iterator[Write]:
     """Write the missing bars in ``batches`` of whole securities, for the caller to commit in turn.
 
-    Batches that an earlier attempt committed are skipped without reading the feeds.
+    The quarantines are committed ahead of the first batch. What an earlier attempt committed is
+    skipped without reading the feeds.
     """
-    windows = pending_windows(warehouse, as_of)
-    batch_no = F.pmod(F.xxhash64("security_id"), F.lit(batches)) + 1
-    for batch in range(1, batches + 1):
-        label = run_label(f"backfill-{batch}-of-{batches}", as_of)
+    _quarantine_once(feeds, warehouse, run_label("backfill", as_of))
+    windows = pending_windows(warehouse, warehouse.read("securities"), as_of)
+    for batch in range(batches):
+        label = run_label(f"backfill-{batch + 1}-of-{batches}", as_of)
         if warehouse.table("daily_bars").has(label):
             continue
-        bars = _new_bars(feeds, windows.where(batch_no == batch))
+        bars = new_bars(feeds, windows.where(hash_bucket("security_id", batches) == batch))
         table, rows, mode = warehouse.change("daily_bars", bars)
         yield table.stage(rows, mode, label)
 

@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 
 from equilake.functions.dates import fiscal_columns
 from equilake.functions.text import forecast_subject
+from equilake.jobs.screening import unusable_rows
 from equilake.operators.constraints import width_violations
-from equilake.operators.incremental import high_water_mark, join_load_window, load_windows
+from equilake.operators.incremental import (
+    day_span,
+    high_water_mark,
+    join_load_window,
+    load_windows,
+)
 from equilake.operators.revisions import last_write_wins
-from equilake.sources.feeds import Feeds
+from equilake.session import materialize
+from equilake.sources.feeds import Feeds, usable_rows
+from equilake.sources.scans import scan_forecasts
 from equilake.sources.schemas import PERIOD, REPORT, TABLES
 from equilake.sources.warehouse import Warehouse, run_label
 
@@ -36,29 +44,28 @@ def log_entries(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def new_forecasts(
-    forecasts: DataFrame, securities: DataFrame, stored: DataFrame, as_of: date
-) -> DataFrame:
+def new_forecasts(feeds: Feeds, securities: DataFrame, stored: DataFrame, as_of: date) -> DataFrame:
     """The log entries for what each security has announced since its last stored one.
 
     Versions compete only within a run, so a later revision is logged beside the forecast that it
-    revises.
+    revises. The feed is read once, and only over the days that some security still needs.
     """
     marks = high_water_mark(stored, "security_id", "published_on")
-    announced = join_load_window(forecasts, load_windows(securities, marks, as_of), "ann_date")
+    windows = materialize(load_windows(securities, marks, as_of), "load-windows")
+    recent = usable_rows(scan_forecasts(feeds, *day_span(windows)), "forecast")
+    announced = join_load_window(recent, windows, "ann_date")
     return log_entries(dedupe_forecasts(announced))
 
 
 def run(feeds: Feeds, warehouse: Warehouse, as_of: date) -> None:
     """Append the new forecasts. Over-long text is stored whole, and reported."""
-    entries = new_forecasts(
-        feeds.usable("forecast"), warehouse.read("securities"), warehouse.read("forecasts"), as_of
-    )
+    entries = new_forecasts(feeds, warehouse.read("securities"), warehouse.read("forecasts"), as_of)
+    entries = materialize(entries, "new-forecasts")
     too_long = width_violations(entries, [*PERIOD, "published_on"], TABLES["forecasts"].widths)
     warehouse.store(
         "forecasts",
         entries,
         run_label("forecasts", as_of),
-        quarantine={"forecast": feeds.rejected("forecast")},
+        quarantine={"forecast": unusable_rows(feeds, warehouse, "forecast")},
         reports={"forecasts_widths": too_long},
     )

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equilake.functions.dates import last_active_day
+from equilake.functions.dates import last_active_day, shift_days
 from equilake.operators.skew import join_summary
 
 
@@ -22,7 +22,7 @@ def high_water_mark(stored: DataFrame, key: str, day: str) -> DataFrame:
 
 def resume_day(without_mark: Column | str) -> Column:
     """The day after ``mark_date``, or the given first day for a key that has no mark."""
-    return F.coalesce(F.date_add("mark_date", 1), without_mark)
+    return F.coalesce(shift_days("mark_date", 1), without_mark)
 
 
 def drop_late_rows(feed: DataFrame, marks: DataFrame, key: str, day: str) -> DataFrame:
@@ -54,6 +54,12 @@ def load_windows(securities: DataFrame, marks: DataFrame, as_of: date) -> DataFr
     )
 
 
+def day_span(windows: DataFrame) -> tuple[date, date]:
+    """The first and the last day, as bounds for a scan. With no window, no day lies between."""
+    start, end = windows.agg(F.min("first_day"), F.max("last_day")).first()
+    return start or date.max, end or date.min
+
+
 def join_load_window(feed: DataFrame, windows: DataFrame, day: str) -> DataFrame:
     """The feed rows whose ``day`` lies in their own security's window."""
     inside = F.col(day).between(F.col("first_day"), F.col("last_day"))

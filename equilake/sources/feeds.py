@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.functions.codes import to_table_id
+from equilake.functions.codes import names_one_of, to_table_id
 from equilake.functions.dates import feed_date_sql, parse_feed_date
 from equilake.functions.numbers import nan_to_null
 from equilake.sources.schemas import FEEDS, INPUT_SCHEMAS, METRICS, VALUATION_HISTORY
@@ -25,6 +26,13 @@ def arrival_day(name: str) -> str:
     return "trade_date" if name == VALUATION_HISTORY else "landed_on"
 
 
+def security_column(name: str) -> str | None:
+    """The column that says which security a row is about, if the feed has one."""
+    if name == VALUATION_HISTORY:
+        return "security_id"
+    return {table_id: code for code, table_id in FEEDS[name].codes.items()}.get("security_id")
+
+
 def _has_codes(feed: str) -> str:
     return " AND ".join(f"{code} IS NOT NULL" for code in FEEDS[feed].codes) or "TRUE"
 
@@ -92,13 +100,15 @@ class Feeds:
     """A folder with one Parquet file or directory per feed, named ``<feed>.parquet``.
 
     ``landed_after`` and ``landed_by`` restrict every read to the rows that arrived in between,
-    which shows the feeds as a past run saw them.
+    which shows the feeds as a past run saw them. ``codes`` restricts the feeds that are about
+    securities to the chosen ones.
     """
 
     spark: SparkSession
     folder: str
     landed_by: date | None = None
     landed_after: date | None = None
+    codes: Collection[str] | None = None
 
     def landed(self, name: str) -> DataFrame:
         """A feed exactly as it landed, read with its declared schema."""
@@ -107,6 +117,8 @@ class Feeds:
             rows = rows.where(f"{arrival_day(name)} <= DATE '{self.landed_by}'")
         if self.landed_after:
             rows = rows.where(f"{arrival_day(name)} > DATE '{self.landed_after}'")
+        if self.codes is not None and (code := security_column(name)):
+            rows = rows.where(names_one_of(code, self.codes))
         return rows
 
     def typed(self, name: str) -> DataFrame:

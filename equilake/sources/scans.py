@@ -60,3 +60,8 @@ def scan_index_weights(feeds: Feeds, day: date) -> DataFrame:
 def scan_daily_feed(feeds: Feeds, name: str, start: date, end: date) -> DataFrame:
     """Quotes, adjustment factors, share counts or money flow from ``start`` through ``end``."""
     return feeds.landed(name).where(in_date_range("trade_date", start, end))
+
+
+def scan_forecasts(feeds: Feeds, start: date, end: date) -> DataFrame:
+    """The forecasts announced from ``start`` through ``end``."""
+    return feeds.landed("forecast").where(in_date_range("ann_date", start, end))

@@ -1,10 +1,13 @@
 import math
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
+from equilake.catalog import reports
 from equilake.jobs import daily_bars, securities
 from equilake.jobs.corrected_bars import REQUIRED_FEEDS, CorrectedBars, bar_parts
+from equilake.session import materialize
 from tests.builders import AS_OF, SECURITY, bar_feeds, day, listing, values
 
 
@@ -39,12 +42,30 @@ def test_repeats_multiply_and_bad_dates_are_quarantined(land, warehouse):
 
 def test_the_quarantine_grows_by_each_bad_row_once(land, warehouse):
     deliveries = []
-    for text, landed in (("first", 0), ("second", 1), ("same day", 1), ("later", 2)):
+    for text, landed in (("first", 0), ("second", 1), ("same", 1), ("later", 3), ("delayed", 2)):
         deliveries.append(bar_feeds(text, landed_on=day(landed)))
         if landed:
             load(land(**together(*deliveries)), warehouse)
     quarantined = values(warehouse.quarantine("daily").read(), "trade_date")
-    assert quarantined == ["first", "later", "same day", "second"]
+    assert quarantined == ["delayed", "first", "later", "same", "second"]
+
+
+def test_a_delayed_file_with_older_sequence_numbers_is_quarantined(land, warehouse):
+    on_time, delayed = bar_feeds("on time", src_seq=9), bar_feeds("delayed", src_seq=3)
+    for rows in (on_time, together(on_time, delayed), together(on_time, delayed)):
+        load(land(**rows), warehouse)
+    assert values(warehouse.quarantine("daily").read(), "src_seq") == [3, 9]
+
+
+@pytest.mark.parametrize("step", [None, "join_daily_feeds", "join_money_flow"])
+def test_few_copies_that_multiply_are_spread_over_tasks(spark, land, warehouse, step):
+    feeds = land(stock_basic=[listing()], **bar_feeds(*["20200106"] * 120, src_seq=1))
+    if step:
+        bars = materialize(reports()[step](spark, feeds.folder), step)
+    else:
+        bars = load(feeds, warehouse)
+    per_file = values(bars.groupBy(F.input_file_name()).count(), "count")
+    assert sum(per_file) == 120**3 and len(per_file) >= 6 and max(per_file) < 120**3 / 3
 
 
 def test_a_flood_of_copies_in_any_feed_is_spread_and_loses_no_bar(land, warehouse, group_limit):
@@ -93,7 +114,7 @@ def test_a_late_row_is_passed_over_but_a_new_security_gets_its_history(land, war
 
 def test_a_stopped_backfill_shows_whole_securities_and_resumes(land, warehouse):
     codes = [f"{number}.SZ" for number in range(12)]
-    rows = together(*[bar_feeds("20191231", "20200102", ts_code=code) for code in codes])
+    rows = together(*[bar_feeds("20191231", "20200102", "bad", ts_code=code) for code in codes])
     feeds = land(stock_basic=[listing(ts_code=code) for code in codes], **rows)
     securities.run(feeds, warehouse, AS_OF)
     table = warehouse.table("daily_bars")
@@ -109,6 +130,8 @@ def test_a_stopped_backfill_shows_whole_securities_and_resumes(land, warehouse):
     assert len(table.writes()) == 3 and set(committed) < set(values(table.read()))
     assert len(set(values(table.read(), "security_id", "trade_date"))) == 24
     assert len(set(values(table.read(), "id"))) == table.read().count() == 24
+    assert [len(warehouse.quarantine(feed).writes()) for feed in (*rows, "moneyflow")] == [1] * 4
+    assert values(warehouse.quarantine("daily").read(), "trade_date") == ["bad"] * 12
 
 
 def test_corrections_merge_in_any_order(spark, land, tmp_path):
