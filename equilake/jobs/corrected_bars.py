@@ -27,7 +27,7 @@ class CorrectedBars:
     """Bars that equal a rebuild from all rows, in whatever order the rows were merged.
 
     Each stored row remembers which delivery of each feed it holds, so a merge needs only the new
-    rows and rewrites only the months they fall in. A day that still lacks a required feed is
+    rows and rewrites only the days they fall in. A day that still lacks a required feed is
     stored too, but not shown.
     """
 
@@ -37,18 +37,18 @@ class CorrectedBars:
         arrivals = ", ".join(f"{arrival_column(feed)} bigint" for feed in feeds)
         schema = (
             f"security_id string, trade_date date, {doubles(self._names)}, {arrivals}, "
-            "inserted_in int, changed_in int, month date"
+            "inserted_in int, changed_in int"
         )
-        self.table = Table(spark, path, schema, partition_by="month")
+        self.table = Table(spark, path, schema, partition_by="trade_date")
 
     def merge(self, parts: DataFrame, label: str = "merge") -> None:
         """Take in ``bar_parts``. Merging the same rows again changes no measure."""
         incoming = latest_per_feed(parts, SECURITY_DAY, self._measures)
-        self.table.merge(self._with_month(incoming), self._combine, label)
+        self.table.merge(incoming, self._combine, label)
 
     def read(self) -> DataFrame:
         """The complete bars. ``change_kind`` says what the last merge did to each."""
-        last_merge = len(self.table.writes())
+        last_merge = self.table.next_number() - 1
         kind = (
             F.when(F.col("inserted_in") == last_merge, INSERTED)
             .when(F.col("changed_in") == last_merge, UPDATED)
@@ -64,7 +64,7 @@ class CorrectedBars:
         complete = " AND ".join(f"{arrival_column(feed)} IS NOT NULL" for feed in REQUIRED_FEEDS)
         same = " AND ".join(f"{name} <=> stored.{name}" for name in self._names)
         this_merge = self.table.next_number()
-        return self._with_month(merged).selectExpr(
+        return merged.selectExpr(
             "*",
             f"coalesce(stored.inserted_in, IF({complete}, {this_merge}, NULL)) AS inserted_in",
             f"IF({same}, stored.changed_in, {this_merge}) AS changed_in",
@@ -75,7 +75,3 @@ class CorrectedBars:
         is_newer = f"stored.{arrival} IS NULL OR incoming.{arrival} > stored.{arrival}"
         names = [arrival, *self._measures[feed]]
         return [f"IF({is_newer}, incoming.{name}, stored.{name}) AS {name}" for name in names]
-
-    @staticmethod
-    def _with_month(bars: DataFrame) -> DataFrame:
-        return bars.withColumn("month", F.trunc("trade_date", "month"))

@@ -24,13 +24,21 @@ def value_counts(
     and ``group_size`` all rows of the group. Given a ``position``, only the value that stands
     there is returned, and only its slice is sorted.
     """
-    ascending = [F.asc_nulls_last(name) for name in order]
     distinct = rows.groupBy(*group, *order).agg(F.count("*").alias("ties"))
-    sliced = slice_in_order(distinct, *group, *ascending)
+    return accumulate_ties(distinct, group, order, position)
+
+
+def ties_before(window: WindowSpec) -> Column:
+    """The sum of ``ties`` over the earlier rows of an ordered window."""
+    return F.sum("ties").over(window) - F.col("ties")
 
-    def ties_before(window: WindowSpec) -> Column:
-        return F.sum("ties").over(window) - F.col("ties")
 
+def accumulate_ties(
+    distinct: DataFrame, group: Sequence[str], order: Sequence[str], position: Column | None = None
+) -> DataFrame:
+    """``value_counts`` for rows that are distinct already, and carry their ``ties``."""
+    ascending = [F.asc_nulls_last(name) for name in order]
+    sliced = slice_in_order(distinct, *group, *ascending)
     wanted = F.lit(True) if position is None else holds_position(position)
     whole_group = Window.partitionBy(*group)
     slices = (

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equilake.functions.numbers import gate_rank, percent_rank, ratio_to_median
-from equilake.operators.ranking import holds_position, value_counts
+from equilake.operators.ranking import accumulate_ties, holds_position, ties_before, value_counts
 from equilake.operators.skew import by_group_size, join_small_summary
 from equilake.sources.schemas import METRICS
 
@@ -90,7 +90,10 @@ def summarise_counts(
     history: DataFrame, counts: DataFrame, carry_forward: Collection[str] = CARRY_FORWARD
 ) -> DataFrame:
     """``summarise_history`` for histories of any size, given their ``metric_counts``."""
-    sought = history.groupBy("security_id").agg(*landmarks(carry_forward))
+    return _locate(history.groupBy("security_id").agg(*landmarks(carry_forward)), counts)
+
+
+def _locate(sought: DataFrame, counts: DataFrame) -> DataFrame:
     found = [F.max("row_count").alias("row_count")]
     for metric in METRICS:
         of_metric = F.col("metric") == metric
@@ -135,3 +138,49 @@ def score_history(history: DataFrame, carry_forward: Collection[str] = CARRY_FOR
     """The ``row_count`` and the eight scores of every security that has a history."""
     summary = summarise_history(history, carry_forward)
     return summary.select("security_id", "row_count", *score_columns())
+
+
+def add_to_histograms(histograms: DataFrame, history: DataFrame) -> DataFrame:
+    """The histograms after counting more rows of history.
+
+    A histogram has a row per security, ``metric`` and ``value``, with the number of its ``ties``
+    and the ``trade_date`` and ``bar_id`` of the last of them.
+    """
+    arrived = history.unpivot(["security_id", "trade_date", "bar_id"], METRICS, "metric", "value")
+    arrived = arrived.withColumn("ties", F.lit(1))
+    return (
+        histograms.select(*arrived.columns)
+        .union(arrived)
+        .groupBy("security_id", "metric", "value")
+        .agg(F.sum("ties").alias("ties"), F.max(recency()).alias("last"))
+        .select("security_id", "metric", "value", "ties", "last.*")
+    )
+
+
+def _histogram_landmarks(carry_forward: Collection[str]) -> list[Column]:
+    value, ties = F.col("value"), F.col("ties")
+    columns = {"row_count": F.sum(F.when(F.col("metric") == METRICS[0], ties))}
+    for metric in METRICS:
+        own = F.col("metric") == metric
+        rated = own & value.isNotNull() if metric in carry_forward else own
+        columns[f"{metric}_not_positive"] = F.sum(F.when(own & (value <= 0), ties).otherwise(0))
+        columns[f"{metric}_positive"] = F.sum(F.when(own & (value > 0), ties).otherwise(0))
+        columns[f"{metric}_last"] = F.max_by(value, F.when(own, recency()))
+        columns[f"{metric}_latest"] = F.max_by(value, F.when(rated, recency()))
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def score_histograms(
+    histograms: DataFrame, carry_forward: Collection[str] = CARRY_FORWARD
+) -> DataFrame:
+    """``score_history`` of the rows that the histograms have counted."""
+    series = ["security_id", "metric"]
+    ascending = Window.partitionBy(*series).orderBy(F.asc_nulls_last("value"))
+    counts = by_group_size(
+        histograms.select(*series, "value", "ties"),
+        series,
+        whole=lambda part: part.withColumn("rows_below", ties_before(ascending)),
+        sliced=lambda part: accumulate_ties(part, series, ["value"]).drop("group_size"),
+    )
+    sought = histograms.groupBy("security_id").agg(*_histogram_landmarks(carry_forward))
+    return _locate(sought, counts).select("security_id", "row_count", *score_columns())

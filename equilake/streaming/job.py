@@ -7,8 +7,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from equilake.session import default_settings
+from equilake.session import default_settings, scratch_scope
 from equilake.sources.schemas import INPUT_SCHEMAS
+from equilake.sources.tables import Table
 
 # Keeps running aggregates on the executors' disks instead of in their heaps.
 STATE_ON_DISK = {
@@ -18,6 +19,10 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Tables that are kept per index or security are cut into this many hash buckets by default. The
+# number must stay the same for as long as a job's folder is in use.
+BUCKETS = 32
+
 
 class StreamJob(ABC):
     """Follows the Parquet files in ``<landing_dir>/<feed>.parquet/`` and keeps a table current.
@@ -73,11 +78,20 @@ class StreamJob(ABC):
         """Take in every file that has arrived since the last run, then stop."""
         self.start(landing_dir, files_per_batch=files_per_batch).awaitTermination()
 
+    def compact(self) -> None:
+        """Rewrite each table in one piece, so that reads stay quick. The job must be stopped."""
+        for table in self._tables():
+            table.compact()
+
+    def _tables(self) -> list[Table]:
+        return [each for each in vars(self).values() if isinstance(each, Table)]
+
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Each further look at a stateful batch would load and commit its state again.
         if self.stateful:
             batch.persist()
         try:
-            self.store(batch, f"batch-{batch_id}")
+            with scratch_scope():
+                self.store(batch, f"batch-{batch_id}")
         finally:
             batch.unpersist()

@@ -3,36 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from equilake.operators.revisions import latest_delivery
+from equilake.operators.skew import hash_bucket
 from equilake.operators.snapshots import latest_snapshots
 from equilake.sources.feeds import usable_rows
 from equilake.sources.schemas import MEMBER
 from equilake.sources.tables import Table
-from equilake.streaming.job import StreamJob
+from equilake.streaming.job import BUCKETS, StreamJob
 
 
 class IndexMembers(StreamJob):
     """Every index's newest snapshot, which may arrive spread over several batches.
 
     A newer snapshot replaces the older one wholly, so members that left disappear. An index that
-    stops publishing keeps its last snapshot.
+    stops publishing keeps its last snapshot. A batch rewrites only the buckets of its own indices.
     """
 
     feeds = ("index_weight",)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         super().__init__(spark, folder)
+        self.buckets = buckets
         self.members = Table(
             spark,
             f"{folder}/members",
-            "index_id string, security_id string, trade_date date, weight double, src_seq bigint",
+            "index_id string, security_id string, trade_date date, weight double, src_seq bigint, "
+            "bucket int",
+            partition_by="bucket",
         )
 
     def transform(self, landed: DataFrame) -> DataFrame:
-        return usable_rows(landed, "index_weight").drop("landed_on")
+        weights = usable_rows(landed, "index_weight").drop("landed_on")
+        return weights.withColumn("bucket", hash_bucket("index_id", self.buckets))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        newest = latest_snapshots(self.members.read().unionByName(batch))
-        self.members.replace(latest_delivery(newest, MEMBER), label)
+        def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            return latest_delivery(latest_snapshots(stored.unionByName(arrived)), MEMBER)
+
+        self.members.merge(batch, newest, label)
 
     def read(self) -> DataFrame:
-        return self.members.read().drop("src_seq").withColumnRenamed("trade_date", "snapshot_date")
+        members = self.members.read().drop("src_seq", "bucket")
+        return members.withColumnRenamed("trade_date", "snapshot_date")

@@ -13,6 +13,9 @@ from equilake.sources.schemas import DAILY_FEEDS, SECURITY_DAY, TYPED_QUOTES
 from equilake.sources.tables import APPEND, Change, Table, write_together
 from equilake.streaming.job import StreamJob
 
+# Delivered quotes are stored in ranges of 2 ** 20 sequence numbers.
+SEQ_RANGE_BITS = 20
+
 
 class DailyBars(StreamJob):
     """Complete bars from four feeds whose rows for a day arrive at different times.
@@ -36,30 +39,35 @@ class DailyBars(StreamJob):
     def read(self) -> DataFrame:
         return self.bars.read().drop("change_kind")
 
+    def _tables(self) -> list[Table]:
+        return [self.bars.table]
+
 
 class DedupedQuotes(StreamJob):
     """Every delivered quote exactly once, in a typed table or else in a quarantine.
 
-    A batch is checked against the stored rows in its own range of ``src_seq``. That column rises
-    with arrival, so Parquet statistics rule out nearly all older files.
+    Both are partitioned by ranges of ``src_seq``, and a batch is checked only against the ranges
+    that it has rows in. One old redelivery therefore costs one range more.
     """
 
     feeds = ("daily",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.quotes = Table(spark, f"{folder}/quotes", TYPED_QUOTES)
-        self.quarantine = Table(spark, f"{folder}/quarantine", f"verdict string, {TYPED_QUOTES}")
+        typed = f"{TYPED_QUOTES}, seq_range bigint"
+        self.quotes = Table(spark, f"{folder}/quotes", typed, "seq_range")
+        self.quarantine = Table(
+            spark, f"{folder}/quarantine", f"verdict string, {typed}", "seq_range"
+        )
 
     def transform(self, landed: DataFrame) -> DataFrame:
-        return typed_rows(landed.withColumn("verdict", rejection_reason("daily")), "daily")
+        judged = typed_rows(landed.withColumn("verdict", rejection_reason("daily")), "daily")
+        return judged.withColumn("seq_range", F.shiftright("src_seq", SEQ_RANGE_BITS))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        in_range = F.col("src_seq").between(*batch.agg(F.min("src_seq"), F.max("src_seq")).first())
-
         def unseen(table: Table, rows: DataFrame) -> Change:
-            fresh = rows.distinct().join(table.read().where(in_range), "src_seq", "left_anti")
-            return Change(table, fresh, APPEND)
+            fresh = rows.distinct().join(table.read_partitions_of(batch), "src_seq", "left_anti")
+            return Change(table, fresh.hint("rebalance", "seq_range"), APPEND)
 
         rejected = F.col("verdict").isNotNull()
         good, bad = batch.where(~rejected), batch.where(rejected)
@@ -68,7 +76,7 @@ class DedupedQuotes(StreamJob):
     def read(self) -> DataFrame:
         good = self.quotes.read()
         both = good.withColumn("verdict", F.lit(OK)).unionByName(self.quarantine.read())
-        return both.select("src_seq", "verdict", *good.drop("src_seq").columns)
+        return both.select("src_seq", "verdict", *good.drop("src_seq", "seq_range").columns)
 
 
 class LatestQuotes(StreamJob):
@@ -114,7 +122,7 @@ class WeeklyMarketTotals(StreamJob):
     """Weekly traded volume and amount per exchange suffix.
 
     A correction has to take back what the earlier row added, so the current quote of every day
-    is stored too. The months that a batch touches are totalled afresh from those.
+    is stored too. The weeks that a batch touches are totalled afresh from those.
     """
 
     feeds = ("daily",)
@@ -126,14 +134,15 @@ class WeeklyMarketTotals(StreamJob):
             spark,
             f"{folder}/quotes",
             "security_id string, trade_date date, src_seq bigint, vol double, amount double, "
-            "week_start date, month date",
-            partition_by="month",
+            "week_start date",
+            partition_by="week_start",
         )
         self.totals = Table(
             spark,
             f"{folder}/totals",
             "week_start date, suffix string, quote_count bigint, security_count bigint, "
-            "volume double, amount double",
+            "volume double, amount double, year int",
+            partition_by="year",
         )
 
     def transform(self, landed: DataFrame) -> DataFrame:
@@ -141,7 +150,6 @@ class WeeklyMarketTotals(StreamJob):
             usable_rows(landed, "daily")
             .select(*SECURITY_DAY, "src_seq", "vol", "amount")
             .withColumn("week_start", F.trunc("trade_date", "week"))
-            .withColumn("month", F.trunc("week_start", "month"))
         )
 
     def store(self, batch: DataFrame, label: str) -> None:
@@ -158,7 +166,7 @@ class WeeklyMarketTotals(StreamJob):
                 F.sum(finite("amount") * YUAN_PER_AMOUNT_UNIT).alias("amount"),
             )
         )
-        self.totals.upsert(totals, self._KEY, label)
+        self.totals.upsert(totals.withColumn("year", F.year("week_start")), self._KEY, label)
 
     def read(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().drop("year")

@@ -2,40 +2,55 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equilake.operators.incremental import restrict_to_universe
-from equilake.operators.scoring import score_history
-from equilake.session import materialize
+from equilake.operators.scoring import add_to_histograms, score_histograms
+from equilake.operators.skew import hash_bucket
 from equilake.sources.feeds import usable_history
-from equilake.sources.schemas import INPUT_SCHEMAS, SCORES, VALUATION_HISTORY, doubles
-from equilake.sources.tables import Table
-from equilake.streaming.job import StreamJob
+from equilake.sources.schemas import SCORES, VALUATION_HISTORY, doubles
+from equilake.sources.tables import REPLACE_PARTITIONS, Table
+from equilake.streaming.job import BUCKETS, StreamJob
 
 
 class ValuationScores(StreamJob):
     """The eight valuation scores of every security that has a history.
 
-    An exact median needs every past value, which is a table's worth of state. So the history is
-    kept as a table, and a batch rescores the securities that it has rows for.
+    An exact median needs no more of the past than how often each value occurred. Those counts are
+    kept in hash buckets of securities, and a batch reads, rewrites and rescores only its own.
     """
 
     feeds = (VALUATION_HISTORY,)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         super().__init__(spark, folder)
-        self.history = Table(spark, f"{folder}/history", INPUT_SCHEMAS[VALUATION_HISTORY])
+        self.buckets = buckets
+        self.histograms = Table(
+            spark,
+            f"{folder}/histograms",
+            "security_id string, metric string, value double, ties bigint, trade_date date, "
+            "bar_id bigint, bucket int",
+            partition_by="bucket",
+        )
         self.scores = Table(
-            spark, f"{folder}/scores", f"security_id string, row_count bigint, {doubles(SCORES)}"
+            spark,
+            f"{folder}/scores",
+            f"security_id string, row_count bigint, {doubles(SCORES)}, bucket int",
+            partition_by="bucket",
         )
 
     def transform(self, landed: DataFrame) -> DataFrame:
-        return usable_history(landed)
+        return self._with_bucket(usable_history(landed))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        if not self.history.has(label):
-            self.history.append(batch, label)
-        touched = materialize(batch.select("security_id").distinct(), "touched-securities")
-        scores = score_history(restrict_to_universe(self.history.read(), touched))
-        self.scores.upsert(scores, ["security_id"], label)
+        counted = self.histograms.last_write()
+        if not counted or counted.label != label:
+            self.histograms.merge(
+                batch, lambda old, new: self._with_bucket(add_to_histograms(old, new)), label
+            )
+        scores = self._with_bucket(score_histograms(self.histograms.read_partitions_of(batch)))
+        in_large_files = scores.hint("rebalance", "bucket")
+        self.scores.commit(self.scores.stage(in_large_files, REPLACE_PARTITIONS, label))
 
     def read(self) -> DataFrame:
-        return self.scores.read()
+        return self.scores.read().drop("bucket")
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", hash_bucket("security_id", self.buckets))

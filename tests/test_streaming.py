@@ -8,11 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from equilake import cli
+from equilake.session import scratch_root
+from equilake.sources.tables import Table
 from equilake.specs import sql_for
 from equilake.streaming.members import IndexMembers
 from equilake.streaming.quotes import LatestQuotes
 from equilake.streaming.reports import Financials
-from tests.builders import day, feed_table, statements, values, weight
+from equilake.streaming.valuation import ValuationScores
+from tests.builders import day, feed_table, statements, values, weight, ymd
 from tests.compare import assert_same_rows, run_sql
 
 DELIVERIES = 3
@@ -94,3 +97,58 @@ def test_members_that_left_disappear_and_late_rows_change_nothing(spark, tmp_pat
     job = IndexMembers(spark, f"{tmp_path}/streams/index_members")
     assert values(job.read(), "security_id") == ["idle", "joined", "slow"]
     assert len(job.members.writes()) == 4
+
+
+def spread_rows(feed: str, numbers) -> list[dict]:
+    """Rows that differ in security, index, week and range of sequence numbers."""
+    return [
+        {
+            **dict.fromkeys(("src_seq", "bar_id"), number << 24),
+            **dict.fromkeys(("ts_code", "security_id", "index_code", "con_code"), f"{number}.SZ"),
+            "trade_date": (day if feed == "valuation_history" else ymd)(400 * number),
+        }
+        for number in numbers
+    ]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["daily_bars", "dedupe_quotes", "weekly_market_totals", "index_members", "valuation_scores"],
+)
+def test_a_one_row_batch_touches_only_its_own_partitions(spark, tmp_path, monkeypatch, name):
+    job, opened, read = cli.STREAMS[name](spark, f"{tmp_path}/job"), set(), Table._read
+
+    def take(*numbers) -> set[Path]:
+        for feed in job.feeds:
+            deliver(tmp_path, feed, feed_table(feed, spread_rows(feed, numbers)))
+        job.catch_up(str(tmp_path))
+        return {file.parent for file in tmp_path.glob("job/*/write=*/*/*.parquet")}
+
+    before = take(*range(8))
+    monkeypatch.setattr(Table, "_read", lambda *args: opened.update(args[1]) or read(*args))
+    written = take(3) - before
+
+    touched = {(folder.parts[-3], folder.name) for folder in written | set(map(Path, opened))}
+    assert opened and len(before) >= 6 and len(touched) == len(dict(touched))
+    rows = values(job.read())
+    job.compact()
+    assert values(job.read()) == rows
+
+
+def test_scratch_space_does_not_grow_with_the_batches(spark, tmp_path):
+    for row in spread_rows("index_weight", range(20)):
+        deliver(tmp_path, "index_weight", feed_table("index_weight", [row]))
+    before = set(Path(scratch_root(spark)).iterdir())
+    job = IndexMembers(spark, f"{tmp_path}/job")
+    job.catch_up(str(tmp_path), files_per_batch=1)
+    assert len(job.members.writes()) == job.read().count() == 20
+    assert set(Path(scratch_root(spark)).iterdir()) == before
+
+
+def test_oversized_histograms_give_the_same_scores(spark, damaged_dir, tmp_path, group_limit):
+    (feed,) = ValuationScores.feeds
+    deliver(tmp_path, feed, pq.read_table(f"{damaged_dir}/{feed}.parquet"))
+    job = ValuationScores(spark, f"{tmp_path}/job", buckets=2)
+    with group_limit(450):
+        job.catch_up(str(tmp_path))
+    assert_same_rows(job.read().toArrow(), run_sql(sql_for("stream_valuation_scores"), damaged_dir))
