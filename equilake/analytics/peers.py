@@ -1,210 +1,138 @@
 """Each security's most similar securities in the whole market, without comparing all pairs.
 
-Return vectors are clustered into cells, and a security is compared only with the members of its
-nearest cells (an inverted-file search). How many cells that takes is measured, not assumed: a
-sample of securities is searched exactly, and the search is made as deep as that sample needs.
+The market is put in several orders in which similar securities tend to stand close. Each order is
+cut into blocks of even size, and only the members of a block are compared. The first orders come
+from random hyperplanes (Charikar, 2002). Later ones bring together securities whose peers have
+peers in common, which is where better ones are likeliest to be found (Dong, Charikar and Li, 2011).
+The search ends when a pass gains next to nothing. Every pass costs the same per security, whatever
+the size of the market and however many securities are copies of each other.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equilake.analytics.comovement import MIN_RETURNS
 from equilake.analytics.series import daily_returns
-from equilake.operators.revisions import union_feeds
-from equilake.operators.skew import join_summary, spread
-from equilake.operators.tiles import block_of
-from equilake.operators.vectors import MATRIX_ROWS, ReturnVectors, unit_vectors
+from equilake.operators.ranking import rank_within
+from equilake.operators.skew import spread
+from equilake.operators.vectors import ReturnVectors, unit_vectors
 from equilake.session import materialize
 from equilake.sources.feeds import Feeds
+from equilake.sources.tables import empty_frame
 
 PEERS = 5
 
-# How far the mean similarity of the sample's peers may fall below that of its true best peers.
-SIMILARITY_LOSS = 0.02
-SAMPLE_SIZE = 256
+ORDERS_PER_PASS = 6
+BLOCK_SIZE = 128
 
-# The securities a cell should hold, and the most numbers that all cell centres together may hold.
-CELL_SIZE = 64
-CENTRE_VALUES = 2_000_000
-TRAINING_PASSES = 3
+# The rise in mean similarity below which no further pass is made.
+MIN_GAIN = 0.003
 
-# With fewer cells than this, clustering costs more than it saves.
-MIN_CELLS = 8
+# Hyperplanes are mixed from this many securities, so they cut where the market varies most.
+PLANE_SAMPLE = 256
+_KEY_BITS = 64
+_HOPS = 2
 
-_TILE = ["cell", "seeker_block", "peer_block"]
 _PAIRS = "security_id string, peer_id string, similarity double"
 
 
-def _best(similarities: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of each row's ``count`` highest values, leaving out minus infinity."""
-    count = min(count, similarities.shape[1])
-    columns = np.argpartition(-similarities, count - 1, axis=1)[:, :count].ravel()
-    rows = np.repeat(np.arange(len(similarities)), count)
-    allowed = similarities[rows, columns] > -np.inf
-    return rows[allowed], columns[allowed]
-
-
-def _similarities(
-    seekers: np.ndarray, seeker_ids: pa.Array, peers: np.ndarray, peer_ids: pa.Array
-) -> np.ndarray:
-    """The dot product of each seeker with each peer, and minus infinity with itself."""
-    similarities = seekers @ peers.T
-    itself = pc.index_in(seeker_ids, peer_ids).fill_null(-1).to_numpy()
-    similarities[itself >= 0, itself[itself >= 0]] = -np.inf
-    return similarities
-
-
-def train_centres(vectors: ReturnVectors, cells: int) -> np.ndarray:
-    """Cell centres by spherical k-means, with one Spark pass per step. Empty cells are given up."""
-    _, centres = vectors.sample(cells, seed=1)
-    for _ in range(TRAINING_PASSES):
-
-        def cell_sums(matrix: np.ndarray, centres: np.ndarray = centres) -> np.ndarray:
-            home = (matrix @ centres.T).argmax(axis=1)
-            return np.equal.outer(np.arange(len(centres)), home) @ matrix
-
-        sums = vectors.sum(cell_sums).reshape(centres.shape)
-        sums = sums[sums.any(axis=1)]
-        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return centres
-
-
-def search_depth(vectors: ReturnVectors, centres: np.ndarray, peers: int) -> int:
-    """The fewest nearest cells to search so that a sample loses at most ``SIMILARITY_LOSS``."""
-    sample_ids, sample = vectors.sample(SAMPLE_SIZE, seed=2)
-    cell_ranks = (-(sample @ centres.T)).argsort(axis=1).argsort(axis=1)
-    depths = [2**power for power in range(math.ceil(math.log2(len(centres))))] + [len(centres)]
-
-    def best_per_depth(series: pa.RecordBatch, matrix: np.ndarray) -> pa.RecordBatch:
-        similarities = _similarities(sample, pa.array(sample_ids), matrix, series["security_id"])
-        ranks = cell_ranks[:, (matrix @ centres.T).argmax(axis=1)]
-        reached = np.concatenate([np.where(ranks < d, similarities, -np.inf) for d in depths])
-        rows, columns = _best(reached, peers)
-        return pa.record_batch({"search": rows, "similarity": reached[rows, columns]})
-
-    best_first = Window.partitionBy("search").orderBy(F.desc("similarity"))
-    totals = (
-        vectors.map(best_per_depth, "search bigint, similarity double")
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= peers)
-        .groupBy(F.floor(F.col("search") / len(sample)))
-        .agg(F.sum(F.col("similarity") + 1))
-    )
-    # Shifted by 1, so that a peer which is not found counts as the worst one possible.
-    reached = {depths[level]: total / (len(sample) * peers) for level, total in totals.collect()}
-    return min(d for d in reached if reached[len(centres)] - reached[d] <= SIMILARITY_LOSS)
+def _hyperplane_keys(vectors: ReturnVectors) -> DataFrame:
+    """Each security's sort ``keys``, one per order: on which side of 64 planes it lies."""
+    sample = vectors.sample(PLANE_SAMPLE, seed=1)
+    centre = sample.mean(axis=0)
+    mixture = np.random.default_rng(1).normal(size=(len(sample), ORDERS_PER_PASS * _KEY_BITS))
+    planes = (sample - centre).T @ mixture
 
+    def sides(series: pa.RecordBatch, matrix: np.ndarray) -> pa.RecordBatch:
+        keys = np.packbits((matrix - centre) @ planes > 0, axis=1).view(">i8").astype(np.int64)
+        return pa.record_batch({"security_id": series["security_id"], "keys": list(keys)})
 
-def _routes(vectors: ReturnVectors, cells: int, peers: int) -> DataFrame:
-    """Each security with the cells it searches, and once more with the cell where it ``is_peer``.
-
-    Of many securities with the same returns, only the first few could ever be chosen as peers, so
-    the others just search.
-    """
-    centres = train_centres(vectors, cells)
-    depth = search_depth(vectors, centres, peers)
-
-    def nearest_cells(series: pa.RecordBatch, matrix: np.ndarray) -> pa.RecordBatch:
-        closeness = matrix @ centres.T
-        _, nearest = _best(closeness, depth)
-        return pa.record_batch(
-            {
-                "security_id": series["security_id"],
-                "fingerprint": series["fingerprint"],
-                "cell": closeness.argmax(axis=1),
-                "searched": pa.ListArray.from_arrays(np.arange(len(series) + 1) * depth, nearest),
-            }
-        )
-
-    schema = "security_id string, fingerprint bigint, cell bigint, searched array<bigint>"
-    placed = materialize(vectors.map(nearest_cells, schema), "cell-routes")
-    copy_no = F.row_number().over(Window.partitionBy("fingerprint").orderBy("security_id"))
-    return _with_roles(
-        seekers=placed.withColumn("cell", F.explode("searched")),
-        offered=placed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= peers + 1),
-    )
+    return vectors.map(sides, "security_id string, keys array<bigint>")
 
 
-def _with_roles(seekers: DataFrame, offered: DataFrame) -> DataFrame:
-    return union_feeds(
-        rows.select("security_id", "cell", F.lit(is_peer).alias("is_peer"))
-        for rows, is_peer in ((seekers, False), (offered, True))
-    )
+def _neighbourhood_keys(found: DataFrame, seed: int) -> DataFrame:
+    """Sort ``keys``: the least hash among a security's peers' peers, then among its peers."""
+    orders = range(ORDERS_PER_PASS)
+    links = found.select("security_id", F.explode(F.array("security_id", "peer_id")).alias("near"))
+    draws = [F.array(F.xxhash64(F.lit(seed), F.lit(order), "near")) for order in orders]
+    reached = links.withColumn("keys", F.array(*draws))
+    for hop in range(1, _HOPS + 1):
+        own = F.max(F.when(F.col("near") == F.col("security_id"), F.col("keys")))
+        wider = [F.array_prepend(own[order], F.min(F.col("keys")[order][0])) for order in orders]
+        keys = reached.groupBy("security_id").agg(F.array(*wider).alias("keys"))
+        if hop < _HOPS:
+            reached = links.join(materialize(keys, "reach").toDF("near", "keys"), "near")
+    return keys
 
 
-def _search(vectors: ReturnVectors, routes: DataFrame, peers: int) -> DataFrame:
-    """The best ``peers`` among the ``is_peer`` securities of a cell, for the others routed there.
+def _compare_blocks(
+    vectors: ReturnVectors, keys: DataFrame, peers: int, block_size: int
+) -> DataFrame:
+    """Each security's best ``peers`` within its block of every order.
 
-    A crowded cell is cut into tiles, so no task holds more than two blocks of vectors.
+    A block has at least half of ``block_size`` members, or else the whole market.
     """
-    days, is_peer = vectors.days, F.col("is_peer")
-
-    def search_tile(tile: pa.Table) -> pa.Table:
-        sides = [tile.filter(side) for side in (~pc.field("is_peer"), pc.field("is_peer"))]
-        seekers, found = (side["security_id"].combine_chunks() for side in sides)
-        seeking, offered = (unit_vectors(side, days) for side in sides)
-        similarities = _similarities(seeking, seekers, offered, found)
-        rows, columns = _best(similarities, peers)
-        return pa.table(
-            {
-                "security_id": seekers.take(rows),
-                "peer_id": found.take(columns),
-                "similarity": similarities[rows, columns],
-            }
-        )
-
-    sides = {"seeker_block": ~is_peer, "peer_block": is_peer}
-    blocks = routes.groupBy("cell").agg(
-        *[F.ceil(F.count_if(side) / MATRIX_ROWS).alias(f"{name}s") for name, side in sides.items()]
+    days = vectors.days
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by("security_id")
+        ids, matrix = block["security_id"], unit_vectors(block, days)
+        similarities = matrix @ matrix.T
+        np.fill_diagonal(similarities, -np.inf)
+        best = np.argsort(-similarities, axis=1, kind="stable")[:, : min(peers, len(ids) - 1)]
+        rows, columns = np.repeat(np.arange(len(ids)), best.shape[1]), best.ravel()
+        pairs = [ids.take(rows), ids.take(columns), similarities[rows, columns]]
+        return pa.table(pairs, ["security_id", "peer_id", "similarity"])
+
+    placed = keys.select("security_id", F.posexplode("keys").alias("order", "key"))
+    ranked = rank_within(materialize(placed, "sort-keys"), ["order"], ["key", "security_id"])
+    blocks = math.ceil(vectors.count / block_size)
+    block = F.col("order").cast("long") * blocks + F.expr(f"rows_below * {blocks} DIV group_size")
+    members = (
+        ranked.select("security_id", block.alias("block"))
+        .join(vectors.series, "security_id")
+        .transform(spread, "block")
     )
-    tiles = join_summary(routes, blocks.where("seeker_blocks > 0 AND peer_blocks > 0"), ["cell"])
-    for name, side in sides.items():
-        own = F.array(block_of("security_id", f"{name}s"))
-        every = F.sequence(F.lit(0), F.col(f"{name}s") - 1)
-        tiles = tiles.withColumn(name, F.explode(F.when(side, own).otherwise(every)))
-    tiles = spread(tiles.join(vectors.series, "security_id"), *_TILE)
+    return members.groupBy("block").applyInArrow(compare, _PAIRS)
 
+
+def _keep_best(pairs: DataFrame, peers: int) -> DataFrame:
     best_first = Window.partitionBy("security_id").orderBy(F.desc("similarity"), "peer_id")
     return (
-        tiles.groupBy(*_TILE)
-        .applyInArrow(search_tile, _PAIRS)
+        pairs.repartition("security_id")
+        .groupBy("security_id", "peer_id")
+        .agg(F.max("similarity").alias("similarity"))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= peers)
         .select("security_id", "place", "peer_id", "similarity")
     )
 
 
-def _search_everywhere(vectors: ReturnVectors, seekers: DataFrame, peers: int) -> DataFrame:
-    in_one_cell = [rows.withColumn("cell", F.lit(0)) for rows in (seekers, vectors.series)]
-    return _search(vectors, _with_roles(*in_one_cell), peers)
-
-
-def nearest_peers(returns: DataFrame, peers: int = PEERS, cell_size: int = CELL_SIZE) -> DataFrame:
-    """About the most similar ``peers`` of every security, each with its exact ``similarity``.
-
-    A market of a few hundred is searched exactly, and so is any security whose nearest cells hold
-    too few others.
-    """
+def nearest_peers(
+    returns: DataFrame, peers: int = PEERS, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """About the most similar ``peers`` of every security, each with its exact ``similarity``."""
+    if block_size < 2 * (peers + 1):
+        raise ValueError("Half a block must hold a security and all its peers")
     vectors = ReturnVectors.of(returns, MIN_RETURNS)
-    if vectors.count < cell_size * MIN_CELLS:
-        return _search_everywhere(vectors, vectors.series, peers)
-
-    cells = min(math.ceil(vectors.count / cell_size), max(2, CENTRE_VALUES // len(vectors.days)))
-    found = materialize(_search(vectors, _routes(vectors, cells, peers), peers), "peers")
-
-    served = found.where(F.col("place") == peers).select("security_id")
-    unserved = vectors.series.select("security_id").join(served, "security_id", "left_anti")
-    if unserved.isEmpty():
+    found = _keep_best(empty_frame(returns.sparkSession, _PAIRS), peers)
+    if vectors.count < 2:
         return found
-    complete = found.join(served, "security_id", "left_semi")
-    return complete.unionByName(_search_everywhere(vectors, unserved, peers))
+    keys, before = _hyperplane_keys(vectors), -math.inf
+    for pass_no in count():
+        offered = _compare_blocks(vectors, keys, peers, block_size)
+        found = materialize(_keep_best(found.drop("place").union(offered), peers), "peers")
+        (mean,) = found.agg(F.avg(F.nanvl("similarity", F.lit(0.0)))).first()
+        if mean - before < MIN_GAIN:
+            return found
+        keys, before = _neighbourhood_keys(found, pass_no), mean
 
 
 def approx_correlated_peers(spark: SparkSession, feed_dir: str) -> DataFrame:

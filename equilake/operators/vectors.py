@@ -22,19 +22,14 @@ MATRIX_ROWS = 2048
 
 
 def return_series(returns: DataFrame, min_returns: int) -> DataFrame:
-    """One row per security with enough returns: its ``days`` and the ``returns`` on them.
-
-    Securities with the same returns, to about seven digits, have the same ``fingerprint``.
-    """
+    """One row per security with enough returns: its ``days`` and the ``returns`` on them."""
     point = F.struct(F.unix_date("trade_date").alias("day"), "daily_return")
-    fingerprint = F.bit_xor(F.xxhash64("trade_date", F.col("daily_return").cast("float")))
     return (
         returns.groupBy("security_id")
-        .agg(F.collect_list(point).alias("points"), fingerprint.alias("fingerprint"))
+        .agg(F.collect_list(point).alias("points"))
         .where(F.size("points") >= min_returns)
         .select(
             "security_id",
-            "fingerprint",
             F.col("points.day").alias("days"),
             F.col("points.daily_return").alias("returns"),
         )
@@ -109,10 +104,10 @@ class ReturnVectors:
         totals = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
         return totals.sort_by("cell")["total"].to_numpy()
 
-    def sample(self, size: int, seed: int) -> tuple[list[str], np.ndarray]:
-        """The ids and unit vectors of ``size`` securities, the same ones on every run."""
+    def sample(self, size: int, seed: int) -> np.ndarray:
+        """The unit vectors of ``size`` securities, the same ones on every run."""
         drawn = self.series.orderBy(F.xxhash64(F.lit(seed), "security_id")).limit(size).toArrow()
-        return drawn["security_id"].to_pylist(), unit_vectors(drawn, self.days)
+        return unit_vectors(drawn, self.days)
 
 
 def _recut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -127,25 +127,29 @@ def assert_peers(feeds: Feeds, loss: float, **options):
     assert best.mean() - found.similarity.mean() <= loss
 
 
-def test_a_small_market_is_searched_exactly(spark, damaged_dir, few_securities):
-    assert_peers(Feeds(spark, damaged_dir), loss=1e-12)
-    assert_peers(few_securities, loss=1e-12)
+def test_a_market_within_one_block_loses_nothing(spark, sample_dir, damaged_dir, few_securities):
+    for feeds in (Feeds(spark, sample_dir), Feeds(spark, damaged_dir), few_securities):
+        assert_peers(feeds, loss=1e-12)
 
 
-def test_searching_the_nearest_cells_loses_little(spark, large_dir):
-    assert_peers(Feeds(spark, large_dir), loss=0.03, cell_size=8)
+def test_the_sample_market_loses_little(spark, large_dir):
+    assert_peers(Feeds(spark, large_dir), loss=0.01)
 
 
-def test_securities_in_thin_cells_are_searched_exactly(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(peers, "search_depth", lambda *_: 1)
-    assert_peers(Feeds(spark, sample_dir), loss=1e-12, cell_size=1)
+def test_a_market_of_thousands_loses_little(land):
+    noise = np.random.default_rng(3)
+    industries, styles = noise.normal(size=(150, 90)), noise.normal(size=(5, 90))
+    common = 0.7 * industries[noise.integers(150, size=4000)]
+    common += noise.normal(0, 0.3, (4000, 5)) @ styles
+    prices = np.exp(0.01 * (common + noise.normal(size=common.shape)).cumsum(axis=1))
+    assert_peers(land(**price_feeds({f"s{n}": list(row) for n, row in enumerate(prices)})), 0.03)
 
 
 def test_a_crowd_of_copies_finds_its_own(land):
     series = {f"copy{n}": walk(0) for n in range(40)} | {f"own{n}": walk(n) for n in range(1, 60)}
-    assert_peers(land(**price_feeds(series)), loss=0.02, cell_size=8)
+    assert_peers(land(**price_feeds(series)), loss=0.02, block_size=24)
 
 
-def test_a_crowded_cell_is_searched_in_tiles(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(peers, "MATRIX_ROWS", 4)
-    assert_peers(Feeds(spark, sample_dir), loss=1e-12)
+def test_a_lone_security_has_no_peers(spark, land):
+    feeds = land(**price_feeds({"a": walk(1)}))
+    assert peers.approx_correlated_peers(spark, feeds.folder).isEmpty()
