@@ -1,80 +1,195 @@
 """The recurring causes that forecast texts name, found without a dictionary.
 
-A phrase is a run of characters that turns up among many different neighbours (accessor variety;
-Feng, Chen, Deng and Zheng, 2004). A cause is a phrase that clauses say varied things about, so it
-has varied neighbours on both sides. Stock openings always start their clause, verdicts such as
-"improved steadily" always end it, and boilerplate does both, which is why none of them counts.
+A phrase is a run of tokens, of any length, that has a boundary on both sides: many different
+neighbours, or often the edge of a clause (accessor variety; Feng, Chen, Deng and Zheng, 2004).
+Clauses are cut into phrases, and a cause is a phrase that they go on to say varied things about.
+That rules out verdicts such as "improved steadily" and boilerplate, which end their clause, stock
+openings, which only lead in to a cause, and linking words, which only ever trail one.
+
+A clause that is always worded the same looks like boilerplate. It is a cause all the same if it
+sides with better or with worse earnings, which boilerplate does not.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilake.functions.dates import fiscal_columns
+from equilake.models.earnings import BETTER_TYPES, WORSE_TYPES
+from equilake.operators.revisions import union_feeds
 from equilake.operators.skew import join_small_summary, join_summary, spread
 from equilake.session import materialize
 from equilake.sources.feeds import Feeds
 
-# A clause is a run of Chinese characters. Any other character marks its edge.
-CLAUSE = r"\p{IsHan}+"
-EDGE = " "
+# Lone figures all read as "#". Punctuation, and space outside Latin text, ends a clause.
+FIGURE = r"(?<![A-Za-z0-9])[0-9]++(?:\.[0-9]++)?+%?(?![A-Za-z])"
+CLAUSE_BREAK = r"[^\p{L}\p{N}# ]+|(?<![A-Za-z0-9#]) +| ++(?![A-Za-z0-9#])"
+# A token is one Chinese character, or a whole word of another script with the space after it.
+TOKEN = r"\p{IsHan}|[^\p{IsHan} ]+ *"
+EDGE = ""
 
-SHORTEST_PHRASE, LONGEST_PHRASE = 2, 12
+MIN_CHARACTERS = 2
+FIRST_REACH = 16
 
-# On each side, a cause has at least this many different neighbours, none with a larger share.
+# A boundary has this many different neighbours, none with a larger share, or often the clause edge.
 MIN_NEIGHBOURS = 3
 MAX_NEIGHBOUR_SHARE = 0.9
+MIN_EDGE_SHARE = 0.1
+
+# A fixed clause is a cause if this share of its uses points one way, by so many standard errors.
+MIN_ONE_SIDED_SHARE = 0.85
+MIN_STANDARD_ERRORS = 5
 
 FISCAL_PERIOD = ["fiscal_year", "fiscal_period"]
 
 
-def _phrases(clauses: DataFrame) -> DataFrame:
-    """Every candidate phrase of every clause, with its ``start`` and its two neighbours."""
-    padded = F.concat(F.lit(EDGE), "clause", F.lit(EDGE))
-    lookahead = f"(?=(.{{{SHORTEST_PHRASE + 2},{LONGEST_PHRASE + 2}}}))."
-    stretches = F.regexp_extract_all(padded, F.lit(lookahead))
+def _share(condition: Column) -> Column:
+    """Aggregate: the share of all ``uses`` for which the condition holds."""
+    return F.sum(F.when(condition, F.col("uses")).otherwise(0)) / F.sum("uses")
+
+
+def _runs(clauses: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """The runs of tokens of these lengths from each of a clause's ``starts``, and their neighbours.
+
+    Runs carry their clause's id and not its text, so a long clause costs no more than its length.
+    """
+    stretches = F.transform(
+        "starts", lambda at: F.struct(at, F.slice("padded", at + 1, longest + 2))
+    )
     stretch, length = F.col("stretch"), F.col("length")
     return (
-        clauses.select("*", F.posexplode(stretches).alias("start", "stretch"))
-        .withColumn("length", F.explode(F.sequence(F.lit(SHORTEST_PHRASE), F.length(stretch) - 2)))
+        clauses.select("clause_id", "uses", F.inline(stretches).alias("start", "stretch"))
+        .where(F.size(stretch) - 2 >= shortest)
+        .withColumn("length", F.explode(F.sequence(F.lit(shortest), F.size(stretch) - 2)))
         .select(
-            "clause_id",
-            "uses",
-            "start",
-            F.substring(stretch, 2, length).alias("phrase"),
-            F.substring(stretch, 1, 1).alias("before"),
-            F.substring(stretch, length + 2, 1).alias("after"),
+            *("clause_id", "uses", "start", "length"),
+            F.trim(F.array_join(F.slice(stretch, 2, length), "")).alias("phrase"),
+            F.array(stretch[0], stretch[length + 1]).alias("neighbours"),
         )
     )
 
 
-def _causes(phrases: DataFrame) -> DataFrame:
-    """The phrases with varied neighbours on both sides."""
+def _boundaries(runs: DataFrame) -> DataFrame:
+    """The runs with a boundary before them, and what comes after them.
+
+    One ``is_phrase`` if it has a boundary there too, and ``may_grow`` while it still recurs.
+    """
+    neighbours = (
+        runs.select("*", F.posexplode("neighbours").alias("side", "neighbour"))
+        .groupBy("phrase", "side", "neighbour")
+        .agg(F.sum("uses").alias("uses"), F.count("*").alias("places"))
+    )
     top_share = F.max("uses") / F.sum("uses")
-    varied = (F.count("*") >= MIN_NEIGHBOURS) & (top_share <= MAX_NEIGHBOUR_SHARE)
+    sides = neighbours.groupBy("phrase", "side").agg(
+        ((F.count("*") >= MIN_NEIGHBOURS) & (top_share <= MAX_NEIGHBOUR_SHARE)).alias("varied"),
+        _share(F.col("neighbour") == EDGE).alias("at_edge"),
+        F.sum("places").alias("places"),
+    )
+
+    def on_side(side: int, value: Column) -> Column:
+        return F.max(F.when(F.col("side") == side, value))
+
+    is_boundary = F.col("varied") | (F.col("at_edge") >= MIN_EDGE_SHARE)
     return (
-        phrases.select("*", F.posexplode(F.array("before", "after")).alias("side", "neighbour"))
-        .groupBy("phrase", "side", "neighbour")
-        .agg(F.sum("uses").alias("uses"))
-        .repartition("phrase")
-        .groupBy("phrase", "side")
-        .agg(varied.alias("varied"))
+        sides.where(F.col("places") >= MIN_NEIGHBOURS)
         .groupBy("phrase")
-        .agg(F.bool_and("varied").alias("varied"))
-        .where("varied")
+        .agg(
+            on_side(0, is_boundary).alias("may_grow"),
+            on_side(1, is_boundary).alias("is_phrase"),
+            on_side(1, F.col("varied")).alias("goes_on"),
+            on_side(0, F.col("at_edge")).alias("opens"),
+            on_side(1, F.col("at_edge")).alias("closes"),
+        )
+        .where("may_grow")
     )
 
 
-def clause_causes(mentions: DataFrame) -> DataFrame:
-    """The ``cause`` of each distinct clause that names one: its longest, then its first.
-
-    Phrases carry their clause's id and not its text, so a long clause costs no more than its
-    length.
+def _phrases(clauses: DataFrame) -> DataFrame:
+    """Every place of every phrase. The reach doubles for as long as some run still recurs."""
+    padded = F.concat(F.lit([EDGE]), F.regexp_extract_all("clause", F.lit(TOKEN), 0), F.lit([EDGE]))
+    tokenised = spread(clauses, "clause_id").select("clause_id", "uses", padded.alias("padded"))
+    growing = tokenised.withColumn("starts", F.sequence(F.lit(0), F.size("padded") - 3))
+    found, shortest, longest = [], 1, FIRST_REACH
+    while True:
+        runs = _runs(growing, shortest, longest)
+        runs = join_small_summary(runs.drop("neighbours"), _boundaries(runs), ["phrase"])
+        at_full_reach = F.col("length") == longest
+        runs = materialize(runs.where(F.col("is_phrase") | at_full_reach), "runs")
+        found.append(runs.where("is_phrase"))
+        if runs.where(at_full_reach).isEmpty():
+            return union_feeds(found)
+        starts = runs.where(at_full_reach).groupBy("clause_id").agg(F.collect_list("start"))
+        growing = tokenised.join(starts.toDF("clause_id", "starts"), "clause_id")
+        shortest, longest = longest + 1, 2 * longest
+
+
+def _segments(phrases: DataFrame) -> DataFrame:
+    """Each clause cut from the left into phrases that go on in varied ways, with the ``next`` one.
+
+    At each place the shortest is taken that another phrase adjoins, or else the longest.
     """
-    clauses = mentions.groupBy("clause_id", "clause").agg(F.count("*").alias("uses"))
-    phrases = _phrases(spread(materialize(clauses, "clauses"), "clause_id"))
-    named = join_small_summary(phrases, _causes(phrases), ["phrase"], "left_semi")
-    best = F.max_by("phrase", F.struct(F.length("phrase"), -F.col("start")))
-    return named.groupBy("clause_id").agg(best.alias("cause"))
+    beginnings = phrases.selectExpr("clause_id", "start AS end", "1 AS adjoined")
+    preference = F.struct("adjoined", F.expr("IF(adjoined = 1, -length, length)"))
+    details = F.struct("start", "end", "phrase", "opens", "closes")
+    offered = (
+        phrases.where(F.col("goes_on") & (F.length("phrase") >= MIN_CHARACTERS))
+        .withColumn("end", F.col("start") + F.col("length"))
+        .join(beginnings.distinct(), ["clause_id", "end"], "left")
+        .groupBy("clause_id", "uses", "start")
+        .agg(F.max_by(details, preference).alias("best"))
+        .groupBy("clause_id", "uses")
+        .agg(F.sort_array(F.collect_list("best")).alias("offered"))
+    )
+
+    def take(taken: Column, one: Column) -> Column:
+        overlaps = F.try_element_at(taken, F.lit(-1))["end"] > one["start"]
+        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(one)))
+
+    return (
+        offered.withColumn("taken", F.aggregate("offered", F.slice("offered", 1, 0), take))
+        .select("*", F.posexplode("taken").alias("place", "own"))
+        .select("clause_id", "uses", "own.*", F.get("taken", F.col("place") + 1).alias("next"))
+    )
+
+
+def _subjects(segments: DataFrame) -> DataFrame:
+    """The segments that are neither verdicts nor openings, and that do not always trail another."""
+    segments = materialize(segments.where(F.col("closes") < 2 * MIN_EDGE_SHARE), "segments")
+    follower = F.col("next")
+    weightier = (F.length(follower.phrase) >= F.length("phrase")) | (follower.opens > 0)
+    leads_in = (follower.start == F.col("end")) & (follower.closes < 2 * MIN_EDGE_SHARE) & weightier
+    initial = segments.where(F.col("opens") > MAX_NEIGHBOUR_SHARE)
+    openings = initial.groupBy("phrase").agg(_share(leads_in).alias("share")).where("share > 0.5")
+    subjects = join_small_summary(segments, openings, ["phrase"], "left_anti")
+    firsts = subjects.groupBy("clause_id").agg(F.min("start").alias("first"))
+    leading = (
+        subjects.join(firsts, "clause_id")
+        .groupBy("phrase")
+        .agg(_share(F.col("start") == F.col("first")).alias("share"))
+        .where(F.col("share") >= MIN_EDGE_SHARE)
+    )
+    return join_small_summary(subjects, leading, ["phrase"], "left_semi")
+
+
+def _one_sided(clauses: DataFrame) -> DataFrame:
+    """The clauses that nearly always come with better earnings, or nearly always with worse."""
+    better, judged = F.col("better"), F.col("better") + F.col("worse")
+    usual = clauses.agg(F.try_divide(F.sum(better), F.sum(judged))).scalar()
+    errors = F.try_divide(better - judged * usual, F.sqrt(judged * usual * (1 - usual)))
+    lopsided = F.greatest("better", "worse") >= MIN_ONE_SIDED_SHARE * judged
+    return clauses.where(lopsided & (F.abs(errors) >= MIN_STANDARD_ERRORS))
+
+
+def clause_causes(mentions: DataFrame) -> DataFrame:
+    """Every ``cause`` that each distinct clause names."""
+    clauses = mentions.groupBy("clause_id", "clause").agg(
+        F.count("*").alias("uses"),
+        F.count_if(F.col("type").isin(*BETTER_TYPES)).alias("better"),
+        F.count_if(F.col("type").isin(*WORSE_TYPES)).alias("worse"),
+    )
+    clauses = materialize(clauses, "clauses")
+    named = _subjects(_segments(_phrases(clauses))).select("clause_id", "phrase")
+    fixed = _one_sided(clauses).join(named, "clause_id", "left_anti").select("clause_id", "clause")
+    return named.union(fixed).distinct().toDF("clause_id", "cause")
 
 
 def cause_weights(forecasts: DataFrame) -> DataFrame:
@@ -82,10 +197,10 @@ def cause_weights(forecasts: DataFrame) -> DataFrame:
 
     A forecast counts once for a cause however often it names it. A period's weights add up to 1.
     """
-    clauses = F.array_distinct(F.regexp_extract_all("change_reason", F.lit(CLAUSE), 0))
-    mentions = forecasts.select(
-        "src_seq", *fiscal_columns("end_date"), F.explode(clauses).alias("clause")
-    ).withColumn("clause_id", F.md5("clause"))
+    clauses = F.split(F.regexp_replace("change_reason", FIGURE, "#"), CLAUSE_BREAK)
+    clause = F.explode(F.array_remove(F.array_distinct(clauses), "")).alias("clause")
+    mentions = forecasts.select("src_seq", "type", *fiscal_columns("end_date"), clause)
+    mentions = mentions.withColumn("clause_id", F.md5("clause"))
     counts = (
         join_small_summary(mentions, clause_causes(mentions), ["clause_id"])
         .groupBy(*FISCAL_PERIOD, "cause")

@@ -184,3 +184,42 @@ def test_planted_causes_are_found_and_boilerplate_is_not(spark, land):
     assert values(found, "fiscal_period", "cause", "forecast_count", "weight") == sorted(
         (*each, named.count(each), named.count(each) / 120) for each in set(named)
     )
+
+
+# Made-up causes, and made-up ways of wording them.
+LONG_CAUSE = "华东地区新建生产基地二期工程设备调试"
+VERY_LONG_CAUSE = "".join(map(chr, range(0x5000, 0x5046)))
+VERDICTS = ["大幅上升", "有所下降", "保持稳定", "超出预期"]
+WORDINGS = {
+    "clause initial": ("{0}{verdict}", ["原料价格", "出口订单数量", "汇兑损益"]),
+    "long": ("{opening}{0}{verdict}", [LONG_CAUSE, VERY_LONG_CAUSE, "汇兑损益"]),
+    "mixed scripts": ("{opening}{0}{verdict}", ["5G订单", "LED订单", "PVC订单"]),
+    "two in a clause": ("{opening}{0}以及{1}{verdict}", ["原料价格", "出口数量", "汇兑损益", "运费"]),
+}
+
+
+@pytest.mark.parametrize("wording", WORDINGS)
+def test_causes_are_found_whole_wherever_they_stand(spark, land, wording):
+    (pattern, causes), chance, rows = WORDINGS[wording], random.Random(7), []
+    for _ in range(300):
+        parts = {"opening": chance.choice(["", "本期", "今年以来"]), "verdict": chance.choice(VERDICTS)}
+        clause = pattern.format(*chance.sample(causes, 2), **parts)
+        reason = f"{clause}，幅度约{chance.randint(1, 99)}.5%。Figures are unaudited"
+        rows.append({"ann_date": "20200101", "end_date": "20191231", "change_reason": reason})
+
+    found = topics.forecast_reason_topics(spark, land(forecast=rows).folder)
+    assert dict(values(found, "cause", "forecast_count")) == {
+        cause: sum(cause in row["change_reason"] for row in rows) for cause in causes
+    }
+
+
+def test_a_fixed_clause_is_a_cause_only_if_it_takes_sides(spark, land):
+    # Made-up reasons, each always worded the same.
+    reasons = {"预减": "原料价格大幅上升", "预增": "新厂投产"}
+    rows = [
+        {"ann_date": "20200101", "end_date": "20191231", "type": kind, "change_reason": text}
+        for kind, reason in reasons.items()
+        for text in [f"{reason}。以上数据未经审计。"] * 50
+    ]
+    found = topics.forecast_reason_topics(spark, land(forecast=rows).folder)
+    assert dict(values(found, "cause", "weight")) == dict.fromkeys(reasons.values(), 0.5)
