@@ -16,6 +16,10 @@ LARGEST_MEMBERS = 10
 CAP_PERCENT = 10
 FULL_CAPS = 100 // CAP_PERCENT
 
+# Squares of huge or tiny weights would overflow or vanish, so they are summed at three scales in
+# one pass, and a snapshot's total picks the one that fits (Blue, 1978).
+_SCALES = {"huge": 2.0**-600, "ordinary": 1.0, "tiny": 2.0**600}
+
 
 def _sound_weights(rows: DataFrame) -> DataFrame:
     return corrected_weights(rows).where(is_positive("weight"))
@@ -84,6 +88,10 @@ def index_turnover(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
+def _effective_members(weight: Column) -> Column:
+    return F.try_divide(F.sum(weight) * F.sum(weight), F.sum(weight * weight))
+
+
 def index_concentration(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each snapshot's size and total weight, and how much of it sits in the largest members.
 
@@ -94,8 +102,9 @@ def index_concentration(spark: SparkSession, feed_dir: str) -> DataFrame:
     totals = weights.groupBy(*SNAPSHOT).agg(
         F.count("*").alias("member_count"),
         F.sum(weight).alias("weight_total"),
-        F.sum(weight * weight).alias("squares"),
+        *[_effective_members(weight * scale).alias(name) for name, scale in _SCALES.items()],
     )
+    effective = F.when(total > 1e100, F.col("huge")).when(total < 1e-100, F.col("tiny"))
     largest = (
         _heaviest(weights, LARGEST_MEMBERS)
         .groupBy(*SNAPSHOT)
@@ -112,7 +121,7 @@ def index_concentration(spark: SparkSession, feed_dir: str) -> DataFrame:
         "largest_id",
         (F.col("largest") / total).alias("largest_share"),
         F.least(F.col("ten_largest") / total, F.lit(1)).alias("ten_largest_share"),
-        F.try_divide(total * total, "squares").alias("effective_members"),
+        effective.otherwise(F.col("ordinary")).alias("effective_members"),
     )
 
 

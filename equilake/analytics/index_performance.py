@@ -1,6 +1,8 @@
 """Members' returns, valuations and money flow, rolled up to their indices."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equilake.analytics.series import (
@@ -13,23 +15,28 @@ from equilake.analytics.series import (
 from equilake.functions.numbers import finite, is_positive, positive, ratio_to_median
 from equilake.functions.units import SHARES_PER_LOT
 from equilake.operators.snapshots import join_members_in_force
+from equilake.session import materialize, run_together
 from equilake.sources.feeds import Feeds
 from equilake.sources.schemas import METRICS, SECURITY_DAY, SNAPSHOT
 
 BASE_LEVEL = 1000
 
 
+def _by_index(feeds: Feeds, daily: DataFrame, counts: Column, delay_days: int = 0) -> DataFrame:
+    """Each ``daily`` row for every index in force whose weight for the security ``counts``.
+
+    Both sides are needed twice, so they are written down once their repeats are gone.
+    """
+    sides = daily, corrected_weights(feeds.usable("index_weight"))
+    daily, weights = run_together(feeds.spark, [partial(materialize, s, "series") for s in sides])
+    snapshots = snapshot_days(weights)
+    return join_members_in_force(daily, weights.where(counts), snapshots, daily, delay_days)
+
+
 def index_returns(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every index's daily return and level, on the weights last published before each day."""
     feeds = Feeds(spark, feed_dir)
-    weights = feeds.usable("index_weight")
-    contributions = join_members_in_force(
-        daily=daily_returns(feeds),
-        members=corrected_weights(weights).where(is_positive("weight")),
-        snapshots=snapshot_days(weights),
-        calendar=feeds.usable("daily"),
-        delay_days=1,
-    )
+    contributions = _by_index(feeds, daily_returns(feeds), is_positive("weight"), delay_days=1)
     weighted_mean = F.sum(F.col("weight") * F.col("daily_return")) / F.sum("weight")
     so_far = Window.partitionBy("index_id").orderBy("trade_date")
     return (
@@ -47,13 +54,7 @@ def index_money_flow(spark: SparkSession, feed_dir: str) -> DataFrame:
     flows = daily_values(feeds, "moneyflow", "daily").select(
         *SECURITY_DAY, (net_lots * SHARES_PER_LOT * positive("close")).alias("net_amount")
     )
-    weights = feeds.usable("index_weight")
-    contributions = join_members_in_force(
-        daily=flows.where(F.col("net_amount").isNotNull()),
-        members=corrected_weights(weights),
-        snapshots=snapshot_days(weights),
-        calendar=feeds.usable("moneyflow"),
-    )
+    contributions = _by_index(feeds, flows.where(F.col("net_amount").isNotNull()), F.lit(True))
     return contributions.groupBy("index_id", "trade_date").agg(
         F.count("*").alias("member_count"),
         F.count_if(F.col("net_amount") > 0).alias("inflow_count"),
