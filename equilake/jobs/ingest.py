@@ -24,12 +24,13 @@ class QuoteFiles:
             spark, f"{folder}/quarantine", "src_seq bigint, reason string, record_text string"
         )
 
-    def ingest(self, csv_dir: str, label: str = "ingest") -> None:
+    def ingest(self, csv_dir: str, label: str = "ingest", multiline: bool = False) -> None:
         """Store every record of the files in one table or the other. A bad one fails nothing.
 
-        A delivery is taken in once per ``label``, so a stopped ingest can simply be repeated.
+        A delivery is taken in once per ``label``, so a stopped ingest can simply be repeated. Set
+        ``multiline`` only if quoted fields hold line breaks, since no file can then be split.
         """
-        records = read_csv_feed(self.spark, csv_dir, "daily", strict=False)
+        records = read_csv_feed(self.spark, csv_dir, "daily", strict=False, multiline=multiline)
         fields = F.struct(*records.drop(UNPARSED).columns)
         unparsed = F.when(F.col(UNPARSED).isNotNull(), BAD_NUMBER)
         checked = records.withColumn("reason", F.coalesce(unparsed, rejection_reason("daily")))

@@ -22,16 +22,19 @@ UNPARSED = "unparsed_text"
 
 # Spark reads both an empty field and any field equal to ``nullValue`` as null. Its default, the
 # empty string, would swallow quoted empty fields, so it is set to text that no field holds.
-_CSV_READING = {"multiLine": "true", "enforceSchema": "false", "nullValue": uuid.uuid4().hex}
+_CSV_READING = {"enforceSchema": "false", "nullValue": uuid.uuid4().hex}
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: str, strict: bool = True) -> DataFrame:
+def read_csv_feed(
+    spark: SparkSession, path: str, feed: str, strict: bool = True, multiline: bool = True
+) -> DataFrame:
     """CSV files with the declared schema of ``feed``. A header that differs fails the read.
 
     A record that does not parse fails it too, unless ``strict`` is off. The record then keeps
-    the fields that do parse, and its text is in the ``UNPARSED`` column.
+    the fields that do parse, and its text is in the ``UNPARSED`` column. If fields may be
+    ``multiline``, one task has to read a whole file; otherwise large files are split.
     """
-    reader = spark.read.options(**CSV_DIALECT, **_CSV_READING)
+    reader = spark.read.options(**CSV_DIALECT, **_CSV_READING, multiLine=multiline)
     if strict:
         return reader.csv(path, FEEDS[feed].schema, mode="FAILFAST")
     schema = f"{FEEDS[feed].schema}, {UNPARSED} string"
