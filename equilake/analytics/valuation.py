@@ -12,7 +12,6 @@ from equilake.analytics.series import (
     industry_weights,
     snapshot_days,
 )
-from equilake.defaults import AS_OF
 from equilake.functions.numbers import is_positive, percent_rank, ratio_to_median
 from equilake.functions.units import market_value
 from equilake.jobs.financials import current_financials, is_actual, last_actual_period
@@ -34,6 +33,8 @@ from equilake.sources.schemas import METRICS, SECURITY_DAY, SNAPSHOT
 # What market value is divided by, for each ratio.
 DIVISORS = {"pb": "net_assets", "ps": "ttm_revenue", "pe": "ttm_profit", "pcf": "ttm_cash_flow"}
 
+SCREEN_PLACES = 100
+
 
 def _placed(history: DataFrame) -> DataFrame:
     scores = []
@@ -111,18 +112,16 @@ def derive_multiples(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def value_screen(
-    spark: SparkSession, feed_dir: str, as_of: date = AS_OF, places: int = 100
+def cheapest_profitable(
+    securities: DataFrame, financials: DataFrame, as_of: date, places: int
 ) -> DataFrame:
-    """The profitable, still listed securities that are cheapest against their own PB history."""
-    feeds = Feeds(spark, feed_dir)
-    delisted_on = F.col("delisted_on")
-    listed = current_listings(feeds).where(delisted_on.isNull() | (delisted_on > F.lit(as_of)))
-    scored = score_history(feeds.valuation_history()).where(F.col("pb_rate") > 0)
-    profitable = last_actual_period(current_financials(feeds)).where(F.col("net_profit") > 0)
+    """Of the scored ``securities`` that are still listed and made a profit, the cheapest by PB."""
+    still_listed = F.col("delisted_on").isNull() | (F.col("delisted_on") > F.lit(as_of))
+    profitable = last_actual_period(financials).where(F.col("net_profit") > 0)
+    cheap = securities.where(still_listed & (F.col("pb_rate") > 0))
 
     cheapest_first = ["pb_rank", "pb_rate", "security_id"]
-    qualified = listed.join(scored, "security_id").join(profitable, "security_id")
+    qualified = cheap.join(profitable, "security_id")
     return (
         qualified.orderBy(*cheapest_first)
         .limit(places)
@@ -134,6 +133,15 @@ def value_screen(
     )
 
 
+def value_screen(
+    spark: SparkSession, feed_dir: str, as_of: date, places: int = SCREEN_PLACES
+) -> DataFrame:
+    """The profitable, still listed securities that are cheapest against their own PB history."""
+    feeds = Feeds(spark, feed_dir)
+    scored = current_listings(feeds).join(score_history(feeds.valuation_history()), "security_id")
+    return cheapest_profitable(scored, current_financials(feeds), as_of, places)
+
+
 def _in_lower_half() -> Column:
     """True for ranked rows up to the lower median, the greatest of which is that median."""
     return F.col("rows_below") * 2 < F.col("group_size")

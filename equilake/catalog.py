@@ -9,7 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from equilake import analytics, models, plans, quality, steps, streaming
+from equilake import analytics, models, plans, quality, steps
+from equilake.plans import replay_reports
 
 Report = Callable[..., DataFrame]
 
@@ -17,21 +18,31 @@ Report = Callable[..., DataFrame]
 def _is_report(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
     required = [each.name for each in parameters if each.default is inspect.Parameter.empty]
-    return required == ["spark", "feed_dir"] and not function.__name__.startswith("_")
+    takes_feeds = required in (["spark", "feed_dir"], ["spark", "feed_dir", "as_of"])
+    return takes_feeds and not function.__name__.startswith("_")
 
 
 def reports() -> dict[str, Report]:
-    """Every public function that needs only a session and a feed folder, by name."""
+    """Every public function that needs only a session, a feed folder and perhaps a day, by name."""
     found = {}
-    for package in (plans, streaming, quality, analytics, models, steps):
+    for package in (plans, quality, analytics, models, steps):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(entry.name)
+            if module is replay_reports:
+                continue
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 if function.__module__ == entry.name and _is_report(function):
                     found[name] = function
     return found
 
 
+def needed_days(report: Report) -> list[str]:
+    """The days that a report's result depends on. A bound that may be left open is not one."""
+    parameters = inspect.signature(report).parameters
+    days = (parameters[name] for name in ("earlier", "as_of") if name in parameters)
+    return [day.name for day in days if day.default is not None]
+
+
 def summary(report: Report) -> str:
     """The first line of a report's description."""
     return inspect.getdoc(report).splitlines()[0]

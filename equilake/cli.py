@@ -11,9 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from equilake import catalog
+from equilake.analytics import stored
 from equilake.jobs import daily_bars
 from equilake.jobs.ingest import QuoteFiles
-from equilake.plans import nightly, publish
+from equilake.plans import nightly, publish, watchlist
 from equilake.session import build_session
 from equilake.sources.feeds import Feeds
 from equilake.sources.schemas import TABLES
@@ -59,6 +60,11 @@ def _backfill(args: argparse.Namespace) -> None:
     daily_bars.backfill(feeds, warehouse, args.as_of, args.batches)
 
 
+def _watchlist(args: argparse.Namespace) -> None:
+    """Bring only the named securities up to date."""
+    watchlist.refresh_named(build_session(), args.code, args.feeds, args.tables, args.as_of)
+
+
 def _ingest(args: argparse.Namespace) -> None:
     """Take a delivery of CSV quote files into a typed table and its quarantine."""
     QuoteFiles(build_session(), f"{args.tables}/ingested").ingest(args.files, args.label)
@@ -81,6 +87,22 @@ def _stream(args: argparse.Namespace) -> None:
     _deliver(job.read(), args.output)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Rewrite the tables of a stopped stream in one piece, so that they stay quick to read."""
+    STREAMS[args.job](build_session(), f"{args.tables}/streams/{args.job}").compact()
+
+
+def _overview(args: argparse.Namespace) -> None:
+    """Sum up each security from the stored tables."""
+    _deliver(stored.overview(Warehouse(build_session(), args.tables), args.as_of), args.output)
+
+
+def _screen(args: argparse.Namespace) -> None:
+    """List the cheapest profitable securities from the stored tables."""
+    warehouse = Warehouse(build_session(), args.tables)
+    _deliver(stored.screen_securities(warehouse, args.as_of), args.output)
+
+
 def _show(args: argparse.Namespace) -> None:
     """Show or export a stored table."""
     _deliver(Warehouse(build_session(), args.tables).read(args.table), args.output)
@@ -97,9 +119,14 @@ def _report(args: argparse.Namespace) -> None:
     report = catalog.reports().get(args.name)
     if report is None:
         raise SystemExit(f"There is no report named {args.name!r}; see the list command")
-    if args.as_of and "as_of" not in inspect.signature(report).parameters:
-        raise SystemExit(f"{args.name} covers all landed days and takes no --as-of")
-    options = {"as_of": args.as_of} if args.as_of else {}
+    given = {name: getattr(args, name) for name in ("as_of", "earlier", "start", "codes")}
+    options = {name: value for name, value in given.items() if value is not None}
+    for name in given:
+        flag = f"--{name.replace('_', '-')}"
+        if name in options and name not in inspect.signature(report).parameters:
+            raise SystemExit(f"{args.name} takes no {flag}")
+        if name not in options and name in catalog.needed_days(report):
+            raise SystemExit(f"{args.name} needs {flag}")
     _deliver(report(build_session(), args.feeds, **options), args.output)
 
 
@@ -110,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     shared = {
         "--feeds": {"required": True, "help": "folder with one <feed>.parquet per feed"},
         "--tables": {"required": True, "help": "folder of the stored tables"},
-        "--as-of": {"required": True, "help": "the day to load up to", **day},
+        "--as-of": {"required": True, "help": "the day to load or report up to", **day},
         "--output": {"help": "new folder for the whole result as Parquet, instead of a preview"},
     }
 
@@ -128,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--rerun", action="store_true", help="repeat jobs that already ran")
     command(_load, *loading).add_argument("job", choices=nightly.JOBS)
     command(_backfill, *loading).add_argument("--batches", type=int, default=8)
+    command(_watchlist, *loading).add_argument("code", nargs="+")
 
     ingest = command(_ingest, "--tables")
     ingest.add_argument("files", help="folder of CSV files")
@@ -138,12 +166,18 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="keep running and look for files this often: '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
+    command(_compact, "--tables").add_argument("job", choices=STREAMS)
 
+    command(_overview, "--tables", "--as-of", "--output")
+    command(_screen, "--tables", "--as-of", "--output")
     command(_show, "--tables", "--output").add_argument("table", choices=TABLES)
     command(_list)
     report = command(_report, "--feeds", "--output")
     report.add_argument("name")
-    report.add_argument("--as-of", **day)
+    report.add_argument("--as-of", help="the day to report up to", **day)
+    report.add_argument("--earlier", help="the day of the first run of a replay", **day)
+    report.add_argument("--start", help="the first day that a scan reads", **day)
+    report.add_argument("--codes", nargs="+", help="the securities that a scan reads")
     return parser
 
 

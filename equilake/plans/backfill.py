@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.defaults import AS_OF
 from equilake.functions.codes import to_feed_code
 from equilake.functions.dates import format_feed_date, parse_feed_date
 from equilake.jobs.securities import current_listings
@@ -43,7 +42,7 @@ def request_ranges(windows: DataFrame, quotes: DataFrame, days: int = REQUEST_DA
     )
 
 
-def plan_backfill_ranges(spark: SparkSession, feed_dir: str, as_of: date = AS_OF) -> DataFrame:
+def plan_backfill_ranges(spark: SparkSession, feed_dir: str, as_of: date) -> DataFrame:
     """The requests that fetch every security's whole history, from listing to delisting."""
     feeds = Feeds(spark, feed_dir)
     return request_ranges(listing_windows(current_listings(feeds), as_of), feeds.landed("daily"))

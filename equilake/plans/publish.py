@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equilake.defaults import EARLIER_RUN
 from equilake.jobs.financials import current_financials
+from equilake.plans.replay_days import EARLIER_RUN
 from equilake.sources.database import Database, EmbeddedDatabase
 from equilake.sources.feeds import Feeds
 from equilake.sources.schemas import PERIOD, TABLES

@@ -8,18 +8,20 @@ replay the ``earlier`` run sees only the rows that had landed by its day.
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.defaults import AS_OF, EARLIER_RUN
+from equilake.analytics.stored import overview
 from equilake.functions.numbers import finite
 from equilake.jobs import daily_bars
 from equilake.jobs.corrected_bars import REQUIRED_FEEDS, CorrectedBars, bar_parts
 from equilake.operators.revisions import union_feeds
 from equilake.operators.upsert import label_changes
+from equilake.plans import watchlist
 from equilake.plans.nightly import refresh, run_jobs, table_figures
+from equilake.plans.replay_days import AS_OF, EARLIER_RUN
 from equilake.session import scratch_dir
 from equilake.sources.feeds import Feeds
 from equilake.sources.schemas import PERIOD, SCORES
@@ -185,3 +187,28 @@ def nightly_refresh(
         refresh(spark, feed_dir, warehouse.folder, day, landed_by)
         figures.append(table_figures(warehouse).select(F.lit(run_no).alias("run_no"), "*"))
     return union_feeds(figures)
+
+
+def refresh_watchlist(
+    spark: SparkSession, feed_dir: str, earlier: date = EARLIER_RUN, as_of: date = AS_OF
+) -> DataFrame:
+    """What is stored per security once those with a preliminary report this year are refreshed."""
+    jobs = "securities", "daily_bars", "financials", "forecasts", "valuation_scores"
+    warehouse = Replay(spark, feed_dir).run_back_then(earlier, *jobs)
+    new_years_eve = date(as_of.year, 1, 1) - timedelta(days=1)
+    codes = Feeds(spark, feed_dir, landed_after=new_years_eve).landed("express").select("ts_code")
+    watchlist.refresh_named(spark, codes, feed_dir, warehouse.folder, as_of)
+
+    figures = watchlist.security_figures(warehouse)
+    named = watchlist.named_securities(warehouse.read("securities"), codes)
+    marks = named.selectExpr("security_id", "TRUE AS mark")
+    return figures.join(marks, "security_id", "left").select(
+        "security_id", F.col("mark").isNotNull().alias("is_named"), *figures.columns[1:]
+    )
+
+
+def security_overview(spark: SparkSession, feed_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The overview of every security that the stored tables give after a first nightly run."""
+    warehouse = Replay(spark, feed_dir).warehouse
+    refresh(spark, feed_dir, warehouse.folder, as_of)
+    return overview(warehouse, as_of)

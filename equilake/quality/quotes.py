@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from equilake.analytics.series import PRICES, daily_values, quoted_days
-from equilake.defaults import AS_OF
 from equilake.functions.numbers import finite
 from equilake.functions.units import SHARES_PER_LOT, YUAN_PER_AMOUNT_UNIT
 from equilake.jobs.securities import current_listings
@@ -131,7 +130,7 @@ def trading_gaps(
     )
 
 
-def find_trading_gaps(spark: SparkSession, feed_dir: str, as_of: date = AS_OF) -> DataFrame:
+def find_trading_gaps(spark: SparkSession, feed_dir: str, as_of: date) -> DataFrame:
     """Spells in which a security's exchange traded without it: suspensions or holes in the feed."""
     feeds = Feeds(spark, feed_dir)
     return trading_gaps(

@@ -1,35 +1,48 @@
 """The steps of the incremental loads, and of building a daily bar."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.defaults import AS_OF, EARLIER_RUN
+from equilake.functions import dates
 from equilake.jobs import daily_bars
+from equilake.jobs.corrected_bars import REQUIRED_FEEDS
 from equilake.jobs.exchanges import seed_exchanges
 from equilake.jobs.securities import current_listings
 from equilake.jobs.trading_days import announced_days
 from equilake.operators import incremental
 from equilake.plans.backfill import REQUEST_DAYS
+from equilake.plans.replay_days import AS_OF, EARLIER_RUN
 from equilake.sources.feeds import Feeds
 from equilake.sources.scans import FIRST_CALENDAR_DAY
+from equilake.sources.schemas import DAILY_FEEDS
 
 
 def _bar_part(feeds: Feeds, name: str) -> DataFrame:
     return daily_bars.in_bar_units(feeds.usable(name), name)
 
 
-def high_water_mark(spark: SparkSession, feed_dir: str, earlier: date = EARLIER_RUN) -> DataFrame:
-    """Each security's latest quoted day, as an earlier run saw it."""
-    quotes = Feeds(spark, feed_dir, landed_by=earlier).usable("daily")
-    return incremental.high_water_mark(quotes, "security_id", "trade_date")
+def _joined(feeds: Feeds, names: Sequence[str]) -> DataFrame:
+    parts = {name: _bar_part(feeds, name) for name in names}
+    return daily_bars.join_bars(parts, daily_bars.look_over(parts).any_crowded)
 
 
-def shift_days(spark: SparkSession, feed_dir: str, earlier: date = EARLIER_RUN) -> DataFrame:
-    """Each security's mark, and the day after it, from which the next run resumes."""
-    marks = high_water_mark(spark, feed_dir, earlier)
-    return marks.withColumn("resume_from", incremental.resume_day(F.lit(None)))
+def _marks(feeds: Feeds) -> DataFrame:
+    return incremental.high_water_mark(feeds.usable("daily"), "security_id", "trade_date")
+
+
+def high_water_mark(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each security's latest quoted day."""
+    return _marks(Feeds(spark, feed_dir))
+
+
+def shift_days(spark: SparkSession, feed_dir: str, days: int = 1) -> DataFrame:
+    """Each security's latest quoted day, and the days that lie a given number before and after."""
+    shifts = {"day_before": -days, "day_after": days}
+    shifted = {name: dates.shift_days("mark_date", by) for name, by in shifts.items()}
+    return high_water_mark(spark, feed_dir).withColumns(shifted)
 
 
 def calendar_resume(spark: SparkSession, feed_dir: str, earlier: date = EARLIER_RUN) -> DataFrame:
@@ -45,7 +58,7 @@ def load_windows(
     spark: SparkSession, feed_dir: str, earlier: date = EARLIER_RUN, as_of: date = AS_OF
 ) -> DataFrame:
     """The days that each security still needs after an earlier run."""
-    marks = high_water_mark(spark, feed_dir, earlier)
+    marks = _marks(Feeds(spark, feed_dir, landed_by=earlier))
     return incremental.load_windows(current_listings(Feeds(spark, feed_dir)), marks, as_of)
 
 
@@ -67,7 +80,7 @@ def join_load_window(
 def drop_late_rows(spark: SparkSession, feed_dir: str, earlier: date = EARLIER_RUN) -> DataFrame:
     """The quote rows that lie beyond their security's mark, whether or not it is listed."""
     quotes = Feeds(spark, feed_dir).usable("daily")
-    marks = high_water_mark(spark, feed_dir, earlier)
+    marks = _marks(Feeds(spark, feed_dir, landed_by=earlier))
     return incremental.drop_late_rows(quotes, marks, "security_id", "trade_date")
 
 
@@ -83,12 +96,9 @@ def nan_to_null(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def join_daily_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every combination of a quote, a share count and a factor of one security and day."""
-    feeds = Feeds(spark, feed_dir)
-    parts = [_bar_part(feeds, name) for name in ("daily", "daily_basic", "adj_factor")]
-    return daily_bars.join_daily_feeds(*parts)
+    return _joined(Feeds(spark, feed_dir), REQUIRED_FEEDS)
 
 
 def join_money_flow(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every bar that the four daily feeds could yield, before any listing window applies."""
-    flow = _bar_part(Feeds(spark, feed_dir), "moneyflow")
-    return daily_bars.join_money_flow(join_daily_feeds(spark, feed_dir), flow)
+    return _joined(Feeds(spark, feed_dir), DAILY_FEEDS)

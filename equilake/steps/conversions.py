@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.defaults import AS_OF
 from equilake.functions import codes, dates, text
 from equilake.jobs.financials import dedupe_revisions
 from equilake.jobs.securities import current_listings
+from equilake.plans.replay_days import AS_OF
 from equilake.sources.feeds import Feeds
 from equilake.sources.schemas import STATEMENT_MEASURES
 

@@ -1,20 +1,27 @@
 """What the loads take from each feed."""
 
+from __future__ import annotations
+
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.defaults import AS_OF, EARLIER_RUN
 from equilake.jobs import index_members, trading_days
 from equilake.jobs.corrected_bars import bar_parts
+from equilake.plans.replay_days import AS_OF, EARLIER_RUN
 from equilake.sources import scans
 from equilake.sources.feeds import Feeds, usable_rows
 from equilake.sources.schemas import DAILY_FEEDS, REPORT, STATEMENT_MEASURES
 
+Day = date | None
+Codes = Collection[str] | None
+
 
-def _daily_feed(feeds: Feeds, name: str, as_of: date) -> DataFrame:
-    return usable_rows(scans.scan_daily_feed(feeds, name, date.min, as_of), name)
+def _daily_feed(feeds: Feeds, name: str, start: Day, as_of: Day) -> DataFrame:
+    landed = scans.scan_daily_feed(feeds, name, start or date.min, as_of or date.max)
+    return usable_rows(landed, name)
 
 
 def _statement(feeds: Feeds, name: str) -> DataFrame:
@@ -38,54 +45,66 @@ def scan_indices(spark: SparkSession, feed_dir: str) -> DataFrame:
     return scans.scan_indices(Feeds(spark, feed_dir))
 
 
-def scan_index_weights(spark: SparkSession, feed_dir: str, day: date = AS_OF) -> DataFrame:
+def scan_index_weights(spark: SparkSession, feed_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The weights that all indices published for one day, as they landed."""
-    return scans.scan_index_weights(Feeds(spark, feed_dir), day)
+    return scans.scan_index_weights(Feeds(spark, feed_dir), as_of)
 
 
-def scan_quotes(spark: SparkSession, feed_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Every usable quote row up to a day."""
-    return _daily_feed(Feeds(spark, feed_dir), "daily", as_of)
+def scan_quotes(
+    spark: SparkSession, feed_dir: str, codes: Codes = None, start: Day = None, as_of: Day = None
+) -> DataFrame:
+    """Every usable quote row, or those of some securities and days."""
+    return _daily_feed(Feeds(spark, feed_dir, codes=codes), "daily", start, as_of)
 
 
-def scan_adj_factors(spark: SparkSession, feed_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Every usable adjustment-factor row up to a day."""
-    return _daily_feed(Feeds(spark, feed_dir), "adj_factor", as_of)
+def scan_adj_factors(
+    spark: SparkSession, feed_dir: str, codes: Codes = None, start: Day = None, as_of: Day = None
+) -> DataFrame:
+    """Every usable adjustment-factor row, or those of some securities and days."""
+    return _daily_feed(Feeds(spark, feed_dir, codes=codes), "adj_factor", start, as_of)
 
 
-def scan_share_counts(spark: SparkSession, feed_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Every usable share-count row up to a day."""
-    return _daily_feed(Feeds(spark, feed_dir), "daily_basic", as_of)
+def scan_share_counts(
+    spark: SparkSession, feed_dir: str, codes: Codes = None, start: Day = None, as_of: Day = None
+) -> DataFrame:
+    """Every usable share-count row, or those of some securities and days."""
+    return _daily_feed(Feeds(spark, feed_dir, codes=codes), "daily_basic", start, as_of)
 
 
-def scan_money_flow(spark: SparkSession, feed_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Every usable money-flow row up to a day."""
-    return _daily_feed(Feeds(spark, feed_dir), "moneyflow", as_of)
+def scan_money_flow(
+    spark: SparkSession, feed_dir: str, codes: Codes = None, start: Day = None, as_of: Day = None
+) -> DataFrame:
+    """Every usable money-flow row, or those of some securities and days."""
+    return _daily_feed(Feeds(spark, feed_dir, codes=codes), "moneyflow", start, as_of)
 
 
-def scan_balance_sheets(spark: SparkSession, feed_dir: str) -> DataFrame:
+def scan_balance_sheets(spark: SparkSession, feed_dir: str, codes: Codes = None) -> DataFrame:
     """Every usable version of a balance sheet."""
-    return _statement(Feeds(spark, feed_dir), "balancesheet")
+    return _statement(Feeds(spark, feed_dir, codes=codes), "balancesheet")
 
 
-def scan_income(spark: SparkSession, feed_dir: str) -> DataFrame:
+def scan_income(spark: SparkSession, feed_dir: str, codes: Codes = None) -> DataFrame:
     """Every usable version of an income statement."""
-    return _statement(Feeds(spark, feed_dir), "income")
+    return _statement(Feeds(spark, feed_dir, codes=codes), "income")
 
 
-def scan_cash_flows(spark: SparkSession, feed_dir: str) -> DataFrame:
+def scan_cash_flows(spark: SparkSession, feed_dir: str, codes: Codes = None) -> DataFrame:
     """Every usable version of a cash-flow statement."""
-    return _statement(Feeds(spark, feed_dir), "cashflow")
+    return _statement(Feeds(spark, feed_dir, codes=codes), "cashflow")
 
 
-def scan_express(spark: SparkSession, feed_dir: str) -> DataFrame:
+def scan_express(spark: SparkSession, feed_dir: str, codes: Codes = None) -> DataFrame:
     """Every usable version of a preliminary report."""
-    return Feeds(spark, feed_dir).usable("express")
+    return Feeds(spark, feed_dir, codes=codes).usable("express")
 
 
-def scan_forecasts(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Every usable version of a forecast."""
-    return Feeds(spark, feed_dir).usable("forecast")
+def scan_forecasts(
+    spark: SparkSession, feed_dir: str, codes: Codes = None, start: Day = None, as_of: Day = None
+) -> DataFrame:
+    """Every usable version of a forecast, or those of some securities and announcement days."""
+    feeds = Feeds(spark, feed_dir, codes=codes)
+    landed = scans.scan_forecasts(feeds, start or date.min, as_of or date.max)
+    return usable_rows(landed, "forecast")
 
 
 def union_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.defaults import EARLIER_RUN
 from equilake.jobs import financials, forecasts
 from equilake.jobs.securities import current_listings
+from equilake.plans.replay_days import EARLIER_RUN
 from equilake.sources.feeds import Feeds
 from equilake.sources.schemas import REPORT, STATEMENT_MEASURES
 

@@ -1,2 +1,2 @@
 -- uses: factor_rows
-SELECT src_seq, * EXCLUDE (src_seq, ts_code) FROM factor_rows WHERE trade_date <= DATE '2025-03-17'
+SELECT src_seq, * EXCLUDE (src_seq, ts_code) FROM factor_rows

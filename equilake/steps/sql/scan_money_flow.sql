@@ -1,3 +1,3 @@
 -- uses: flow_rows
 SELECT src_seq, security_id, trade_date, COLUMNS('_vol$'), landed_on
-FROM flow_rows WHERE trade_date <= DATE '2025-03-17'
+FROM flow_rows

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilake.defaults import AS_OF, EARLIER_RUN
 from equilake.jobs.indices import current_indices
 from equilake.jobs.securities import current_listings
 from equilake.operators import constraints, upsert
+from equilake.plans.replay_days import AS_OF, EARLIER_RUN
 from equilake.plans.replays import Replay
 from equilake.session import materialize, scratch_dir
 from equilake.sources.feeds import Feeds

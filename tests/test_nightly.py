@@ -103,6 +103,9 @@ def test_the_command_line_runs_a_report_for_a_day(feed_dir, capsys):
     [
         ["report", "no_such_report", "--feeds", "feeds"],
         ["report", "check_quotes", "--feeds", "feeds", "--as-of", "2020-01-01"],
+        ["report", "value_screen", "--feeds", "feeds"],
+        ["report", "load_daily_bars", "--feeds", "feeds"],
+        ["report", "resume_daily_bars", "--feeds", "feeds", "--as-of", "2020-01-01"],
         ["publish", "financials", "--tables", "tables"],
     ],
 )
