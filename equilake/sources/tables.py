@@ -115,6 +115,16 @@ class Table:
         touched = {f"{self.partition_by}={value}" for (value,) in values}
         return self._read([folder for folder in live if folder.rpartition("/")[2] in touched])
 
+    def highest(self, column: str) -> int | None:
+        """The greatest value of a column that never falls from write to write, such as an id.
+
+        Of a partitioned table, only the newest write that has rows is read.
+        """
+        live = self.live_folders()
+        if live and self.partition_by:
+            live = [live[0].rpartition("/")[0]]
+        return self._read(live).agg(F.max(column)).first()[0] if live else None
+
     def live_folders(self, label: str | None = None) -> list[str]:
         """The folders that ``read`` reads. All others may be archived."""
         if label and not self.has(label):

@@ -50,8 +50,7 @@ class Warehouse:
         table, spec = self.table(name), TABLES[name]
         number = table.next_number()
         if spec.has_ids:
-            last_id = table.read().agg(F.max("id")).first()[0] if number > 1 else None
-            rows = assign_ids(rows, after=last_id or 0)
+            rows = assign_ids(rows, after=table.highest("id") or 0)
         if spec.append_only:
             return Change(table, rows.withColumn("run_no", F.lit(number)), APPEND)
         return Change(table, rows, REPLACE)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from equilake import cli
-from equilake.session import scratch_root
+from equilake.session import default_settings, scratch_root
 from equilake.sources.tables import Table
 from equilake.specs import sql_for
 from equilake.streaming.members import IndexMembers
@@ -21,6 +21,13 @@ from tests.compare import assert_same_rows, run_sql
 DELIVERIES = 3
 
 
+@pytest.fixture(autouse=True)
+def parallel_writes(spark):
+    """Years of days fit in a few kilobytes here, and one task would write all their folders."""
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}):
+        yield
+
+
 def deliver(landing: Path, feed: str, table) -> None:
     """Land a file all at once. Spark ignores it for as long as its name starts with '_'."""
     folder = landing / f"{feed}.parquet"
@@ -128,8 +135,9 @@ def test_a_one_row_batch_touches_only_its_own_partitions(spark, tmp_path, monkey
     monkeypatch.setattr(Table, "_read", lambda *args: opened.update(args[1]) or read(*args))
     written = take(3) - before
 
-    touched = {(folder.parts[-3], folder.name) for folder in written | set(map(Path, opened))}
-    assert opened and len(before) >= 6 and len(touched) == len(dict(touched))
+    reread = {folder for folder in before if opened & {str(folder), str(folder.parent)}}
+    touched = {(folder.parts[-3], folder.name) for folder in written | reread}
+    assert reread and len(before) >= 6 and len(touched) == len(dict(touched))
     rows = values(job.read())
     job.compact()
     assert values(job.read()) == rows

@@ -43,6 +43,13 @@ def test_appends_add_up_until_a_replacement(table, rows):
     assert len(table.live_folders()) == 1
 
 
+def test_the_highest_value_outlasts_an_empty_write(table, rows):
+    assert table.highest("amount") is None
+    for delivery in ([("a", 1, 2020)], [("b", 5, 2019), ("c", 4, 2021)], []):
+        table.append(rows(*delivery))
+    assert table.highest("amount") == 5
+
+
 def test_past_states_stay_readable_by_label(table, rows):
     table.replace(rows(("a", 1, 2020)), "monday")
     table.replace(rows(("b", 2, 2020)), "tuesday")
