@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB's."""
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -8,17 +9,17 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from equilake.sources.schemas import INPUT_SCHEMAS
 from equilake.specs import PACKAGE, read_sql
 
 SURROGATE_IDS = ("id", "first_id")
 
 
 def run_sql(sql: str, feed_dir: str) -> pa.Table:
-    """The result of a DuckDB statement over the feeds in a folder."""
+    """The result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            connection.from_arrow(pq.read_table(Path(feed_dir, f"{name}.parquet"))).create(name)
+        for path in Path(feed_dir).glob("*.parquet"):
+            if re.search(rf"\b{path.stem}\b", sql):
+                connection.from_arrow(pq.read_table(path)).create(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
