@@ -3,14 +3,21 @@
 import pytest
 from pyspark.sql import functions as F
 
-from equilake.llm import bpe, kernels, language, minhash, packing, pii, quality, queries
-from equilake.llm import secret_scan, simhash, toxicity
+from equilake.llm import (
+    bpe,
+    kernels,
+    language,
+    minhash,
+    packing,
+    pii,
+    quality,
+    queries,
+    secret_scan,
+    simhash,
+    toxicity,
+)
 from equilake.llm.chunks import tokenizer_file
-from tests.llm.texts import column, prose
-
-# Names that the operators use for their results or their work.
-CLASHING = """score lang_pred predicted kept rejected_by secrets pii_kinds fingerprint ids count
-    first component start length shard document key label place language""".split()
+from tests.llm.texts import CLASHING, column, prose
 
 ANNOTATING = {
     "language": lambda docs: language.identify_language(docs, language.learn_profiles(docs)),

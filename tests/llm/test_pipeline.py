@@ -7,9 +7,7 @@ import corpus_pipeline
 from equilake.llm.chunks import tokenizer_file
 from equilake.llm.queries import TOKENIZER, read_table
 from equilake.session import materialize
-from tests.llm.test_odd_tables import CLASHING
-from tests.llm.test_toxicity import insulting
-from tests.llm.texts import ODD_TEXTS, prose
+from tests.llm.texts import CLASHING, ODD_TEXTS, insulting, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 

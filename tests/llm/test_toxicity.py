@@ -1,4 +1,3 @@
-import random
 import zlib
 
 import pandas as pd
@@ -6,17 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from equilake.llm import queries, toxicity
-from tests.llm.texts import ODD_TEXTS, column, plan_of, prose
-
-# Made-up insults.
-INSULTS = ["grumbix", "Dorfwad", "twöppet", "snool"]
-
-
-def insulting(seed: int, words: int = 120) -> str:
-    chance, text = random.Random(seed), prose(seed, words).split()
-    for insult in chance.choices(INSULTS, k=3):
-        text.insert(chance.randrange(len(text)), insult)
-    return " ".join(text)
+from tests.llm.texts import INSULTS, ODD_TEXTS, column, insulting, plan_of, prose
 
 
 @pytest.fixture(scope="module")
