@@ -13,9 +13,6 @@ from equilake.sources.schemas import DAILY_FEEDS, SECURITY_DAY, TYPED_QUOTES
 from equilake.sources.tables import APPEND, Change, Table, write_together
 from equilake.streaming.job import StreamJob
 
-# Delivered quotes are stored in ranges of 2 ** 20 sequence numbers.
-SEQ_RANGE_BITS = 20
-
 
 class DailyBars(StreamJob):
     """Complete bars from four feeds whose rows for a day arrive at different times.
@@ -46,28 +43,27 @@ class DailyBars(StreamJob):
 class DedupedQuotes(StreamJob):
     """Every delivered quote exactly once, in a typed table or else in a quarantine.
 
-    Both are partitioned by ranges of ``src_seq``, and a batch is checked only against the ranges
-    that it has rows in. One old redelivery therefore costs one range more.
+    Copies have the same ``landed_on``, so both are partitioned by its week, and a batch is checked
+    only against the weeks that it has rows in. One old redelivery costs one week more. Ranges of
+    ``src_seq`` would not do: it may have gaps of any size.
     """
 
     feeds = ("daily",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        typed = f"{TYPED_QUOTES}, seq_range bigint"
-        self.quotes = Table(spark, f"{folder}/quotes", typed, "seq_range")
-        self.quarantine = Table(
-            spark, f"{folder}/quarantine", f"verdict string, {typed}", "seq_range"
-        )
+        typed = f"{TYPED_QUOTES}, week date"
+        self.quotes = Table(spark, f"{folder}/quotes", typed, "week")
+        self.quarantine = Table(spark, f"{folder}/quarantine", f"verdict string, {typed}", "week")
 
     def transform(self, landed: DataFrame) -> DataFrame:
         judged = typed_rows(landed.withColumn("verdict", rejection_reason("daily")), "daily")
-        return judged.withColumn("seq_range", F.shiftright("src_seq", SEQ_RANGE_BITS))
+        return judged.withColumn("week", F.trunc("landed_on", "week"))
 
     def store(self, batch: DataFrame, label: str) -> None:
         def unseen(table: Table, rows: DataFrame) -> Change:
             fresh = rows.distinct().join(table.read_partitions_of(batch), "src_seq", "left_anti")
-            return Change(table, fresh.hint("rebalance", "seq_range"), APPEND)
+            return Change(table, fresh.hint("rebalance", "week"), APPEND)
 
         rejected = F.col("verdict").isNotNull()
         good, bad = batch.where(~rejected), batch.where(rejected)
@@ -76,7 +72,7 @@ class DedupedQuotes(StreamJob):
     def read(self) -> DataFrame:
         good = self.quotes.read()
         both = good.withColumn("verdict", F.lit(OK)).unionByName(self.quarantine.read())
-        return both.select("src_seq", "verdict", *good.drop("src_seq", "seq_range").columns)
+        return both.select("src_seq", "verdict", *good.drop("src_seq", "week").columns)
 
 
 class LatestQuotes(StreamJob):

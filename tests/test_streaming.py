@@ -107,10 +107,11 @@ def test_members_that_left_disappear_and_late_rows_change_nothing(spark, tmp_pat
 
 
 def spread_rows(feed: str, numbers) -> list[dict]:
-    """Rows that differ in security, index, week and range of sequence numbers."""
+    """Rows that differ in security, index, week and year."""
     return [
         {
-            **dict.fromkeys(("src_seq", "bar_id"), number << 24),
+            **dict.fromkeys(("src_seq", "bar_id"), number),
+            "landed_on": day(400 * number),
             **dict.fromkeys(("ts_code", "security_id", "index_code", "con_code"), f"{number}.SZ"),
             "trade_date": (day if feed == "valuation_history" else ymd)(400 * number),
         }
