@@ -107,8 +107,7 @@ def pseudonymised_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's toxicity, learned with a fifth of the labels held out."""
     docs, held_out = _texts(spark, corpus_dir), in_fold("doc_id", 5, 0)
-    model = toxicity.fit_toxicity(docs, read_table(spark, corpus_dir, "labels").where(~held_out))
-    scored = toxicity.score_toxicity(docs, model)
+    scored = toxicity.fit_and_score(docs, read_table(spark, corpus_dir, "labels").where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -8,6 +8,9 @@ Toxic text is mostly ordinary words, so dictionaries that are trained for the be
 differ mainly by chance. These are trained for contrast instead: the toxic one gets the words that
 set toxic text apart, and both get the beginnings that ordinary words share with those, which then
 save nothing. Words must be separated by spaces or punctuation.
+
+Only the dictionaries learn from a sample. The threshold is calibrated on every labelled text, so a
+score reflects how common toxic text really is, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -18,14 +21,24 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
-from itertools import accumulate, chain, compress, product, takewhile
+from itertools import accumulate, chain, compress, takewhile
 from typing import NamedTuple
 
 import numpy as np
+import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from equilake.llm.bloom import BlockedBloom
+from equilake.llm.calibration import (
+    Calibration,
+    Tally,
+    calibrate,
+    tally_rows,
+    tally_trials,
+    weigh_evidence,
+)
 from equilake.llm.columns import attach, named
 from equilake.llm.kernels import apply_to_each, per_worker
 from equilake.llm.shingles import shingle_hashes
@@ -47,8 +60,7 @@ DICTIONARY_WORDS = 5000
 CONTEXT_WORDS = 3
 FOLDS = 4
 
-_THRESHOLDS = (1, 2, 3, 4)
-_DAMPINGS = (0.0, 0.25, 0.5)
+SAMPLE_DOCUMENTS, SAMPLE_BYTES = 3000, 8 << 20
 
 
 class Example(NamedTuple):
@@ -66,26 +78,6 @@ class Dictionaries(NamedTuple):
     ordinary: bytes
 
 
-class Calibration(NamedTuple):
-    """From the bytes saved in each window to a probability.
-
-    Savings above ``threshold`` are summed and divided by the window count to the power ``damping``,
-    since a long text collects some by chance. The rest is a logistic curve.
-    """
-
-    threshold: int
-    damping: float
-    slope: float = 0.0
-    intercept: float = 0.0
-
-    def evidence(self, savings: np.ndarray) -> float:
-        excess = np.maximum(savings - self.threshold, 0).sum()
-        return math.log1p(excess / (1 + len(savings) / 8) ** self.damping)
-
-    def probability(self, savings: np.ndarray) -> float:
-        return (1 + math.tanh((self.slope * self.evidence(savings) + self.intercept) / 2)) / 2
-
-
 class ToxicityModel(NamedTuple):
     """All that scoring needs."""
 
@@ -210,29 +202,6 @@ def train_dictionaries(examples: Sequence[Example]) -> Dictionaries:
     return Dictionaries(_content(_stems(word)[-1] for word in telling) + shared, shared)
 
 
-def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
-    """The loss, slope and intercept of a lightly regularised logistic regression."""
-    inputs, weights, penalty = np.stack([evidence, np.ones(len(evidence))]), np.zeros(2), 0.01
-    for _ in range(30):
-        chance = (1 + np.tanh(weights @ inputs / 2)) / 2
-        curvature = (inputs * chance * (1 - chance)) @ inputs.T + penalty * np.eye(2)
-        weights -= np.linalg.solve(curvature, inputs @ (chance - toxic) + penalty * weights)
-    loss = np.logaddexp(0, np.where(toxic, -1, 1) * (weights @ inputs)).sum()
-    return float(loss), *weights.tolist()
-
-
-def _calibrate(trials: Sequence[tuple[np.ndarray, bool]]) -> Calibration:
-    """The settings that best explain the labels of texts that the dictionaries had not seen."""
-    # One text without evidence counts as ordinary, which settles the case of having no examples.
-    savings, toxic = zip(*trials, (np.zeros(1), False))
-    fits = []
-    for settings in product(_THRESHOLDS, _DAMPINGS):
-        evidence = np.array([Calibration(*settings).evidence(each) for each in savings])
-        loss, *curve = _fit_curve(evidence, np.array(toxic))
-        fits.append((loss, Calibration(*settings, *curve)))
-    return min(fits)[1]
-
-
 def _novel_examples(rows: Iterable[tuple[str, bool]]) -> Iterator[Example]:
     """The texts that are mostly new, each with the words that no earlier text has in that context.
 
@@ -250,50 +219,122 @@ def _novel_examples(rows: Iterable[tuple[str, bool]]) -> Iterator[Example]:
             yield Example(text, b" ".join(dict.fromkeys(compress(text.split(), is_new))), toxic)
 
 
-def fit_examples(rows: Iterable[tuple[str, bool]]) -> ToxicityModel:
-    """Train on texts and their labels, and calibrate by cross-validation."""
-    examples = list(_novel_examples(rows))
-    trials = []
+def _cross_validate(examples: Sequence[Example]) -> Tally:
+    """The tally of the examples, each measured by dictionaries that have not seen it."""
+    tally = Counter()
     for fold in range(FOLDS):
         others = [one for place, one in enumerate(examples) if place % FOLDS != fold]
-        compressors = Compressors(*train_dictionaries(others))
-        trials += [(compressors.savings(one.text), one.toxic) for one in examples[fold::FOLDS]]
-    return ToxicityModel(train_dictionaries(examples), _calibrate(trials))
+        savings = Compressors(*train_dictionaries(others)).savings
+        held_out = examples[fold::FOLDS]
+        tally += tally_trials((weigh_evidence(savings(one.text)), one.toxic) for one in held_out)
+    return tally
+
+
+def fit_examples(rows: Iterable[tuple[str, bool]]) -> ToxicityModel:
+    """Train on a list of texts and their labels, and calibrate by cross-validation."""
+    examples = list(_novel_examples(rows))
+    return ToxicityModel(train_dictionaries(examples), calibrate(_cross_validate(examples)))
+
+
+def _is_among(name: str, values: Iterable[int]) -> Column:
+    """``isin`` for thousands of numbers, without a call to the JVM for each."""
+    return F.expr(f"{name} IN ({', '.join(map(str, values)) or 'NULL'})").eqNullSafe(True)
+
+
+def _keyed(
+    docs: DataFrame, labels: DataFrame, text: str, key: str, label: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``key`` with its ``text``, and the usable labels as ``key`` and a boolean ``label``."""
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    number = F.col(label).cast("int")
+    known = labels.where(F.col(key).isNotNull() & number.isin(0, 1)).select(
+        F.col(key).try_cast(texts.schema["key"].dataType).alias("key"), (number == 1).alias("label")
+    )
+    return texts, known
+
+
+def draw_sample(
+    texts: DataFrame, known: DataFrame, max_documents: int, max_bytes: int
+) -> list[tuple[str, bool]]:
+    """Per boolean ``label`` at most so many documents and bytes of ``text``, by hash of ``key``."""
+    ordinary, toxic = (
+        known.where(F.col("label") == value)
+        .distinct()
+        .orderBy(F.xxhash64("key"))
+        .limit(max_documents)
+        for value in (False, True)
+    )
+    chosen = texts.dropna().join(F.broadcast(ordinary.union(toxic)), "key").distinct()
+    draw = F.xxhash64("key", F.col("label").cast("int"), "text")
+    chosen = materialize(chosen.withColumn("draw", draw), "examples")
+
+    spent, taken = Counter(), []
+    sizes = chosen.select("draw", "label", F.octet_length("text")).orderBy("draw")
+    for drawn, value, size in sizes.limit(2 * max_documents).collect():
+        if spent[value] + size <= max_bytes:
+            spent[value] += size
+            taken.append(drawn)
+    sample = chosen.where(_is_among("draw", taken))
+    rows = sample.select("draw", F.make_valid_utf8("text"), "label").collect()
+    return [(each, value) for _, each, value in sorted(rows)]
+
+
+def _digest(normalised: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(normalised) >> 1
+
+
+def _measure(text: str, dictionaries: Dictionaries) -> Column:
+    """The ``evidence`` in all windows of a text, and a ``digest`` that its copies share."""
+    compressors = per_worker(Compressors, *dictionaries)
+
+    def measure(each: str) -> tuple[np.ndarray, int]:
+        normalised = normalise(each)
+        return weigh_evidence(compressors().savings(normalised)), _digest(normalised)
+
+    return apply_to_each(measure, text, "struct<evidence: array<short>, digest: long>")
+
+
+def _calibrate_on_all(
+    measured: DataFrame, known: DataFrame, examples: Sequence[Example]
+) -> Calibration:
+    """Count every labelled text once, however often it was copied.
+
+    The dictionaries know their own ``examples`` too well, so those count by cross-validation.
+    """
+    is_example = _is_among("digest", (_digest(one.text) for one in examples))
+    # Repeats go before the join, where those of the two sides would multiply.
+    unseen = measured.where(~is_example).distinct().join(known.distinct(), "key")
+    return calibrate(_cross_validate(examples) + tally_rows(unseen.drop("key").distinct()))
+
+
+def _with_verdict(rows: DataFrame, probability: Column) -> DataFrame:
+    scored = attach(rows, named(score=probability))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_documents: int = 3000,
-    max_bytes: int = 8 << 20,
+    max_documents: int = SAMPLE_DOCUMENTS,
+    max_bytes: int = SAMPLE_BYTES,
     text: str = "text",
     key: str = "doc_id",
     label: str = "toxic",
 ) -> ToxicityModel:
-    """Fit on a sample of at most ``max_documents`` and ``max_bytes`` of text for each class.
+    """Train on at most ``max_documents`` and ``max_bytes`` per class, and calibrate on all labels.
 
     ``labels`` has the key and a label that is 1 for toxic and 0 for ordinary. Other labels, null
     keys and null texts teach nothing. Without toxic examples the model calls nothing toxic.
-    """
-    draw = F.xxhash64("key")
-    known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
-    ordinary, toxic = (
-        known.where(F.col("label") == value).distinct().orderBy(draw).limit(max_documents)
-        for value in (0, 1)
-    )
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).dropna()
-    chosen = texts.join(F.broadcast(ordinary.union(toxic)), "key").distinct()
-    chosen = materialize(chosen.withColumn("draw", F.xxhash64("key", "label", "text")), "examples")
 
-    spent, taken = Counter(), []
-    sizes = chosen.select("draw", "label", F.octet_length("text")).orderBy("draw")
-    for drawn, value, size in sizes.limit(2 * max_documents).collect():
-        if spent[value] + size <= max_bytes:
-            spent[value] += size
-            taken.append(drawn)
-    within_bounds = F.expr(f"draw IN ({', '.join(map(str, taken)) or 'NULL'})")
-    sample = chosen.where(within_bounds).select("draw", F.make_valid_utf8("text"), "label")
-    return fit_examples((each, value == 1) for _, each, value in sorted(sample.collect()))
+    A Bloom filter picks the labelled texts where they are read, so only their evidence is shuffled.
+    """
+    texts, known = _keyed(docs, labels, text, key, label)
+    examples = list(_novel_examples(draw_sample(texts, known, max_documents, max_bytes)))
+    dictionaries = train_dictionaries(examples)
+    labelled = BlockedBloom.of(known, "key").probe(texts.dropna(), "key", "hit").where("hit")
+    measured = labelled.select("key", F.inline(F.array(_measure("text", dictionaries))))
+    calibration = _calibrate_on_all(materialize(measured, "evidence"), known, examples)
+    return ToxicityModel(dictionaries, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -302,10 +343,29 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     All windows of the whole text count, and there is no shuffle. A null or empty text holds no
     evidence, and scores like any other text that holds none.
     """
-    compressors, calibration = per_worker(Compressors, *model.dictionaries), model.calibration
+    evidence = _measure(text, model.dictionaries)["evidence"]
+    return _with_verdict(docs, model.calibration.probability(evidence))
 
-    def probability(each: str) -> float:
-        return calibration.probability(compressors().savings(normalise(each)))
 
-    scored = attach(docs, named(score=apply_to_each(probability, text, "double")))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+def fit_and_score(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = SAMPLE_DOCUMENTS,
+    max_bytes: int = SAMPLE_BYTES,
+    text: str = "text",
+    key: str = "doc_id",
+    label: str = "toxic",
+) -> DataFrame:
+    """Each row's key as ``doc_id``, with its ``score`` and ``predicted``.
+
+    They are those of ``fit_toxicity`` and ``score_toxicity``, but no text is compressed twice:
+    one pass yields the evidence for both the calibration and the scores.
+    """
+    texts, known = _keyed(docs, labels, text, key, label)
+    examples = list(_novel_examples(draw_sample(texts, known, max_documents, max_bytes)))
+    measures = F.inline(F.array(_measure("text", train_dictionaries(examples))))
+    has_text = F.col("text").isNotNull().alias("has_text")
+    measured = materialize(texts.select("key", has_text, measures), "evidence")
+    calibration = _calibrate_on_all(measured.where("has_text"), known, examples)
+    scored = _with_verdict(measured, calibration.probability(F.col("evidence")))
+    return scored.select(F.col("key").alias("doc_id"), "score", "predicted")

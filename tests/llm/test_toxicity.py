@@ -1,10 +1,12 @@
 import zlib
+from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from equilake.llm import queries, toxicity
+from equilake.llm import calibration, queries, toxicity
 from tests.llm.texts import INSULTS, ODD_TEXTS, column, insulting, plan_of, prose
 
 
@@ -50,12 +52,50 @@ def test_without_toxic_examples_nothing_is_toxic(documents, label):
     assert column(toxicity.score_toxicity(docs, fitted), "predicted") == [0] * 4
 
 
-def test_the_sample_keeps_within_its_bounds(documents, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit_examples", list)
-    docs = documents(*(f"{number:010}" for number in range(100)))
-    labels = docs.withColumn("toxic", F.col("doc_id") % 2)
-    assert len(toxicity.fit_toxicity(docs.union(docs), labels, max_documents=7)) == 14
-    assert len(toxicity.fit_toxicity(docs, labels, max_bytes=35)) == 6
+def test_the_sample_keeps_within_its_bounds(documents):
+    texts = documents(*(f"{number:010}" for number in range(100))).toDF("key", "text")
+    known = texts.select("key", (F.col("key") % 2 == 1).alias("label"))
+    assert len(toxicity.draw_sample(texts.union(texts), known, 7, toxicity.SAMPLE_BYTES)) == 14
+    assert len(toxicity.draw_sample(texts, known, toxicity.SAMPLE_DOCUMENTS, 35)) == 6
+
+
+def test_every_labelled_text_counts_once_however_small_the_sample(documents, monkeypatch):
+    tallies = []
+
+    def recording(tally):
+        tallies.append(tally)
+        return calibration.calibrate(tally)
+
+    monkeypatch.setattr(toxicity, "calibrate", recording)
+    texts = [*map(insulting, range(40)), *map(prose, range(40, 300)), *[prose(40)] * 150, None]
+    docs = documents(*texts, insulting(999)).coalesce(2)
+    labels = docs.where(F.col("doc_id") < len(texts)).select(
+        F.col("doc_id").cast("int"), (F.col("doc_id") < 40).alias("toxic")
+    )
+    fitted = toxicity.fit_toxicity(docs, labels.union(labels), max_documents=30)
+    in_one_pass = toxicity.fit_and_score(docs, labels, max_documents=30)
+
+    counted = Counter(label for setting, _, label in tallies[0].elements() if setting == 0)
+    assert counted == {True: 40, False: 260} and tallies[0] == tallies[1]
+    assert column(in_one_pass, "score") == column(toxicity.score_toxicity(docs, fitted), "score")
+    assert column(in_one_pass, "predicted") == [1] * 40 + [0] * 411 + [1]
+
+
+@pytest.mark.parametrize("scale", [100, 10**9])
+def test_scores_are_the_observed_shares_at_any_size(spark, scale):
+    cells = {(0, False): 98, (0, True): 2, (200, False): 1, (200, True): 9}
+    places = range(len(calibration.SETTINGS))
+    tally = Counter({(at, *cell): scale * count for at in places for cell, count in cells.items()})
+    fitted = calibration.calibrate(tally)
+    scores = [fitted.probability(F.lit([value] * len(places))) for value in (0, 200)]
+    assert list(spark.range(1).select(*scores).first()) == pytest.approx([0.02, 0.9], abs=1e-3)
+
+
+def test_evidence_is_the_damped_sum_of_the_savings_above_each_threshold():
+    savings = np.array([5, 3, -2, *[0] * 21], np.int16)
+    evidence = dict(zip(calibration.SETTINGS, calibration.weigh_evidence(savings)))
+    # 100 times the logarithms of 1 + 6, of 1 + 4 / 2 and of 1 + 1.
+    assert [evidence[1, 0.0], evidence[2, 0.5], evidence[4, 0.0]] == [195, 110, 69]
 
 
 def test_held_out_labels_are_predicted(spark, large_dir):
