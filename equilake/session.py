@@ -105,6 +105,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_result(
+    spark: SparkSession, build: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """``materialize`` what ``build`` returns, and free all scratch space that went into it."""
+    path = f"{scratch_dir(spark, purpose)}/rows"
+    with scratch_scope():
+        rows = build()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable, *args) -> Future:
     """Run a Spark action on ``pool``, in the job group and scheduler pool of the caller."""
     return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *args)
