@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from equilake.llm import language, packing, secret_scan, simhash, toxicity
 from equilake.llm.chunks import tokenizer_file
 from equilake.llm.queries import TOKENIZER, read_table
-from equilake.session import build_session, materialize
+from equilake.session import build_session, materialize_result
 
 MIN_LANGUAGE_SCORE = 0.2
 
@@ -71,11 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in folder ``sf_dir``.
 
     Each stage's result is written as Parquet to shared scratch space, and read again by the next.
+    That one frees it, along with its own working tables, as soon as its own result is written.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        name, stage = STAGES[stages - 1]
+        return materialize_result(spark, lambda: stage(spark, after(stages - 1), sf_dir), name)
+
+    return after(len(STAGES))
 
 
 def main() -> None:

@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +8,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from equilake.llm.chunks import tokenizer_file
 from equilake.llm.queries import TOKENIZER, read_table
-from equilake.session import materialize
+from equilake.session import materialize, scratch_root
 from tests.llm.texts import CLASHING, ODD_TEXTS, insulting, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -47,9 +49,14 @@ def test_each_stage_removes_its_own_cases_and_keeps_all_columns(spark, corpus_di
     assert after[500].n_chars == len(after[500].text)
 
 
-def test_the_sequences_decode_to_the_cleaned_corpus(spark, corpus_dir):
+def test_only_the_sequences_are_left_and_they_decode_to_the_cleaned_corpus(spark, corpus_dir):
+    before = set(os.listdir(scratch_root(spark)))
+    sequences = corpus_pipeline.run(spark, corpus_dir)
+    (left,) = set(os.listdir(scratch_root(spark))) - before
+    assert "packing" in left
+
     tokenizer, ids = Tokenizer.from_file(str(tokenizer_file(TOKENIZER))), {}
-    for row in sorted(corpus_pipeline.run(spark, corpus_dir).collect()):
+    for row in sorted(sequences.collect()):
         ids.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, "<u4").tolist())
     texts = {doc_id: tokenizer.decode(each[:-1]) for doc_id, each in ids.items()}
     assert texts == CLEAN | {500: f"{prose(500)} [REDACTED] kalo"}
