@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from equilake.llm.bloom import BlockedBloom
-from equilake.llm.columns import ascii_lower, attach, fresh_name, named
+from equilake.llm.columns import ascii_lower, attach, fresh_name, let, named
 from equilake.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -17,6 +17,8 @@ ALLOW, BLOCK = "allow", "block"
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 _HOST_NOISE = r"^(?:.*@)?(?:(?:www|m)\.(?=[^.]+\.[^.:]))?|\.?(?::(?:80|443))?$"
 _PATH_NOISE = r"/\.?(?=/)|/(?:index\.(?:html?|php))?$"
+# The escapes of letters, digits and "-._~", which mean the same as these (RFC 3986).
+_NEEDLESS_ESCAPE = r"^%(?:2[DE]|3[0-9]|[46][1-9A-F]|[57][0-9A]|5F|7E)"
 _TRACKING_PARAMETER = r"^(?:$|(?:utm_\w+|ref|fbclid|gclid)=)"
 
 
@@ -50,15 +52,39 @@ def url_path(url: Column | str) -> Column:
     return _part(url, 2)
 
 
+def _plainly_escaped(part: Column) -> Column:
+    """Needless escapes decoded, and all others in upper case."""
+
+    def rewritten(piece: Column) -> Column:
+        escape = F.upper(F.regexp_extract(piece, "^%[0-9A-Fa-f]{2}", 0))
+        plain = F.when(escape.rlike(_NEEDLESS_ESCAPE), F.unhex(escape.substr(2, 2)).cast("string"))
+        return F.concat(F.coalesce(plain, escape), F.substr(piece, F.length(escape) + 1))
+
+    pieces = F.transform(F.split(part, "(?=%)"), rewritten)
+    return F.when(part.contains("%"), F.array_join(pieces, "")).otherwise(part)
+
+
+def _without_detours(path: Column) -> Column:
+    """The path once each ``..`` has cancelled the segment before it."""
+
+    def follow(so_far: Column, segment: Column) -> Column:
+        parent = F.left(so_far, F.length(so_far) - F.instr(F.reverse(so_far), "/"))
+        return F.when(segment == "..", parent).otherwise(F.concat(so_far, F.lit("/"), segment))
+
+    segments = F.filter(F.split(path, "/"), lambda segment: ~segment.isin("", "."))
+    return F.when(path.contains("/.."), F.aggregate(segments, F.lit(""), follow)).otherwise(path)
+
+
 def canonical_url(url: Column | str) -> Column:
     """One spelling for the URLs that name the same page; null for a URL without a host.
 
-    It has no scheme, user, default port, ``www.`` or ``m.``, empty path segment, index file,
-    trailing slash, tracking parameter or fragment. The other parameters are sorted.
+    It has no scheme, user, default port, ``www.`` or ``m.``, empty or dot segment, index file,
+    trailing slash, needless escape, tracking parameter or fragment. Other parameters are sorted.
     """
     host = F.regexp_replace(url_host(url), _HOST_NOISE, "")
-    path = F.regexp_replace(url_path(url), _PATH_NOISE, "")
-    parameters = F.filter(F.split(_part(url, 3), "&"), lambda one: ~one.rlike(_TRACKING_PARAMETER))
+    path = F.regexp_replace(let(_plainly_escaped(url_path(url)), _without_detours), _PATH_NOISE, "")
+    parameters = F.split(_plainly_escaped(_part(url, 3)), "&")
+    parameters = F.filter(parameters, lambda one: ~one.rlike(_TRACKING_PARAMETER))
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     return F.concat(F.nullif(host, F.lit("")), F.concat_ws("?", path, query))
 

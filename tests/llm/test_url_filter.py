@@ -77,3 +77,19 @@ def test_repeated_pages_long_urls_clashing_names_and_empty_tables(pages):
     assert column(judged, F.struct("block", "word_0", "verdict")) == [(7, 7, BLOCK)] * 2
     assert column(filter_urls(once, pages()), "verdict") == [ALLOW]
     assert filter_urls(pages(), once, RULES).isEmpty()
+
+
+def test_escapes_and_detours_do_not_get_a_listed_page_through(spark):
+    listed = {
+        "http://example.com/%62ad/%7epage%2fx?q=%41": True,
+        "http://example.com/good/../bad/./~page%2Fx?q=A": True,
+        "http://example.com/../bad/a/b/%2E%2e/../~page%2Fx/c/..?q=A": True,
+        "http://example.com/bad/~page/x?q=A": False,
+        "http://example.com/bad/..x/~page%2Fx?q=A": False,
+        "http://example.com/%2562ad/~page%2Fx?q=A": False,
+        "http://example.com/%/%6/%zz/..?%": False,
+    }
+    pages = spark.createDataFrame([(url,) for url in listed], "url string")
+    blocklist = spark.createDataFrame([("https://example.com/bad/~page%2Fx?q=A",)], "url string")
+    judged = filter_urls(pages, blocklist)
+    assert dict(judged.select("url", "listed").collect()) == listed
