@@ -25,6 +25,41 @@ _NUMBER_END = r"(?![0-9A-Za-z]|\.[0-9])"
 _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = [17, 4297]
 
+_MONTHS = """January February March April May June July August September October November
+    December""".split()
+_MONTH = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in _MONTHS)
+
+# The countries whose IBANs have each length (ISO 13616).
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+_IBAN_OF_KNOWN_LENGTH = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[0-9A-Z]){{{length - 4}}}"
+    for length, countries in _IBAN_LENGTHS.items()
+)
+_ANY_IBAN = r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)"
+
+# More groups than a card has. A last one that begins a date or a 4-6-5 card is left to that.
+_RUN_OF_GROUPS = r"\d{4}(?:[ -]\d{4}){4,63}(?![-/]\d| \d{6}[ -]\d{4})"
+# Four digits and the separator after them.
+_GROUP_WIDTH = 5
+
 
 def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
@@ -74,6 +109,21 @@ def _card(value: Column, key: Column) -> Column:
     return F.when(_with_luhn_digit(payload) == digits, _with_digits(value, pseudonym))
 
 
+def _cards_among_groups(value: Column, key: Column) -> Column:
+    """Any four groups in a row may be a card, so a year or an order number cannot hide one."""
+
+    def rewritten(groups: Column) -> Column:
+        card = F.when(groups.rlike(r"^[1-9].{18}"), _card(groups, key))
+        return F.coalesce(card, groups.substr(1, _GROUP_WIDTH))
+
+    def advance(done: Column, _: Column) -> Column:
+        ahead = F.substr(value, F.length(done) + 1, F.lit(4 * _GROUP_WIDTH))
+        return F.concat(done, let(ahead, rewritten))
+
+    pseudonym = F.aggregate(_matches(value, "[0-9]+"), F.lit(""), advance)
+    return let(pseudonym, lambda new: F.when(new != value, new))
+
+
 def _iban_check_digits(country: Column, account: Column) -> Column:
     def append(remainder: Column, character: Column) -> Column:
         return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
@@ -133,27 +183,49 @@ def _ipv4(value: Column, key: Column) -> Column:
     return F.when(F.array_max(octets) < 256, pseudonym)
 
 
+def _other_day(year: Column, month: Column, day: Column, key: Column) -> Column:
+    """The date that stands for a real day of 1900 to 2099, and null for any other."""
+    first = F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
+    number = F.datediff(first, F.lit(_FIRST_DAY)) + day - 1
+    fields = F.array(F.floor(number / _DAY_RADICES[1]), number % _DAY_RADICES[1])
+
+    def as_date(new: Column) -> Column:
+        return F.date_add(F.lit(_FIRST_DAY), (new[0] * _DAY_RADICES[1] + new[1]).cast("int"))
+
+    real_month = year.between(1900, 2099) & month.between(1, 12)
+    real_day = F.when(real_month, day.between(1, F.dayofmonth(F.last_day(first))))
+    return F.when(real_day, let(permute(fields, F.lit(_DAY_RADICES), key), as_date))
+
+
 def _date_in(order: str) -> Callable[[Column, Column], Column]:
-    """Valid as a real day of 1900 to 2099, with year, month and day in this order."""
+    """A date in figures, with year, month and day in this order."""
+    layout = " ".join(part * (4 if part == "y" else 2) for part in order)
 
     def pseudonym(value: Column, key: Column) -> Column:
-        year, month, day = (_numbers(value, "[0-9]+")[order.index(part)] for part in "yMd")
-        first = F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
-        number = F.datediff(first, F.lit(_FIRST_DAY)) + day - 1
-        fields = F.array(F.floor(number / _DAY_RADICES[1]), number % _DAY_RADICES[1])
-
         def written(new: Column) -> Column:
-            moved = F.date_add(F.lit(_FIRST_DAY), (new[0] * _DAY_RADICES[1] + new[1]).cast("int"))
-            layout = " ".join(part * (4 if part == "y" else 2) for part in order)
-            return _refill(value, "[0-9]+", F.split(F.date_format(moved, layout), " "))
+            figures = F.split(F.date_format(new, layout), " ")
+            return F.when(new.isNotNull(), _refill(value, "[0-9]+", figures))
 
-        real_month = year.between(1900, 2099) & month.between(1, 12)
-        real_day = F.when(real_month, day.between(1, F.dayofmonth(F.last_day(first))))
-        return F.when(real_day, let(permute(fields, F.lit(_DAY_RADICES), key), written))
+        year, month, day = (_numbers(value, "[0-9]+")[order.index(part)] for part in "yMd")
+        return let(_other_day(year, month, day, key), written)
 
     return pseudonym
 
 
+def _spelled_date(value: Column, key: Column) -> Column:
+    """A date with an English month, in full or in three letters, before or after the day."""
+    name, figures = _matches(value, "[A-Za-z]+")[0], _numbers(value, "[0-9]+")
+    month = F.array_position(F.lit([each[:3] for each in _MONTHS]), name.substr(1, 3))
+
+    def written(new: Column) -> Column:
+        in_full = F.element_at(F.lit(_MONTHS), F.month(new))
+        new_name = F.when(name.isin(_MONTHS), in_full).otherwise(in_full.substr(1, 3))
+        renumbered = _refill(value, "[0-9]+", F.array(F.dayofmonth(new), F.year(new)))
+        return F.replace(renumbered, name, new_name)
+
+    return let(_other_day(figures[1], month, figures[0], key), written)
+
+
 def _email(value: Column, key: Column) -> Column:
     """Before the @, letters become letters of the same case and digits become digits."""
     name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
@@ -187,7 +259,8 @@ def _number(kind: str, pattern: str, pseudonym: Callable[[Column, Column], Colum
 # A candidate takes the first format that it fits and is valid in. So 03/04/2020 is in March.
 FORMATS = (
     Format("email", r"(?<!\w)\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    _number("iban", r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)", _iban),
+    _number("iban", rf"(?=[A-Z]{{2}}\d\d)(?:{_IBAN_OF_KNOWN_LENGTH}|{_ANY_IBAN})", _iban),
+    _number("card", _RUN_OF_GROUPS, _cards_among_groups),
     _number("card", r"[1-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     _number("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
     _number(
@@ -200,6 +273,7 @@ FORMATS = (
     Format("date", _NUMBER_START + r"\d{4}[-/.]\d\d?[-/.]\d\d?(?!\.?\d)", _date_in("yMd")),
     _number("date", r"\d\d?/\d\d?/\d{4}", _date_in("Mdy")),
     _number("date", r"\d\d?[-/.]\d\d?[-/.]\d{4}", _date_in("dMy")),
+    _number("date", rf"(?:\d\d? (?:{_MONTH})\.?|(?:{_MONTH})\.? \d\d?),? \d{{4}}", _spelled_date),
 )
 
 

@@ -37,6 +37,8 @@ VALID = {
     "3782 822463 10005": ("card", passes_luhn),
     "DE89 3704 0044 0532 0130 00": ("iban", passes_mod_97),
     "GB82WEST12345698765432": ("iban", passes_mod_97),
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": ("iban", passes_mod_97),
+    "BE68 5390 0754 7034": ("iban", passes_mod_97),
     "667-05-1120": ("ssn", matching(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}")),
     "+1 (415) 555-0134": ("phone", matching(r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}")),
     "415.555.0134": ("phone", matching(r"[2-9]\d\d\.[2-9]\d\d\.\d{4}")),
@@ -45,6 +47,8 @@ VALID = {
     "2020-02-29": ("date", date.fromisoformat),
     "29.02.2020": ("date", matching(r"\d\d\.\d\d\.\d{4}")),
     "2/29/2020": ("date", matching(r"\d\d/\d\d/\d{4}")),
+    "February 29, 2020": ("date", matching(r"[A-Z][a-z]{2,8} \d\d?, \d{4}")),
+    "29 Feb 2020": ("date", matching(r"\d\d? [A-Z][a-z]{2} \d{4}")),
     "Jo.doe7@example.com": ("email", matching(r"[A-Z][a-z]\.[a-z]{3}\d@example\.com")),
 }
 
@@ -56,15 +60,25 @@ INVALID = [
     "115-555-0134 +1 2",
     "192.0.2.256 1.2.3.4.5 Version 2.0.",
     "2021-02-29 2020-13-01 1899-12-31 0/0/0000",
+    "February 30, 2020 or 0 May 2020 or 3 Mayo 2020",
+    "0000 0000 0000 0000 0000",
     "a@b @example.com",
     "7" * 100_000,
 ]
 
+# Values whose neighbours could be taken for a part of them.
+CROWDED = [
+    ("2024", "4111-1111-1111-1111"),
+    ("4111-1111-1111-1111", "4111-1111-1111-1111", "2020-02-29"),
+    ("BE68 5390 0754 7034", "BANK"),
+    ("BE68 5390 0754 7034", "250", "EUR"),
+]
+
 
 @pytest.fixture(scope="module")
 def outcomes(spark) -> dict:
     """For each input its new text and kinds."""
-    texts = [*VALID, *INVALID, *ODD_TEXTS, f"𠮷 {' '.join(VALID)}."]
+    texts = [*VALID, *INVALID, *map(" ".join, CROWDED), *ODD_TEXTS, f"𠮷 {' '.join(VALID)}."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     return dict(zip(texts, column(pii.pseudonymise(docs, "key"), F.struct("text", "pii_kinds"))))
 
@@ -86,6 +100,14 @@ def test_equal_values_stay_linked_however_they_are_written(outcomes):
     assert digits(new["+1 (415) 555-0134"]) == "1" + digits(new["415.555.0134"])
     day = date.fromisoformat(new["2020-02-29"])
     assert (new["29.02.2020"], new["2/29/2020"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
+    assert new["February 29, 2020"] == f"{day:%B} {day.day}, {day.year}"
+    assert new["29 Feb 2020"] == f"{day.day} {day:%b %Y}"
+
+
+@pytest.mark.parametrize("parts", CROWDED)
+def test_a_neighbour_does_not_hide_a_value(outcomes, parts):
+    alone = [outcomes[part].text if part in VALID else part for part in parts]
+    assert outcomes[" ".join(parts)].text == " ".join(alone)
 
 
 def test_the_network_is_a_permutation_that_depends_on_its_key(spark):
