@@ -46,15 +46,16 @@ def _placed(history: DataFrame) -> DataFrame:
 
 def _place_by_windows(history: DataFrame) -> DataFrame:
     security = Window.partitionBy("security_id")
-    positions = {name: count.over(security) for name, count in tallies().items()}
-    medians = {}
+    counts = {name: count.over(security) for name, count in tallies().items()}
+    positions, medians = {}, {}
     for metric in METRICS:
         ordered = security.orderBy(F.asc_nulls_last(metric))
         positions[f"{metric}_below"] = F.rank().over(ordered) - 1
         positions[f"{metric}_position"] = F.row_number().over(ordered) - 1
         is_median = F.col(f"{metric}_position") == median_position(metric)
         medians[f"{metric}_median"] = F.max(F.when(is_median, F.col(metric))).over(security)
-    return _placed(history.withColumns(positions).withColumns(medians))
+    # The counts come after the four sorts, each of which would otherwise hold them for every row.
+    return _placed(history.withColumns(positions).withColumns(counts).withColumns(medians))
 
 
 def _place_by_slices(history: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Small feeds for the tests. All codes, names and figures are made up."""
 
+from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from equilake.sources.schemas import INPUT_SCHEMAS, STATEMENT_MEASURES
 
@@ -92,3 +94,9 @@ def values(frame, *columns: str) -> list:
     rows = [tuple(row) for row in frame.select(*columns or "*").collect()]
     rows.sort(key=lambda row: [(value is None, value) for value in row])
     return [row[0] for row in rows] if len(columns) == 1 else rows
+
+
+def largest_task(frame) -> int:
+    """The most rows of a frame that come out of one task."""
+    rows = frame.withColumn("task", F.spark_partition_id()).collect()
+    return max(Counter(row.task for row in rows).values())

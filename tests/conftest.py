@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from equilake.operators.skew import MAX_GROUP_ROWS
+from equilake.operators.skew import MAX_GROUP_ROWS, TASK_ROWS
 from equilake.session import build_session, default_settings
 from equilake.sources.feeds import Feeds
 from equilake.sources.warehouse import Warehouse
@@ -59,3 +59,9 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def group_limit(spark):
     """A context in which groups above the given size count as too large for one task."""
     return lambda rows: default_settings(spark, {MAX_GROUP_ROWS: str(rows)})
+
+
+@pytest.fixture
+def task_limit(spark):
+    """A context in which a task is given about that many rows."""
+    return lambda rows: default_settings(spark, {TASK_ROWS: str(rows)})
