@@ -153,8 +153,7 @@ def _with_scale(members: DataFrame, lighter_weight: Column) -> DataFrame:
 def _cap_whole(rows: DataFrame) -> DataFrame:
     snapshot = Window.partitionBy(*SNAPSHOT)
     totals = {"size": F.count("*").over(snapshot), "total": F.sum("weight").over(snapshot)}
-    weights = _sound_weights(rows.repartition(*SNAPSHOT))
-    return _scaled_to_cap(_with_scale(weights, F.lit(0)).withColumns(totals))
+    return _scaled_to_cap(_with_scale(_sound_weights(rows), F.lit(0)).withColumns(totals))
 
 
 def _cap_oversized(rows: DataFrame) -> DataFrame:
