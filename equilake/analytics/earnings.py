@@ -1,13 +1,15 @@
 """How good earnings forecasts were, and how prices took them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from equilake.analytics.series import by_day, priced_days
+from equilake.analytics.series import priced_days
 from equilake.functions.numbers import finite, growth, is_finite
 from equilake.functions.text import forecast_type
 from equilake.jobs.forecasts import dedupe_forecasts
-from equilake.operators.revisions import flag_order, last_write_wins
+from equilake.operators.revisions import flag_order, last_write_wins, union_feeds
+from equilake.operators.skew import deal_to_tasks
+from equilake.session import materialize
 from equilake.sources.feeds import Feeds
 from equilake.sources.schemas import REPORT, SECURITY_DAY
 
@@ -60,25 +62,33 @@ def forecast_accuracy(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def event_returns(events: DataFrame, prices: DataFrame) -> DataFrame:
-    """Each event's return per ``horizon``, from the last price strictly before its ``ann_date``."""
-    ahead = [
-        F.struct(
-            F.lit(days).alias("horizon"),
-            growth(F.lead("price", days).over(by_day()), "price").alias("event_return"),
-        )
-        for days in HORIZONS
-    ]
-    bases = prices.select(
-        *SECURITY_DAY,
-        F.lead("trade_date").over(by_day()).alias("next_priced"),
-        F.array(*ahead).alias("ahead"),
+    """Each event's return per ``horizon``, from the last price strictly before its ``ann_date``.
+
+    Events are sorted in among their security's prices, ahead of the price of their own day, and
+    look back and ahead from there.
+    """
+    dated = events.select(
+        "security_id", F.col("ann_date").alias("trade_date"), F.struct("*").alias("event")
     )
-    days_before = F.sequence(F.date_sub("ann_date", MAX_BASE_AGE_DAYS), F.date_sub("ann_date", 1))
+    timeline = materialize(union_feeds([prices.select(*SECURITY_DAY, "price"), dated]), "timeline")
+
+    is_price = F.col("event").isNull()
+    in_order = Window.partitionBy("security_id").orderBy("trade_date", "is_price")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    around = {"base": F.last("priced", ignorenulls=True).over(so_far)}
+    returns = []
+    for days in HORIZONS:
+        around[f"after_{days}"] = F.expr(f"lead(priced, {days}) IGNORE NULLS").over(in_order)
+        event_return = growth(f"after_{days}.price", "base.price").alias("event_return")
+        returns.append(F.struct(F.lit(days).alias("horizon"), event_return))
+    base_is_recent = F.datediff("trade_date", "base.trade_date") <= MAX_BASE_AGE_DAYS
     return (
-        events.withColumn("trade_date", F.explode(days_before))
-        .join(bases, SECURITY_DAY)
-        .where(F.col("next_priced") >= F.col("ann_date"))
-        .select(*events.columns, F.inline("ahead"))
+        deal_to_tasks(timeline, ["security_id"], timeline.count())
+        .withColumn("is_price", is_price)
+        .withColumn("priced", F.when(is_price, F.struct("trade_date", "price")))
+        .withColumns(around)
+        .where(~is_price & base_is_recent)
+        .select("event.*", F.inline(F.array(*returns)))
         .where(F.col("event_return").isNotNull())
     )
 

@@ -4,12 +4,15 @@ Each has one row per key, taken from its last delivery. A security's series ther
 one row per calendar day, which is what makes windows over one security safe at any data size.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from equilake.functions.numbers import growth, is_positive
 from equilake.functions.units import BAR_MEASURES
 from equilake.operators.revisions import latest_delivery, latest_per_feed, stack_feeds
+from equilake.operators.skew import by_group_size
 from equilake.operators.snapshots import latest_snapshots
 from equilake.sources.feeds import Feeds
 from equilake.sources.scans import INDUSTRY_MARKET
@@ -34,10 +37,15 @@ def days_so_far() -> WindowSpec:
 
 
 def daily_values(feeds: Feeds, *names: str) -> DataFrame:
-    """The named daily feeds side by side, in their own units, per security and day in any."""
+    """The named daily feeds side by side, in their own units, per security and day in any.
+
+    A security's rows meet in one task, where windows over it can follow without another shuffle.
+    One that has too many repeats for that sheds them before the shuffle instead.
+    """
     measures = {name: [source for source, _ in BAR_MEASURES[name].values()] for name in names}
     stacked = stack_feeds({name: feeds.usable(name) for name in names})
-    return latest_per_feed(stacked, SECURITY_DAY, measures)
+    latest = partial(latest_per_feed, key=SECURITY_DAY, measures=measures)
+    return by_group_size(stacked, ["security_id"], latest, latest)
 
 
 def quoted_days(feeds: Feeds) -> DataFrame:
