@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from equilake.operators.ranking import rank_within
 from equilake.operators.revisions import union_feeds
-from equilake.operators.skew import join_summary
+from equilake.operators.skew import by_group_size, join_summary
 from equilake.session import materialize
 from equilake.sources.feeds import Feeds
 from equilake.sources.schemas import DAILY_FEEDS, REPORT, SECURITY_DAY
@@ -13,6 +13,8 @@ from equilake.sources.schemas import DAILY_FEEDS, REPORT, SECURITY_DAY
 # The column that decides between the versions of a report, ahead of their arrival order.
 PRECEDENCE = {"fin_statements": "update_flag", "express": "is_audit", "forecast": "ann_date"}
 
+LANDING = ["feed", *SECURITY_DAY, "landed_on"]
+
 
 def order_revisions(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every version of every report in rising precedence; the last one ``is_winner``.
@@ -45,32 +47,42 @@ def order_revisions(spark: SparkSession, feed_dir: str) -> DataFrame:
     )
 
 
-def late_rows(rows: DataFrame) -> DataFrame:
-    """The rows dated no later than their security's mark in their ``feed`` when they landed.
-
-    Marks are worked out on the distinct pairs of trade date and landing day, so no number of
-    corrections makes a security's window larger.
-    """
-    landing = ["feed", *SECURITY_DAY, "landed_on"]
+def _behind_mark(landings: DataFrame) -> DataFrame:
     before = (
         Window.partitionBy("security_id", "feed")
         .orderBy(F.unix_date("landed_on"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     first_landing = F.min("landed_on").over(Window.partitionBy(*SECURITY_DAY, "feed"))
-    behind = (
-        rows.select(*landing)
-        .distinct()
-        .withColumn("mark_date", F.max("trade_date").over(before))
+    return (
+        landings.withColumn("mark_date", F.max("trade_date").over(before))
         .withColumn("kind", F.when(first_landing < F.col("landed_on"), "resent").otherwise("late"))
         .where(F.col("trade_date") <= F.col("mark_date"))
+        .dropna(subset=LANDING)
     )
+
+
+def _listed_once(late: DataFrame) -> DataFrame:
     days_late = F.datediff("landed_on", "trade_date").alias("days_late")
-    return (
-        rows.join(materialize(behind, "late-landings"), landing)
-        .select("feed", "src_seq", *SECURITY_DAY, "mark_date", "kind", days_late)
-        .distinct()
-    )
+    return late.select("feed", "src_seq", *SECURITY_DAY, "mark_date", "kind", days_late).distinct()
+
+
+def _late_whole(rows: DataFrame) -> DataFrame:
+    return _listed_once(_behind_mark(rows))
+
+
+def _late_oversized(rows: DataFrame) -> DataFrame:
+    behind = _behind_mark(rows.select(*LANDING).distinct())
+    return _listed_once(rows.join(materialize(behind, "late-landings"), LANDING))
+
+
+def late_rows(rows: DataFrame) -> DataFrame:
+    """The rows dated no later than their security's mark in their ``feed`` when they landed.
+
+    Where a security's rows do not fit one task, marks are worked out on the distinct pairs of
+    trade date and landing day, so no number of corrections makes its window larger.
+    """
+    return by_group_size(rows, ["security_id", "feed"], _late_whole, _late_oversized)
 
 
 def report_late_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
