@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,20 @@ from pyspark.sql import functions as F
 
 from equilake.functions.units import BAR_MEASURES, scale_units
 from equilake.operators.revisions import arrival_column, latest_per_feed, stack_feeds
+from equilake.operators.skew import deal_to_tasks, hash_bucket, measure_groups, task_rows
 from equilake.operators.upsert import INSERTED, UNCHANGED, UPDATED, match_existing
+from equilake.session import default_settings
 from equilake.sources.schemas import SECURITY_DAY, doubles
 from equilake.sources.tables import Table
 
 REQUIRED_FEEDS = ("daily", "daily_basic", "adj_factor")
 
+# Slices of days are hashed to tasks, so it takes several for each to load them evenly.
+SLICES_PER_TASK = 4
+
+# Lets a join use sides that are partitioned alike by only some of its keys.
+JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def bar_parts(rows: Mapping[str, DataFrame]) -> DataFrame:
     """The usable rows of several daily feeds as one frame or stream, in the units of a bar."""
@@ -23,6 +32,18 @@ def bar_parts(rows: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _by_day_slice(stored: DataFrame, parts: DataFrame) -> list[DataFrame]:
+    """Both frames partitioned alike: by day, and a large day by ``slice`` of its securities."""
+    days = stored.select("trade_date").union(parts.select("trade_date"))
+    total, largest = days.groupBy("trade_date").count().agg(F.sum("count"), F.max("count")).first()
+    slices = math.ceil((largest or 1) * SLICES_PER_TASK / task_rows(stored.sparkSession))
+    slice_no = hash_bucket("security_id", slices)
+    return [
+        deal_to_tasks(rows.withColumn("slice", slice_no), ["trade_date", "slice"], total or 0)
+        for rows in (stored, parts)
+    ]
+
+
 class CorrectedBars:
     """Bars that equal a rebuild from all rows, in whatever order the rows were merged.
 
@@ -42,9 +63,13 @@ class CorrectedBars:
         self.table = Table(spark, path, schema, partition_by="trade_date")
 
     def merge(self, parts: DataFrame, label: str = "merge") -> None:
-        """Take in ``bar_parts``. Merging the same rows again changes no measure."""
-        incoming = latest_per_feed(parts, SECURITY_DAY, self._measures)
-        self.table.merge(incoming, self._combine, label)
+        """Take in ``bar_parts``. Merging the same rows again changes no measure.
+
+        Rows are shuffled once, by day. The task that receives them picks each feed's last
+        delivery, matches it with the stored bar and writes the day's file.
+        """
+        with default_settings(self.table.spark, JOIN_IN_PLACE):
+            self.table.merge(self._thinned(parts), self._combine, label, rebalance=False)
 
     def read(self) -> DataFrame:
         """The complete bars. ``change_kind`` says what the last merge did to each."""
@@ -57,9 +82,22 @@ class CorrectedBars:
         complete = self.table.read().where(F.col("inserted_in").isNotNull())
         return complete.select(*SECURITY_DAY, *self._names, kind.alias("change_kind"))
 
-    def _combine(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    def _thinned(self, parts: DataFrame) -> DataFrame:
+        """``parts``, where a security with too many rows for one task has shed its repeats."""
+        _, oversized = measure_groups(parts, ["security_id"])
+        if oversized is None:
+            return parts
+        ordinary = parts.join(oversized, "security_id", "left_anti")
+        repeated = parts.join(oversized, "security_id", "left_semi")
+        latest = latest_per_feed(repeated, SECURITY_DAY, self._measures)
+        return ordinary.select(*latest.columns).union(latest)
+
+    def _combine(self, stored: DataFrame, parts: DataFrame) -> DataFrame:
+        stored, parts = _by_day_slice(stored, parts)
+        key = [*SECURITY_DAY, "slice"]
+        incoming = latest_per_feed(parts, key, self._measures)
         newest = [column for feed in self._measures for column in self._newest(feed)]
-        merged = match_existing(stored, incoming, SECURITY_DAY).selectExpr("*", *newest)
+        merged = match_existing(stored, incoming, key).selectExpr("*", *newest)
 
         complete = " AND ".join(f"{arrival_column(feed)} IS NOT NULL" for feed in REQUIRED_FEEDS)
         same = " AND ".join(f"{name} <=> stored.{name}" for name in self._names)

@@ -176,14 +176,17 @@ class Table:
         incoming: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         label: str = "merge",
+        rebalance: bool = True,
     ) -> DataFrame:
         """Store ``combine(stored, incoming)``, and return the rows that were written.
 
         In a partitioned table only the partitions that ``incoming`` touches are read and rewritten.
+        If ``combine`` leaves each of them in a few tasks, ``rebalance=False`` saves a shuffle.
         """
         if self.partition_by:
             merged = combine(self.read_partitions_of(incoming), incoming)
-            write = self.stage(self._in_large_files(merged), REPLACE_PARTITIONS, label)
+            merged = self._in_large_files(merged) if rebalance else merged
+            write = self.stage(merged, REPLACE_PARTITIONS, label)
         else:
             write = self.stage(combine(self.read(), incoming), REPLACE, label)
         self.commit(write)
