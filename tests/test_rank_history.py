@@ -3,6 +3,7 @@
 import pytest
 
 from equilake.analytics.valuation import valuation_rank_history
+from equilake.steps.scores import history_percent_rank
 from tests.builders import day, largest_task, values
 
 
@@ -22,3 +23,12 @@ def test_ranks_come_from_tasks_of_bounded_size(spark, land, task_limit, securiti
     scores = [(2.0, 0.75), (None, 1.0), (1.0, 0.25), (-0.5, 0.0), (1.0, 0.25)]
     found = values(placed, "bar_id", "pb_rate", "pb_rank")
     assert [row[1:] for row in found] == scores * securities
+
+
+def test_tasks_stay_bounded_beside_an_oversized_history(spark, land, task_limit, group_limit):
+    long = [{"security_id": "long", "trade_date": day(0), "pb": float(n)} for n in range(65)]
+    with task_limit(100), group_limit(50):
+        ranks = history_percent_rank(spark, land(valuation_history=histories(600) + long).folder)
+    assert largest_task(ranks) <= 200
+    expected = [0.75, 1.0, 0.25, 0.0, 0.25] * 600 + [n / 64 for n in range(65)]
+    assert [rank for _, rank in values(ranks, "bar_id", "pb")] == expected
